@@ -4,6 +4,8 @@ Spark's casts are generous: they trim, accept `1e3`, and read `2007` as a date.
 spelling, give null for every other, never raise, and don't depend on the session's time zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,16 +62,16 @@ def to_json_record(text: Column, members: str) -> Column:
 
     A member that is absent or of another type is null and leaves the others alone.
     """
-    return _whole_object(text, f"struct<{members}, _end string>").dropFields("_end")
+    return _whole_object(text, f"struct<{members}, _end string>", lambda record: record.dropFields("_end"))
 
 
 def to_json_map(text: Column) -> Column:
     """One JSON object as a map from text to text, or null if the text is anything else."""
-    return _whole_object(text, "map<string, string>")
+    return _whole_object(text, "map<string, string>", lambda entries: entries)
 
 
-def _whole_object(text: Column, kind: str) -> Column:
-    """Parse `text` as exactly one JSON object.
+def _whole_object(text: Column, kind: str, finish: Callable[[Column], Column]) -> Column:
+    """Parse `text` as exactly one JSON object, and apply `finish` to that.
 
     `from_json` stops after the first value, and gives a struct of nulls for broken text just as for `{}`.
     So the text is parsed as the first element of a list whose second is an end mark. The mark comes out
@@ -79,7 +81,7 @@ def _whole_object(text: Column, kind: str) -> Column:
     framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
 
     def first_if_marked(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_end"] == mark, F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)["_end"] == mark, finish(F.get(parsed, 0)))
 
-    # Passing the list through a lambda names it, so that it is parsed once for its two uses.
+    # Passing the list through a lambda names it, so that it is parsed once however often it is used.
     return F.transform(F.array(F.from_json(framed, f"array<{kind}>", STRICT_JSON)), first_if_marked)[0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.graph.property_graph import Graph, undirected
 from tallyworks.operators.joins import look_up
-from tallyworks.workspace import checkpoint, snapshot_measured
+from tallyworks.workspace import checkpoint, snapshot
 
 # Tasks get this module's functions with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,8 +34,8 @@ def connected_components(graph: Graph) -> DataFrame:
     pairs = graph.undirected_pairs
     while True:
         merges.append(checkpoint(_choose_leaders(pairs, seed=len(merges))))
-        pairs, found = snapshot_measured(undirected(_renamed(_renamed(pairs, "src", merges[-1]), "dst", merges[-1])))
-        if not found["rows"]:
+        pairs = snapshot(undirected(_renamed(_renamed(pairs, "src", merges[-1]), "dst", merges[-1])))
+        if pairs.isEmpty():
             break
 
     # The later merges are the smaller tables, so they are composed first.

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyworks.graph.property_graph import Graph
 from tallyworks.operators.joins import RepeatedJoin
-from tallyworks.workspace import checkpoint_measured, snapshot_measured
+from tallyworks.workspace import checkpoint_measured
 
 HOPS_PER_CHECKPOINT = 5
 
@@ -23,13 +23,13 @@ def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops:
     together only afterwards, backwards from the targets that were found, where none is a dead end.
     """
     targets = F.count_if(is_target)
-    level, found = snapshot_measured(graph.vertices.where(is_start), targets=targets)
+    level, found = checkpoint_measured(graph.vertices.where(is_start), targets=targets)
     levels = [level]
     while found["rows"] and not found["targets"] and len(levels) <= max_hops:
         leaving = graph.links.join(level.select(F.col("id").alias("src")), "src", "left_semi")
         visited = reduce(DataFrame.union, levels).select("id")
         reached = leaving.select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti")
-        level, found = snapshot_measured(graph.vertices.join(reached, "id", "left_semi").select(level.columns), targets=targets)
+        level, found = checkpoint_measured(graph.vertices.join(reached, "id", "left_semi").select(level.columns), targets=targets)
         levels.append(level)
 
     vertex = F.struct(*graph.vertices.columns)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,13 @@ def kmeans(points: DataFrame, k: int, *, seed: int = 1, max_iterations: int = 10
     """
     if points.isEmpty():
         raise ValueError("there are no rows to train on")
-    model = KMeans(featuresCol="point", predictionCol="_found", k=k, seed=seed, maxIter=max_iterations).fit(points)
+    vectors = points.withColumn("_vector", array_to_vector(F.col("point")))
+    model = KMeans(featuresCol="_vector", predictionCol="_found", k=k, seed=seed, maxIter=max_iterations).fit(vectors)
     found = [centre.tolist() for centre in model.clusterCenters()]
     centres = sorted(found)
     log.info("cluster centres %s", centres)
     cluster = F.get(F.lit([centres.index(centre) for centre in found]), "_found")
-    numbered = model.transform(points).withColumn("cluster", cluster).drop("_found")
+    numbered = model.transform(vectors).withColumn("cluster", cluster).drop("_vector", "_found")
     return numbered.withColumn("centre", F.get(F.lit(centres), "cluster"))
 
 
@@ -64,10 +66,12 @@ def silhouettes(points: DataFrame) -> DataFrame:
 
 def _centres_and_spreads(points: DataFrame) -> DataFrame:
     """Each cluster's `size`, `centre` and `spread`, the mean squared distance of its points to the centre."""
+    # Rounding could move the mean of equal values off them, and a distance that should be 0 would not be.
+    mean = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
     axes = (
         points.select("cluster", F.posexplode("point").alias("axis", "value"))
         .groupBy("cluster", "axis")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .agg(F.count("*").alias("size"), mean.alias("mean"), F.var_pop("value").alias("variance"))
     )
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
     return axes.groupBy("cluster").agg(F.max("size").alias("size"), centre.alias("centre"), F.sum("variance").alias("spread"))

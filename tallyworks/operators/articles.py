@@ -38,6 +38,11 @@ def article_text() -> Column:
     return F.coalesce(F.concat(headline, F.lit(". "), summary), headline)
 
 
+def article_json() -> Column:
+    """The article as a JSON message that names all five members, also the null ones."""
+    return F.to_json("article", {"ignoreNullFields": "false"})
+
+
 def mentions(parsed: DataFrame, recognizer: Recognizer = capitalized_runs, *, keep_silent: bool = False) -> DataFrame:
     """One row per mention of an `entity`, numbered by `mention_no` from 1 within its message.
 

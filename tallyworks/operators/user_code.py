@@ -106,7 +106,7 @@ def pair_by_pair(reducer: Callable[[tuple, tuple], tuple]) -> Reducer:
 
 def _reduce_rows(batches: list[pa.RecordBatch], keys: Sequence[str], reducer: Reducer) -> pa.Table:
     """One row per key, in order of first appearance. Each pass combines neighbours and so halves every group."""
-    table = pa.Table.from_batches(batches)
+    table = pa.concat_tables(pa.table(batch.columns, batch.column_names) for batch in batches)
     group = _group_numbers(table, keys)
     order = np.argsort(group, kind="stable")
     sizes = np.bincount(group)

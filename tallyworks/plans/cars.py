@@ -33,6 +33,11 @@ GEARBOX_PREDICTORS = ("mpg", *BUILD_MEASURES)
 MILEAGE_PREDICTORS = (*BUILD_MEASURES, "automatic")
 
 
+def cars_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `cars.csv` without a declared schema: names come from its header and types from its values."""
+    return read_csv(spark, f"{data_dir}/cars.csv")
+
+
 def car_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mileage of each car without a null or NaN, and its other columns as one feature vector."""
     assembled = assemble(_cars(spark, data_dir).dropna(), MILEAGE_PREDICTORS)
@@ -77,6 +82,12 @@ def car_gearbox_classifier(
     return classify(rows, "automatic", occupied_slots, ElasticNet()).scored.drop("hashed")
 
 
+def car_gearbox_metrics(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:
+    """The gearbox classifier's accuracy, precision, recall and F1 on the held-out cars."""
+    held_out = car_gearbox_classifier(spark, data_dir, csv_path=csv_path).where("is_test")
+    return classification_metrics(held_out, "automatic", "prediction")
+
+
 def car_mpg_regression(
     spark: SparkSession,
     data_dir: str,

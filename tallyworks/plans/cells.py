@@ -98,6 +98,15 @@ def cells_get_rows(spark: SparkSession, data_dir: str, *, customer: str = "kvarn
     return one_customer.union(cells.sparse_rows(puts.where(in_columns("students")), wanted))
 
 
+def cells_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's sparse row as one flat record of city, state and newest order number."""
+    rows = cells.sparse_rows(_puts(spark, data_dir).where(in_columns("customer")))
+    address, order = (cells.family_map(F.col("cells"), family) for family in ("addr", "order"))
+    return rows.select("row_key", address["city"], address["state"], order["numb"]).toDF(
+        "row_key", "city", "state", "order_number"
+    )
+
+
 def cells_student_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's name, number of clicks, total quantity and last click; unreadable values are skipped."""
     puts = _puts(spark, data_dir)

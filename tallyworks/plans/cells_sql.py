@@ -70,3 +70,10 @@ CELLS_STUDENT_ACTIVITY = f"""
            sum(if(regexp_full_match(quantity, '[0-9]{{1,9}}'), try_cast(quantity AS INT), 0))::BIGINT AS total_quantity,
            max(try_cast(clicked AS TIMESTAMP)) FILTER (regexp_full_match(clicked, '{_TIME_SHAPE}')) AS last_click
     FROM clicks LEFT JOIN students USING (student_key) WHERE student_key IS NOT NULL GROUP BY ALL"""
+
+CELLS_CUSTOMER_RECORDS = f"""
+    WITH {_VERSIONS}
+    SELECT row_key, max(cell_value) FILTER (name = 'addr:city') AS city,
+           max(cell_value) FILTER (name = 'addr:state') AS state,
+           max(cell_value) FILTER (name = 'order:numb') AS order_number
+    FROM latest WHERE store_table = 'customer' GROUP BY row_key"""

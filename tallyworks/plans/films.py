@@ -15,7 +15,7 @@ from tallyworks.sources.film_corpus import (
     split_films,
 )
 from tallyworks.sources.tables import read_input_lines
-from tallyworks.workspace import new_folder
+from tallyworks.workspace import new_folder, stored
 
 
 def film_corpus_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -30,8 +30,8 @@ def film_corpus_load(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     last_plots = newest_per_key(plots.where("is_valid").select("film_id", "line_id", "text"), ["film_id"], ["line_id"])
     summaries = last_plots.select("film_id", F.nullif("text", F.lit("")).alias("plot"))
-    stored = _stored(current_films(films).join(summaries, "film_id", "left"), f"{output_dir}/films")
-    return stored.withColumns({name: F.sort_array(F.array_compact(F.map_values(name))) for name in NAME_MAPS})
+    loaded = stored(current_films(films).join(summaries, "film_id", "left"), f"{output_dir}/films")
+    return loaded.withColumns({name: F.sort_array(F.array_compact(F.map_values(name))) for name in NAME_MAPS})
 
 
 def film_characters_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +46,8 @@ def film_characters_load(spark: SparkSession, data_dir: str, *, output_dir: str
 
     known = _film_lines(spark, data_dir).where("is_valid").select("film_id", F.lit(True).alias("film_known")).distinct()
     characters = look_up(lines.where("is_valid").select("line_id", *CHARACTER_FIELDS), known, "film_id", "left")
-    stored = _stored(characters.fillna({"film_known": False}), f"{output_dir}/characters")
-    return stored.select("line_id", *CHARACTER_FIELDS, "film_known").drop(
+    loaded = stored(characters.fillna({"film_known": False}), f"{output_dir}/characters")
+    return loaded.select("line_id", *CHARACTER_FIELDS, "film_known").drop(
         "film_ref", "release_text", "ethnicity_ref", "character_ref"
     )
 
@@ -94,8 +94,3 @@ def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rejected(lines: DataFrame, file_name: str) -> DataFrame:
     return lines.where(~F.col("is_valid")).select("line_id", F.lit(file_name).alias("file_name"), "line_text")
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

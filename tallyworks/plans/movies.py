@@ -18,14 +18,17 @@ from tallyworks.functions.numbers import is_finite, nan_as_null
 from tallyworks.operators.lists import sorted_lists
 from tallyworks.operators.ranking import top_k, with_place
 from tallyworks.operators.totals import totals_of, with_totals
-from tallyworks.operators.user_code import reduce_by_key
+from tallyworks.operators.user_code import flat_map_rows, reduce_by_key
 from tallyworks.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from tallyworks.sources.delimited import read_csv
-from tallyworks.sources.tables import SCHEMAS, read_table
+from tallyworks.sources.tables import SCHEMAS, inline_table, read_table
 
 # The ratings that the scale allows.
 STAR_RATINGS = tuple(halves / 2 for halves in range(1, 11))
 
+# What each whole number of stars says; a half star counts towards the next whole one.
+VERDICTS = ((1, "awful"), (2, "poor"), (3, "fair"), (4, "good"), (5, "great"))
+
 # The tag searches, as match mode and term, that `ratings_by_tag` makes unless given others.
 TAG_SEARCHES = (("exact", "artificial intelligence"), ("prefix", "artificial intell"), ("exact", "crime"))
 
@@ -128,6 +131,25 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_place(uses, [F.desc("uses"), F.asc_nulls_last("tag")])
 
 
+def rating_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ratings spread over the verdicts from awful to great: their number and their sum for each."""
+    on_scale = read_table(spark, data_dir, "ratings").where(F.col("rating").isin(*STAR_RATINGS))
+    by_stars = on_scale.groupBy(F.ceil("rating").cast("int").alias("stars"))
+    sums = by_stars.agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    return inline_table(spark, VERDICTS, "stars int, verdict string").join(sums, "stars", "left").fillna(0)
+
+
+def movie_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies have each word in their title, with the titles cut up by a function written in Python."""
+
+    def title_words(movies: pd.DataFrame) -> pd.DataFrame:
+        found = movies.assign(word=movies.title.str.split(" ")).explode("word")
+        return found[found.word.fillna("") != ""].drop_duplicates()
+
+    titles = read_table(spark, data_dir, "movies").select("movie_id", "title")
+    return flat_map_rows(titles, title_words, "word string").groupBy("word").agg(F.count("*").alias("movie_count"))
+
+
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as a sorted list, with that list mapped to half stars, filtered and folded."""
     on_scale = read_table(spark, data_dir, "ratings").where(F.col("rating").isin(*STAR_RATINGS))

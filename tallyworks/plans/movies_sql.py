@@ -76,3 +76,12 @@ USER_RATING_LISTS = """
 MOVIE_RATING_REDUCE = """
     SELECT movie_id, sum(rating) AS rating_sum, count(*) AS rating_count, min(rating) AS lowest, max(rating) AS highest
     FROM ratings WHERE isfinite(rating) GROUP BY movie_id"""
+
+RATING_VERDICTS = """
+    SELECT stars, verdict, count(rating) AS rating_count, coalesce(sum(rating), 0) AS rating_sum
+    FROM (VALUES (1, 'awful'), (2, 'poor'), (3, 'fair'), (4, 'good'), (5, 'great')) verdicts(stars, verdict)
+    LEFT JOIN ratings ON rating IN (stars, stars - 0.5) GROUP BY stars, verdict"""
+
+MOVIE_TITLE_WORDS = """
+    SELECT word, count(DISTINCT movie_id) AS movie_count
+    FROM (SELECT movie_id, unnest(string_split(title, ' ')) AS word FROM movies) WHERE word <> '' GROUP BY word"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.entities import Recognizer, capitalized_runs
 from tallyworks.functions.parsing import epoch_to_time
 from tallyworks.ml.recognizers import DEFAULT_MODEL, model_recognizer
-from tallyworks.operators.articles import article_text, mentions, parse_articles
+from tallyworks.operators.articles import article_json, article_text, mentions, parse_articles, with_placeholders
 from tallyworks.operators.ranking import top_k_with_other
 from tallyworks.operators.sketches import frequent_values
 from tallyworks.sources.tables import read_table, stream_table
@@ -48,6 +48,16 @@ def news_parse_validate(spark: SparkSession, data_dir: str, *, output_dir: str |
     return spark.read.schema(typed.drop("received_at", "payload").schema).parquet(articles, quarantine)
 
 
+def news_messages_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable article as the JSON message it would be published as, placed by article id for sending.
+
+    A missing id counts as 0. Repeated articles all stay, in the order of their messages.
+    """
+    articles = with_placeholders(parse_articles(_feed(spark, data_dir)).where(F.col("article").isNotNull()))
+    messages = articles.select("msg_id", F.col("article.id").alias("article_id"), article_json().alias("payload"))
+    return with_place(checkpoint(messages), [F.coalesce("article_id", F.lit(0)), "msg_id"])
+
+
 def news_entity_mentions(spark: SparkSession, data_dir: str, *, recognizer: Recognizer = capitalized_runs) -> DataFrame:
     """Every message's entity mentions in text order, as found by the rule or by a recognizer of your own."""
     return mentions(parse_articles(_feed(spark, data_dir)), recognizer).select("msg_id", "mention_no", "entity")
@@ -76,11 +86,18 @@ def news_entity_counts_stream(
 ) -> DataFrame:
     """Each entity's last published total, from the counting stage stopped and resumed between deliveries."""
     output_dir = output_dir or new_folder(spark, "news_counts")
-    published = FolderSink(f"{output_dir}/counts")
-    feed = _feed(spark, data_dir)
-    periods = by_period(feed, "received_at", deliveries)
-    replay(feed, periods, lambda stream: news.publish_entity_counts(stream, published), output_dir)
-    return _last_published(spark, published)
+    return _last_published(spark, _publish_counts(spark, data_dir, deliveries, output_dir))
+
+
+def news_entity_latest_counts(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output_dir: str | None = None
+) -> DataFrame:
+    """Each entity's current total as a dashboard finds it: the newest row in the index of published counts."""
+    output_dir = output_dir or new_folder(spark, "news_index")
+    published = _publish_counts(spark, data_dir, deliveries, output_dir)
+    series = FolderSink(f"{output_dir}/series", news.COUNT_SCHEMA)
+    news.index_counts(FolderSource(published.path).read(spark), series).catch_up(f"{output_dir}/index_checkpoint")
+    return news.latest_counts(series.read(spark)).select("entity", F.col("count").alias("mentions"))
 
 
 def news_entity_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -161,5 +178,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_feed")
 
 
+def _publish_counts(spark: SparkSession, data_dir: str, deliveries: int, output_dir: str) -> FolderSink:
+    published = FolderSink(f"{output_dir}/counts")
+    feed = _feed(spark, data_dir)
+    periods = by_period(feed, "received_at", deliveries)
+    replay(feed, periods, lambda stream: news.publish_entity_counts(stream, published), output_dir)
+    return published
+
+
 def _last_published(spark: SparkSession, published: FolderSink) -> DataFrame:
     return news.parse_counts(published.read_newest(spark)).select("entity", F.col("count").alias("mentions"))

@@ -29,6 +29,11 @@ _ARTICLES = f"""
 
 _ALL_MENTIONS = f"{_ARTICLES}, {_mentions('articles')}"
 
+_WITH_PLACEHOLDERS = """
+    if(json_exists(doc, '$.headline'), doc ->> 'headline', 'No headline') AS headline,
+    if(json_exists(doc, '$.summary'), doc ->> 'summary', 'No summary') AS summary,
+    if(json_exists(doc, '$.source'), doc ->> 'source', 'Unknown') AS source"""
+
 NEWS_PARSE_VALIDATE = f"""
     WITH {_ARTICLES}
     SELECT msg_id, doc IS NOT NULL AS well_formed, article_id,
@@ -40,15 +45,20 @@ NEWS_PARSE_VALIDATE = f"""
 NEWS_ENTITY_MENTIONS = f"WITH {_ALL_MENTIONS} SELECT msg_id, mention_no, entity FROM mentions"
 
 NEWS_INGEST_STREAM = f"""
+    WITH {_ARTICLES} SELECT msg_id, article_id, epoch_seconds, {_WITH_PLACEHOLDERS} FROM first_copies"""
+
+NEWS_MESSAGES_BY_ID = f"""
     WITH {_ARTICLES}
-    SELECT msg_id, article_id, epoch_seconds,
-           if(json_exists(doc, '$.headline'), doc ->> 'headline', 'No headline') AS headline,
-           if(json_exists(doc, '$.summary'), doc ->> 'summary', 'No summary') AS summary,
-           if(json_exists(doc, '$.source'), doc ->> 'source', 'Unknown') AS source
-    FROM first_copies"""
+    SELECT msg_id, article_id,
+           json_object('id', article_id, 'datetime', epoch_seconds, 'headline', headline, 'summary', summary,
+                       'source', source)::VARCHAR AS payload,
+           row_number() OVER (ORDER BY coalesce(article_id, 0), msg_id) AS place
+    FROM (SELECT *, {_WITH_PLACEHOLDERS} FROM articles WHERE doc IS NOT NULL)"""
 
 NEWS_ENTITY_COUNTS_STREAM = f"WITH {_ALL_MENTIONS} SELECT entity, count(*) AS mentions FROM mentions GROUP BY entity"
 
+NEWS_ENTITY_LATEST_COUNTS = NEWS_ENTITY_COUNTS_STREAM
+
 NEWS_ENTITY_HISTORY = f"""
     WITH {_ALL_MENTIONS}
     SELECT batch_day, entity, count(*) AS mentions

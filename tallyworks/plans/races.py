@@ -19,9 +19,12 @@ from tallyworks.streaming.replay import by_period, replay
 from tallyworks.streaming.runner import StreamJob
 from tallyworks.workspace import new_folder, unique_name
 
-RESULT_KEY = PrimaryKey(
-    partition=("race_year", "race_name"), clustering=("race_rank",), version=("written_at", "write_id")
-)
+WRITE_ORDER = ("written_at", "write_id")
+RESULT_KEY = PrimaryKey(("race_year", "race_name"), WRITE_ORDER, clustering=("race_rank",))
+
+# Two more tables that the same writes feed, each keyed for the question it answers.
+CYCLIST_KEY = PrimaryKey(("cyclist_id",), WRITE_ORDER)
+POINTS_KEY = PrimaryKey(("race_name",), WRITE_ORDER, clustering=("points",), descending=("points",))
 
 # The race that the reading jobs show unless given another.
 DEFAULT_YEAR = 2015
@@ -96,6 +99,31 @@ def race_partition_read(
     return results.select("race_rank", F.col("row_no").cast("int"), "cyclist_name", "points")
 
 
+def race_stored_partition_read(
+    spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR, race: str = DEFAULT_RACE, table_dir: str | None = None
+) -> DataFrame:
+    """All results of one race from the stored table, opening only that race's bucket.
+
+    Without `table_dir`, the table is first built from the writes.
+    """
+    table = results_table(spark, table_dir or new_folder(spark, "race_results"))
+    if table_dir is None:
+        table.merge(_writes(spark, data_dir))
+    return table.read_partition(race_year=year, race_name=race).select("race_rank", "cyclist_name", "points")
+
+
+def race_points_standings(spark: SparkSession, data_dir: str, *, race: str = DEFAULT_RACE) -> DataFrame:
+    """For one race over all years, who last scored each number of points, from the most points down."""
+    scored = _writes(spark, data_dir).where(F.col("points").isNotNull())
+    return keyed.read_partition(scored, POINTS_KEY, race_name=race).select("row_no", "points", "cyclist_name")
+
+
+def race_cyclist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that was last written for each cyclist id."""
+    known = _writes(spark, data_dir).where(F.col("cyclist_id").isNotNull())
+    return current_rows(known, CYCLIST_KEY).select("cyclist_id", "cyclist_name")
+
+
 def race_filter_non_key(
     spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR, rank: int = 1, cyclist: str = "Ilvo DRASKENT"
 ) -> DataFrame:

@@ -4,28 +4,28 @@ _KEY = "race_year, race_name, race_rank"
 _IS_NEWEST = f"row_number() OVER (PARTITION BY {_KEY} ORDER BY written_at DESC, write_id DESC) = 1"
 _ONE_RACE = "race_year = 2015 AND race_name = 'Tour of Velmora - Stage 4'"
 
-RESULTS = f"results AS (SELECT * FROM race_writes QUALIFY {_IS_NEWEST})"
+_RESULTS = f"results AS (SELECT * FROM race_writes QUALIFY {_IS_NEWEST})"
 
 RACE_RESULTS_UPSERT = f"""
-    WITH {RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name, points, write_id, written_at, ttl_seconds FROM results"""
+    WITH {_RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name, points, write_id, written_at, ttl_seconds FROM results"""
 
-RACE_UPSERT_STREAM = f"WITH {RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name, points, write_id FROM results"
+RACE_UPSERT_STREAM = f"WITH {_RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name, points, write_id FROM results"
 
 RACE_PODIUMS = f"""
-    WITH {RESULTS}
+    WITH {_RESULTS}
     SELECT {_KEY}, cyclist_name, points FROM results
     QUALIFY row_number() OVER (PARTITION BY race_year, race_name ORDER BY race_rank) <= 2"""
 
 RACE_KEY_LOOKUP = f"""
-    WITH {RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name FROM results WHERE {_ONE_RACE} AND race_rank IN (0, 1, 3)"""
+    WITH {_RESULTS} SELECT {_KEY}, cyclist_id, cyclist_name FROM results WHERE {_ONE_RACE} AND race_rank IN (0, 1, 3)"""
 
 RACE_PARTITION_READ = f"""
-    WITH {RESULTS}
+    WITH {_RESULTS}
     SELECT race_rank, (row_number() OVER (ORDER BY race_rank))::INT AS row_no, cyclist_name, points
     FROM results WHERE {_ONE_RACE}"""
 
 RACE_FILTER_NON_KEY = f"""
-    WITH {RESULTS}
+    WITH {_RESULTS}
     SELECT 'year' AS filter_name, {_KEY}, cyclist_name, points FROM results WHERE race_year = 2015
     UNION ALL SELECT 'rank', {_KEY}, cyclist_name, points FROM results WHERE race_rank = 1
     UNION ALL SELECT 'cyclist', {_KEY}, cyclist_name, points FROM results WHERE cyclist_name = 'Ilvo DRASKENT'"""
@@ -38,3 +38,14 @@ RACE_LIVE_ROWS = f"""
         FROM race_writes WHERE written_at <= TIMESTAMP '2024-01-31' QUALIFY {_IS_NEWEST})
     SELECT {_KEY}, cyclist_name, micros_left // 1000000 AS seconds_left
     FROM results WHERE micros_left IS NULL OR micros_left > 0"""
+
+RACE_STORED_PARTITION_READ = f"WITH {_RESULTS} SELECT race_rank, cyclist_name, points FROM results WHERE {_ONE_RACE}"
+
+RACE_POINTS_STANDINGS = """
+    SELECT row_number() OVER (ORDER BY points DESC) AS row_no, points,
+           last(cyclist_name ORDER BY written_at, write_id) AS cyclist_name
+    FROM race_writes WHERE race_name = 'Tour of Velmora - Stage 4' AND points IS NOT NULL GROUP BY points"""
+
+RACE_CYCLIST_NAMES = """
+    SELECT cyclist_id, last(cyclist_name ORDER BY written_at, write_id) AS cyclist_name
+    FROM race_writes WHERE cyclist_id IS NOT NULL GROUP BY cyclist_id"""

@@ -35,7 +35,10 @@ def review_hashed_tf_idf(spark: SparkSession, data_dir: str, *, buckets: int = 2
     """Each review's token counts per hash bucket, plain and weighted by inverse document frequency."""
     hashed = checkpoint(hash_terms(_reviews(spark, data_dir).drop("label"), buckets, remove_stop_words=False))
     counts = vector_to_array(F.col("hashed"))
-    weighted = inverse_frequencies().fit(hashed).transform(hashed)
+    if hashed.isEmpty():
+        weighted = hashed.withColumn("features", F.col("hashed"))
+    else:
+        weighted = inverse_frequencies().fit(hashed).transform(hashed)
     return weighted.select(
         "line_id",
         total(counts).cast("int").alias("token_count"),

@@ -1,6 +1,7 @@
 """Named tables in a namespace of Spark's catalog."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ class Namespace:
         if not spark.catalog.databaseExists(name):
             folder = sql_text(location or new_folder(spark, name))
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {folder}")
-        self.location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
 
     def qualified(self, table: str) -> str:
         """The name by which SQL finds `table`."""

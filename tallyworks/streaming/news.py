@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.entities import Recognizer, capitalized_runs
 from tallyworks.functions.parsing import epoch_to_time, to_json_record
-from tallyworks.operators.articles import mentions, parse_articles, typed_mentions, with_placeholders
+from tallyworks.operators.articles import article_json, mentions, parse_articles, typed_mentions, with_placeholders
 from tallyworks.operators.keyed import PrimaryKey
 from tallyworks.operators.ranking import newest_per_key
 from tallyworks.sources.keyed_table import KeyedTable
@@ -37,8 +37,7 @@ def ingest(fetched: DataFrame, sink: Sink, *, placeholders: bool = True) -> Stre
     articles = (with_placeholders(parsed) if placeholders else parsed).drop("payload")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        payload = F.to_json("article", {"ignoreNullFields": "false"})
-        sink(batch.select("msg_id", "received_at", payload.alias("payload")), batch_id)
+        sink(batch.select("msg_id", "received_at", article_json().alias("payload")), batch_id)
 
     return first_arrivals(articles, F.col("article.id"), publish)
 
@@ -78,7 +77,7 @@ def record_entity_history(messages: DataFrame, sink: Sink, recognizer: Recognize
     """
 
     def append(totals: DataFrame, batch_id: int) -> None:
-        totals, found = checkpoint_measured(totals, day=F.max("last_received").cast("date").cast("string"))
+        totals, found = checkpoint_measured(totals, day=F.max("last_received").cast("date"))
         rows = totals.where(F.col("entity").isNotNull()).withColumn("batch_day", F.lit(found["day"]).cast("date"))
         sink(rows.select("batch_day", "entity", "mentions", "processed_at"), batch_id)
 

@@ -4,11 +4,12 @@ Whatever a job has to keep between steps goes under `spark.checkpoint.dir`, neve
 disk, so losing an executor costs a job no more than the step it was in.
 """
 
+import json
 import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.session import runs_on_one_machine
@@ -50,24 +51,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `df`, and take its number of `rows` and the given aggregates in the same pass."""
-    observed, observation = _observe(df, measures)
-    return checkpoint(observed), observation.get
+    """Checkpoint `df`, and take its number of `rows` and the given aggregates, as JSON values, in the same pass."""
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    observed = df.observe("measures", F.to_json(F.struct(*named), {"ignoreNullFields": "false"}).alias("json"))
+    saved = checkpoint(observed)
+    # `Observation` is avoided: in Spark 4.1 its first use makes the session unserializable, after which no
+    # fitted model that has a training summary can transform any more, the caller's own models included.
+    return saved, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").getString(0))
 
 
-def snapshot_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpoint_measured`, but as a Parquet table, whose true size the planner can see.
+def snapshot(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size the planner can see.
 
     Loops use it for a table that should be broadcast whenever it happens to be small.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "snapshot")
-    observed, observation = _observe(df, measures)
-    observed.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get
+    return stored(df, new_folder(df.sparkSession, "snapshot"))
 
 
-def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return df.observe(observation, F.count("*").alias("rows"), *named), observation
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new Parquet folder and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
