@@ -200,7 +200,9 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
-    return {name: found for name, found in inspect.signature(job).parameters.items() if found.kind == found.KEYWORD_ONLY}
+    return {
+        name: found for name, found in inspect.signature(job).parameters.items() if found.kind == found.KEYWORD_ONLY
+    }
 
 
 def _value(spark: SparkSession, parameter: inspect.Parameter, text: str) -> Any:

@@ -17,10 +17,6 @@ def all_finite(*values: Column | str) -> Column:
     return reduce(and_, map(is_finite, values))
 
 
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
 def nan_as_null(value: Column) -> Column:
     """Aggregates skip null but not NaN, of which one is enough to spoil a sum."""
     return F.when(~F.isnan(value), value)

@@ -8,8 +8,6 @@ Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 import sys
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.graph.property_graph import Graph, undirected
 from tallyworks.operators.joins import look_up
+from tallyworks.operators.user_code import in_chunks
 from tallyworks.workspace import checkpoint, snapshot
 
 # Tasks get this module's functions with their closures, so executors need not have the package installed.
@@ -60,21 +59,11 @@ def _choose_leaders(pairs: DataFrame, seed: int) -> DataFrame:
     both_ways = pairs.union(pairs.select("dst", "src")).hint("rebalance", "src")
     prioritized = both_ways.select("src", "dst", *[F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")])
     id_type = pairs.schema["src"].dataType.simpleString()
-    found = prioritized.mapInArrow(partial(_leaders_by_chunk, CHUNK_EDGES), f"id {id_type}, leader {id_type}, priority bigint")
+    schema = f"id {id_type}, leader {id_type}, priority bigint"
+    found = prioritized.mapInArrow(lambda batches: map(_leaders, in_chunks(batches, CHUNK_EDGES)), schema)
     return found.groupBy("id").agg(F.min_by("leader", "priority").alias("leader"))
 
 
-def _leaders_by_chunk(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk: list[pa.RecordBatch] = []
-    for batch in batches:
-        chunk.append(batch)
-        if sum(map(len, chunk)) >= chunk_edges:
-            yield _leaders(pa.concat_batches(chunk))
-            chunk = []
-    if chunk:
-        yield _leaders(pa.concat_batches(chunk))
-
-
 def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
     """The leader of each source vertex among these edges."""
     src, dst, src_priority, dst_priority = edges.columns
@@ -88,7 +77,9 @@ def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
     sources = np.unique(left)
     leaders = by_priority[_smallest_connected(left, right, len(priorities))[sources]]
     ids = encoded.dictionary
-    return pa.record_batch({"id": ids.take(by_priority[sources]), "leader": ids.take(leaders), "priority": priorities[leaders]})
+    return pa.record_batch(
+        {"id": ids.take(by_priority[sources]), "leader": ids.take(leaders), "priority": priorities[leaders]}
+    )
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -29,12 +29,15 @@ def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops:
         leaving = graph.links.join(level.select(F.col("id").alias("src")), "src", "left_semi")
         visited = reduce(DataFrame.union, levels).select("id")
         reached = leaving.select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti")
-        level, found = checkpoint_measured(graph.vertices.join(reached, "id", "left_semi").select(level.columns), targets=targets)
+        entered = graph.vertices.join(reached, "id", "left_semi").select(level.columns)
+        level, found = checkpoint_measured(entered, targets=targets)
         levels.append(level)
 
     vertex = F.struct(*graph.vertices.columns)
     no_edges = F.array().cast(ArrayType(graph.links.schema))
-    paths = level.where(is_target).select(F.col("id").alias("dst"), F.array(vertex).alias("vertices"), no_edges.alias("edges"))
+    paths = level.where(is_target).select(
+        F.col("id").alias("dst"), F.array(vertex).alias("vertices"), no_edges.alias("edges")
+    )
     steps = graph.links.select("src", "dst", F.struct(*graph.links.columns).alias("edge"))
     for earlier in reversed(levels[:-1] if found["targets"] else []):
         steps_out = steps.join(earlier.select(F.col("id").alias("src"), vertex.alias("vertex")), "src")
@@ -54,7 +57,6 @@ def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:
     one join and one aggregation, and several hops run as one query.
     """
     backwards = graph.pairs().select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("length"))
-    steps, found = checkpoint_measured(backwards.union(graph.vertices.select("id", "id", F.lit(0))))
     known = landmarks.select(
         F.col("id").alias("src"), F.col("id").alias("landmark"), F.lit(0).alias("hops"), F.lit(True).alias("is_new")
     )
@@ -62,10 +64,10 @@ def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:
     keys = [F.col("dst").alias("src"), "landmark"]
     updates = [F.min(F.col("hops") + F.col("length")).alias("hops"), (F.min("length") > 0).alias("is_new")]
 
-    with RepeatedJoin(steps, "src", found["rows"]) as links:
+    with RepeatedJoin(backwards.union(graph.vertices.select("id", "id", F.lit(0)))) as links:
         while True:
             for _ in range(HOPS_PER_CHECKPOINT):
-                known = links.join(known).where(is_sent).groupBy(*keys).agg(*updates)
+                known = links.join(known, "src").where(is_sent).groupBy(*keys).agg(*updates)
             known, found = checkpoint_measured(known, new=F.count_if("is_new"))
             if not found["new"]:
                 return known.select(F.col("src").alias("id"), "landmark", "hops")

@@ -49,8 +49,8 @@ class Graph:
         return replace(self, links=self.links.where(condition))
 
     def drop_isolated(self) -> "Graph":
-        """Drop the vertices without any edge."""
-        edges = self.edges
+        """Drop the vertices without any edge. Both tables then derive from the edges, so those are checkpointed."""
+        edges = checkpoint(self.edges)
         return Graph(self.vertices.join(ends(edges).distinct(), "id", "left_semi"), edges, closed=True)
 
     def degrees(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import squared_distance, total
 from tallyworks.ml.inner_product import best_matches
-from tallyworks.workspace import checkpoint
+from tallyworks.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,12 @@ def silhouettes(points: DataFrame) -> DataFrame:
     cluster's spread. Up to |x|² that is an inner product, so `best_matches` finds the nearest clusters
     however many there are.
     """
-    clusters = checkpoint(_centres_and_spreads(points))
+    clusters = snapshot(_centres_and_spreads(points))
     point, centre, spread, size = F.col("point"), F.col("centre"), F.col("spread"), F.col("size")
     centre_norm = total(F.transform(centre, lambda value: value * value))
-    as_items = clusters.select(F.col("cluster").alias("id"), F.concat(F.array(spread, centre_norm), centre).alias("vector"))
+    as_items = clusters.select(
+        F.col("cluster").alias("id"), F.concat(F.array(spread, centre_norm), centre).alias("vector")
+    )
     as_query = F.concat(F.lit([-0.5, -0.5]), point)
     nearest = best_matches(points.select("id", "cluster", "point", as_query.alias("vector")), as_items, 2)
 
@@ -74,4 +76,6 @@ def _centres_and_spreads(points: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), mean.alias("mean"), F.var_pop("value").alias("variance"))
     )
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
-    return axes.groupBy("cluster").agg(F.max("size").alias("size"), centre.alias("centre"), F.sum("variance").alias("spread"))
+    return axes.groupBy("cluster").agg(
+        F.max("size").alias("size"), centre.alias("centre"), F.sum("variance").alias("spread")
+    )

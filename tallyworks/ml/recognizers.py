@@ -86,7 +86,11 @@ def onnx_recognizer(
         room = window - tokenizer.num_special_tokens_to_add(is_pair=False)
 
         def tag(tokens: tokenizers.Encoding) -> list[str]:
-            inputs = {"input_ids": tokens.ids, "attention_mask": tokens.attention_mask, "token_type_ids": tokens.type_ids}
+            inputs = {
+                "input_ids": tokens.ids,
+                "attention_mask": tokens.attention_mask,
+                "token_type_ids": tokens.type_ids,
+            }
             logits = session.run(None, {name: np.array([inputs[name]], dtype=np.int64) for name in wanted})[0]
             return [tags[number] for number in logits[0].argmax(axis=1).tolist()]
 
@@ -110,7 +114,8 @@ def _tagged_words(windows: list, tag: Callable) -> list[TaggedWord]:
     ends: dict[int, int] = {}
     for window in windows:
         last = len(window) - 1
-        for position, (word, (start, end), found) in enumerate(zip(window.word_ids, window.offsets, tag(window), strict=True)):
+        tokens = zip(window.word_ids, window.offsets, tag(window), strict=True)
+        for position, (word, (start, end), found) in enumerate(tokens):
             if word is not None:
                 candidate = (start, -min(position, last - position), found)
                 firsts[word] = min(firsts.get(word, candidate), candidate)

@@ -104,6 +104,18 @@ def pair_by_pair(reducer: Callable[[tuple, tuple], tuple]) -> Reducer:
     return reduce_frames
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task, join Arrow batches into chunks of at least so many rows; only the last may have fewer."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _reduce_rows(batches: list[pa.RecordBatch], keys: Sequence[str], reducer: Reducer) -> pa.Table:
     """One row per key, in order of first appearance. Each pass combines neighbours and so halves every group."""
     table = pa.concat_tables(pa.table(batch.columns, batch.column_names) for batch in batches)

@@ -15,6 +15,19 @@ def words(texts: DataFrame, *keep: str, longer_than: int = 0, lowercase: bool =
     return texts.select(*keep, F.explode(line_pieces(text)).alias("word")).where(F.length("word") > longer_than)
 
 
+def words_starting_with(texts: DataFrame, prefix: str) -> DataFrame:
+    """One row per occurrence of a lower-cased `word` with the given start, ignoring case.
+
+    A pattern picks out the words by their first character, so the others are neither cut out nor lower-cased.
+    """
+    if not prefix:
+        return words(texts, lowercase=True)
+    start = prefix.lower()
+    pattern = rf"(?=(?iu)\x{{{ord(start[0]):x}}})(?<![^ \n\r])[^ \n\r]+"
+    found = texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
+    return found.select(F.lower("word").alias("word")).where(F.col("word").startswith(start))
+
+
 def count_words(texts: DataFrame, *, longer_than: int = 0, lowercase: bool = False) -> DataFrame:
     """Each distinct `word` with its `occurrences`. Tasks count first, so a frequent word is no hot key."""
     found = words(texts, longer_than=longer_than, lowercase=lowercase)

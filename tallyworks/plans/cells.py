@@ -32,7 +32,7 @@ def cell_tables_load(spark: SparkSession, data_dir: str, *, namespace: str | Non
     store = Namespace(spark, namespace or unique_name("cell_store"))
     store.append("cells", cells.in_storage_order(_puts(spark, data_dir)))
     for table in store.tables():
-        log.info("stored table %s: %s", store.qualified(table), store.read(table).schema.simpleString())
+        log.info("stored table %s: %s", store.qualified(table), store.describe(table))
     return cells.describe_tables(store.read("cells"))
 
 

@@ -24,7 +24,9 @@ def crime_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_clusters(spark: SparkSession, data_dir: str, *, k: int = 2, seed: int = 1) -> DataFrame:
     """Group districts by their unscaled crime rates, with each cluster's centre and the overall silhouette."""
-    points = crime_rates_load(spark, data_dir).select(F.col("line_id").alias("id"), F.array(*CRIME_RATES).alias("point"))
+    points = crime_rates_load(spark, data_dir).select(
+        F.col("line_id").alias("id"), F.array(*CRIME_RATES).alias("point")
+    )
     clustered = kmeans(checkpoint(points), k, seed=seed)
     overall = totals_of(silhouettes(clustered), silhouette=F.avg("silhouette"))
     return clustered.select(F.col("id").alias("line_id"), "cluster", "centre").withColumns(overall)
@@ -35,6 +37,6 @@ def embedding_silhouette(spark: SparkSession, data_dir: str, *, dimensions: int
     is_usable = F.col("label").isNotNull() & (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
     usable = read_table(spark, data_dir, "embeddings").where(is_usable)
     points = usable.select("vec_id", "label", F.col("embedding").cast("array<double>")).toDF("id", "cluster", "point")
-    by_label = silhouettes(points).groupBy(F.col("cluster").alias("label"))
+    by_label = checkpoint(silhouettes(points)).groupBy(F.col("cluster").alias("label"))
     means = by_label.agg(F.count("*").alias("point_count"), F.avg("silhouette").alias("silhouette"))
     return with_totals(means, overall=F.sum(F.col("silhouette") * F.col("point_count")) / F.sum("point_count"))

@@ -14,7 +14,7 @@ from tallyworks.functions.entities import Recognizer, capitalized_runs
 from tallyworks.functions.parsing import epoch_to_time
 from tallyworks.ml.recognizers import DEFAULT_MODEL, model_recognizer
 from tallyworks.operators.articles import article_json, article_text, mentions, parse_articles, with_placeholders
-from tallyworks.operators.ranking import top_k_with_other
+from tallyworks.operators.ranking import top_k_with_other, with_place
 from tallyworks.operators.sketches import frequent_values
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.streaming import news
@@ -31,7 +31,7 @@ def news_parse_validate(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     output_dir = output_dir or new_folder(spark, "articles")
     well_formed = F.col("article").isNotNull()
-    typed = parse_articles(_feed(spark, data_dir)).select(
+    typed = _articles(spark, data_dir).select(
         "msg_id",
         well_formed.alias("well_formed"),
         F.col("article.id").alias("article_id"),
@@ -53,14 +53,14 @@ def news_messages_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing id counts as 0. Repeated articles all stay, in the order of their messages.
     """
-    articles = with_placeholders(parse_articles(_feed(spark, data_dir)).where(F.col("article").isNotNull()))
+    articles = with_placeholders(_articles(spark, data_dir).where(F.col("article").isNotNull()))
     messages = articles.select("msg_id", F.col("article.id").alias("article_id"), article_json().alias("payload"))
     return with_place(checkpoint(messages), [F.coalesce("article_id", F.lit(0)), "msg_id"])
 
 
 def news_entity_mentions(spark: SparkSession, data_dir: str, *, recognizer: Recognizer = capitalized_runs) -> DataFrame:
     """Every message's entity mentions in text order, as found by the rule or by a recognizer of your own."""
-    return mentions(parse_articles(_feed(spark, data_dir)), recognizer).select("msg_id", "mention_no", "entity")
+    return mentions(_articles(spark, data_dir), recognizer).select("msg_id", "mention_no", "entity")
 
 
 def approx_frequent_entities(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
@@ -171,13 +171,18 @@ def news_daily_trends_stream(
     feed = _feed(spark, data_dir)
     periods = by_period(feed, "received_at", deliveries)
     replay(feed, periods, lambda stream: news.count_daily_mentions(stream, updates), output_dir)
-    return updates.read(spark).groupBy("published_day", "entity").agg(F.max_by("mentions", "batch_id").alias("mentions"))
+    newest = F.max_by("mentions", "batch_id").alias("mentions")
+    return updates.read(spark).groupBy("published_day", "entity").agg(newest)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_feed")
 
 
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_articles(read_table(spark, data_dir, "news_feed", spread=True))
+
+
 def _publish_counts(spark: SparkSession, data_dir: str, deliveries: int, output_dir: str) -> FolderSink:
     published = FolderSink(f"{output_dir}/counts")
     feed = _feed(spark, data_dir)

@@ -100,7 +100,12 @@ def race_partition_read(
 
 
 def race_stored_partition_read(
-    spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR, race: str = DEFAULT_RACE, table_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = DEFAULT_YEAR,
+    race: str = DEFAULT_RACE,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """All results of one race from the stored table, opening only that race's bucket.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import initial, starts_with_letter
 from tallyworks.operators.ranking import with_place
 from tallyworks.operators.sketches import distinct_estimate
-from tallyworks.operators.words import count_words, words
+from tallyworks.operators.words import count_words, words, words_starting_with
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.sources.text_files import read_counts, read_lines, write_counts
 from tallyworks.streaming.endpoints import FolderSink
@@ -56,7 +56,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, *, longer_than: i
 
 def z_word_mean_length(spark: SparkSession, data_dir: str, *, letter: str = "z") -> DataFrame:
     """The number and mean length of the words that start with a letter, ignoring case."""
-    found = words(_documents(spark, data_dir), lowercase=True).where(F.col("word").startswith(letter.lower()))
+    found = words_starting_with(_documents(spark, data_dir), letter)
     return found.agg(F.count("*").alias("occurrences"), F.avg(F.length("word")).alias("mean_length"))
 
 
@@ -64,7 +64,9 @@ def mean_length_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean length of words for each first letter, ignoring case, placed by letter."""
     by_initial = words(_documents(spark, data_dir), lowercase=True).groupBy(initial(F.col("word")).alias("initial"))
     lengths = by_initial.agg(F.count("*").alias("occurrences"), F.avg(F.length("word")).alias("mean_length"))
-    placed = with_place(lengths.where(starts_with_letter(F.col("initial"))), ["initial"])
+    # Other initials are placed last and dropped only then, which tests each once and not once per word.
+    is_letter = starts_with_letter(F.col("initial"))
+    placed = with_place(lengths, [is_letter.desc(), "initial"]).where(is_letter)
     return placed.withColumn("place", F.col("place").cast("int"))
 
 

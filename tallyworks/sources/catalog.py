@@ -5,7 +5,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.tables import inline_table
 from tallyworks.workspace import new_folder, unique_name
 
 DEFAULT_NAMESPACE = "tallyworks"
@@ -53,14 +52,9 @@ class Namespace:
         listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def describe(self) -> DataFrame:
-        """One row per column of every stored table."""
-        columns = [
-            (table, position, column, kind)
-            for table in self.tables()
-            for position, (column, kind) in enumerate(self.read(table).dtypes, start=1)
-        ]
-        return inline_table(self.spark, columns, "table_name string, position int, column_name string, type string")
+    def describe(self, table: str) -> dict[str, str]:
+        """A stored table's columns, in order, with their types."""
+        return dict(self.read(table).dtypes)
 
 
 def sql_text(text: str) -> str:

@@ -24,8 +24,9 @@ INFERRED_TYPES = {
     "double": r"[+-]?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Inf(inity)?",
     "boolean": r"(?i)true|false",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.]+)?",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+",
 }
+WIDER_TYPES = {"bigint": "double", "date": "timestamp_ntz"}
 
 
 def read_csv_text(spark: SparkSession, path: str, *, sep: str = ",", line_breaks: bool = False) -> DataFrame:
@@ -68,16 +69,20 @@ def drop_repeated_headers(text: DataFrame) -> DataFrame:
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest type that holds all values of each text column, found in one aggregation."""
-
-    def all_fit(name: str, kind: str) -> Column:
-        value = _named(name)
-        fits = value.rlike(rf"\A(?:{INFERRED_TYPES[kind]})\z") & value.try_cast(kind).isNotNull()
-        return F.bool_and(F.when(value.isNotNull(), fits))
-
-    def narrowest(name: str) -> Column:
-        return F.coalesce(*[F.when(all_fit(name, kind), kind) for kind in INFERRED_TYPES], F.lit("string"))
-
-    return dict(zip(text.columns, text.agg(*map(narrowest, text.columns)).first(), strict=True))
+    bits = {kind: 1 << position for position, kind in enumerate(INFERRED_TYPES)}
+
+    def types_that_fit(value: Column) -> Column:
+        fitting = F.when(value.isNull(), None)
+        for kind, shape in INFERRED_TYPES.items():
+            fits = value.rlike(rf"\A(?:{shape})\z") & value.try_cast(kind).isNotNull()
+            fitting = fitting.when(fits, bits[kind] | bits[WIDER_TYPES.get(kind, kind)])
+        return fitting.otherwise(0)
+
+    fit_all = text.agg(*[F.bit_and(types_that_fit(_named(name))) for name in text.columns]).first()
+    return {
+        name: next((kind for kind, bit in bits.items() if bit & (fitting or 0)), "string")
+        for name, fitting in zip(text.columns, fit_all, strict=True)
+    }
 
 
 def split_fields(lines: DataFrame, names: Sequence[str], sep: str, *, column: str = "line_text") -> DataFrame:

@@ -90,6 +90,6 @@ def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
 def _spread(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     width = cores(spark)
-    if Storage(spark).is_within(path, entries=width, total_bytes=width * SPREAD_BYTES_PER_CORE):
+    if Storage(spark).is_within(path, entries=width // 2, total_bytes=width * SPREAD_BYTES_PER_CORE):
         return table.repartition(width)
     return table

@@ -28,7 +28,9 @@ def first_arrivals(messages: DataFrame, key: Column, sink: Sink) -> StreamJob:
     bodies = messages.select("msg_id", key.isNull().alias("passes"), F.struct(*messages.columns).alias("message"))
 
     def hand_on(batch: DataFrame, batch_id: int) -> None:
-        met = batch.groupBy("msg_id").agg(F.bool_or("passes").alias("passes"), F.any_value("message", True).alias("message"))
+        met = batch.groupBy("msg_id").agg(
+            F.bool_or("passes").alias("passes"), F.any_value("message", True).alias("message")
+        )
         sink(met.where("passes").select("message.*"), batch_id)
 
     return StreamJob(bodies.unionByName(passes, allowMissingColumns=True), hand_on, "update")

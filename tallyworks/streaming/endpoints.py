@@ -37,7 +37,11 @@ class KafkaSource:
             raise ValueError("servers and topics must not be empty")
 
     def options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, self.kind: self.topics, "startingOffsets": self.starting_offsets}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            self.kind: self.topics,
+            "startingOffsets": self.starting_offsets,
+        }
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
@@ -81,8 +85,7 @@ class FolderSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         storage = Storage(batch.sparkSession)
-        if storage.exists(self._folder(batch_id + 1)):
-            raise ValueError(f"{self.path} is ahead of the stream; it was written under another checkpoint")
+        self._claim(storage, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if storage.exists(self._folder(batch_id)):
             # A replayed batch still has to be computed, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
@@ -104,6 +107,14 @@ class FolderSink:
             return inline_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(self._folder(batches[-1]))
 
+    def _claim(self, storage: Storage, stream_id: str | None) -> None:
+        """Mark the folder as this stream's. Another stream would mistake the batches in it for its own."""
+        marker = f"{self.path}/_stream_{stream_id}"
+        if not storage.exists(marker):
+            if storage.numbers(self.path, "batch_id"):
+                raise ValueError(f"{self.path} holds batches that were written under another checkpoint")
+            storage.make_folder(marker)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

@@ -90,15 +90,17 @@ def entity_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TOTALS_SCHEMA, PrimaryKey(partition=("entity",), version=("mentions",)))
 
 
-def upsert_entity_totals(messages: DataFrame, table: KeyedTable, recognizer: Recognizer = capitalized_runs) -> StreamJob:
+def upsert_entity_totals(
+    messages: DataFrame, table: KeyedTable, recognizer: Recognizer = capitalized_runs
+) -> StreamJob:
     """After each batch, replace the stored totals of the entities that the batch mentioned."""
     return StreamJob(_entity_totals(messages, recognizer), lambda changed, _: table.merge(changed), "update")
 
 
 def count_typed_entities(messages: DataFrame, sink: Sink) -> StreamJob:
     """After each batch, hand on the totals of all organizations, persons and places."""
-    counts = typed_mentions(parse_articles(messages)).groupBy("entity_type", "entity").agg(F.count("*").alias("mentions"))
-    return StreamJob(counts, sink, "complete")
+    found = typed_mentions(parse_articles(messages))
+    return StreamJob(found.groupBy("entity_type", "entity").agg(F.count("*").alias("mentions")), sink, "complete")
 
 
 def count_daily_mentions(messages: DataFrame, sink: Sink, recognizer: Recognizer = capitalized_runs) -> StreamJob:

@@ -9,10 +9,14 @@ from tallyworks.session import cores, runs_on_one_machine, scoped_settings
 from tallyworks.streaming.endpoints import Sink
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 
 
 @dataclass(frozen=True)
@@ -55,9 +59,9 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for stream state, as far as the session has not chosen them.
 
     Each partition of state costs a task and a file in every batch, so there is one per core. On a cluster
-    the state goes into RocksDB, where it may outgrow the executors' heaps.
+    the state goes into RocksDB, where it may outgrow the executors' heaps. On one machine its files are
+    renamed directly; Hadoop's default way starts several processes for each.
     """
     wanted = {"spark.sql.shuffle.partitions": str(cores(spark))}
-    if not runs_on_one_machine(spark):
-        wanted |= ROCKSDB_STATE
+    wanted |= PLAIN_RENAMES if runs_on_one_machine(spark) else ROCKSDB_STATE
     return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}

@@ -29,7 +29,10 @@ def cinema(spark, tmp_path_factory):
 
 
 def test_the_bound_on_ratings_is_strict_and_counts_nulls(spark, cinema):
-    assert rows_of(movies.top_rated_titles(spark, cinema, more_than=2)) == [(1, 1, "Twin", 4.0, 3), (2, 2, "Twin", 4.0, 3)]
+    assert rows_of(movies.top_rated_titles(spark, cinema, more_than=2)) == [
+        (1, 1, "Twin", 4.0, 3),
+        (2, 2, "Twin", 4.0, 3),
+    ]
 
 
 def test_ties_go_to_the_smaller_id_on_both_sides(spark, cinema):
@@ -46,12 +49,21 @@ def test_a_movie_counts_once_per_search_and_genre(spark, cinema):
 
 
 def test_the_null_tag_is_placed_last_among_its_ties(spark, cinema):
-    assert rows_of(movies.tag_popularity(spark, cinema), "place", "tag") == [(1, "crime"), (2, ""), (3, "crimes"), (4, None)]
+    assert rows_of(movies.tag_popularity(spark, cinema), "place", "tag") == [
+        (1, "crime"),
+        (2, ""),
+        (3, "crimes"),
+        (4, None),
+    ]
 
 
 def test_rating_lists_take_only_ratings_on_the_scale(spark, tmp_path):
-    data_dir = write_tables(tmp_path, ratings=[(1, 1, stars) for stars in (2.0, 0.5, 2.0, 1.5, 2.2, 0.0, None)] + [(2, 1, 7.0)])
-    assert rows_of(movies.user_rating_lists(spark, data_dir)) == [(1, [0.5, 1.5, 2.0, 2.0], 6.0, [1, 3, 4, 4], [1, 3], [16, 16], 48)]
+    data_dir = write_tables(
+        tmp_path, ratings=[(1, 1, stars) for stars in (2.0, 0.5, 2.0, 1.5, 2.2, 0.0, None)] + [(2, 1, 7.0)]
+    )
+    assert rows_of(movies.user_rating_lists(spark, data_dir)) == [
+        (1, [0.5, 1.5, 2.0, 2.0], 6.0, [1, 3, 4, 4], [1, 3], [16, 16], 48)
+    ]
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
@@ -69,7 +81,11 @@ def test_movie_csv_files_become_named_tables(spark, tmp_path, infer_types):
 def test_files_without_a_declared_schema_or_a_header(spark, tmp_path):
     (tmp_path / "cars.csv").write_text("mpg,automatic,make\n18.9,1,Avo\n17,,\n")
     (tmp_path / "ratings.dat").write_text("1,2,3\n1,2,4\n")
-    assert cars.cars_csv_load(spark, str(tmp_path)).dtypes == [("mpg", "double"), ("automatic", "bigint"), ("make", "string")]
+    assert cars.cars_csv_load(spark, str(tmp_path)).dtypes == [
+        ("mpg", "double"),
+        ("automatic", "bigint"),
+        ("make", "string"),
+    ]
     assert rows_of(recommendations.rating_pairs_load(spark, str(tmp_path))) == [(1, 2, 3.5)]
 
 
@@ -85,7 +101,9 @@ def test_word_count_from_text_files_to_text_files(spark, tmp_path):
 
 
 def test_words_are_measured_and_ordered_in_code_points(spark, tmp_path):
-    data_dir = write_tables(tmp_path, documents=[(1, "Straße ΟΔΟΟΟΣ 😀😀😀😀😀 😀23456\nZu zebra\rÉ ｚ 𐐀 (z a\tz"), (2, None), (3, "")])
+    data_dir = write_tables(
+        tmp_path, documents=[(1, "Straße ΟΔΟΟΟΣ 😀😀😀😀😀 😀23456\nZu zebra\rÉ ｚ 𐐀 (z a\tz"), (2, None), (3, "")]
+    )
     assert rows_of(words.long_word_vocabulary(spark, data_dir)) == [
         ("Straße", 6, "straße", "STRASSE", "S", True),
         ("ΟΔΟΟΟΣ", 6, "οδοοος", "ΟΔΟΟΟΣ", "Ο", True),
@@ -103,7 +121,8 @@ def corpus(spark, tmp_path_factory):
     files = {
         "films": [
             "7\tf\tOld\t2001\t\t\t{}\t{}\t{}",
-            '007\tf\t"New\t2001-02-03\t12\t90.5\t{"b": "\\u00c9", "a": "Z", "c": "Z"}\t{} x\t{"a": "Noir", "b": "Noir"}',
+            '007\tf\t"New\t2001-02-03\t12\t90.5\t{"b": "\\u00c9", "a": "Z", "c": "Z"}'
+            '\t{} x\t{"a": "Noir", "b": "Noir"}',
             '8\t\t\t2001-02-30\t-1\t1e2\t\t[]\t{"a": "Noir"}',
             "7\ttoo short",
             "x9\tf\tBad id\t\t\t\t{}\t{}\t{}",
@@ -173,7 +192,9 @@ def test_missing_fields_match_nothing_and_group_together(spark, rentals):
 def test_paths_lead_through_lists(spark, rentals):
     documents = read_table(spark, rentals, "listings")
     assert rows_of(find(documents, {"amenities": "Kitchen", "address.market": "New York"}), "listing_id") == [(4,)]
-    assert rows_of(find(documents, {"address.country": None, "reviews.comments": mentioning("^a")}), "listing_id") == [(1,)]
+    assert rows_of(
+        find(documents, {"address.country": None, "reviews.comments": mentioning("^a")}), "listing_id"
+    ) == [(1,)]
     assert len(rows_of(values_at(documents, "reviews.comments", "text"))) == 4
 
 

@@ -28,7 +28,10 @@ def village(spark):
     friends = ["pq", "qr", "rp", "st", "px", "xt"]
     follows = ["rs", "st", "tt"]
     links = [(*ends, "friend") for ends in friends] + [(*ends, "follow") for ends in follows]
-    return Graph(inline_table(spark, people, "id string, age int"), inline_table(spark, links, "src string, dst string, kind string"))
+    return Graph(
+        inline_table(spark, people, "id string, age int"),
+        inline_table(spark, links, "src string, dst string, kind string"),
+    )
 
 
 @pytest.fixture(params=["small", "as if large"])
@@ -42,7 +45,9 @@ def tangle(request, spark, monkeypatch):
     edges = [(chance.choice(ids[:30]), chance.choice(ids[:40])) for _ in range(70)]
     edges += [(ids[0], other) for other in ids[:35]] + [(other, ids[0]) for other in ids[10:30]]
     edges += edges[:10] + list(pairwise([*ids[40:54], ids[5], ids[12]])) + list(pairwise(ids[54:66]))
-    graph = Graph(inline_table(spark, zip(ids), "id bigint"), inline_table(spark, [*edges, (ids[1], 3)], "src bigint, dst bigint"))
+    graph = Graph(
+        inline_table(spark, zip(ids), "id bigint"), inline_table(spark, [*edges, (ids[1], 3)], "src bigint, dst bigint")
+    )
     large = request.param != "small"
     if large:
         monkeypatch.setattr(joins, "MAX_PARTITION_ROWS", 30)
@@ -87,7 +92,14 @@ def test_components_triangles_and_distance_maps(spark, village):
     assert rows_of(connected_components(village)) == [*[(vertex, "p", 5) for vertex in "pqrst"], ("u", "u", 1)]
     assert dict(rows_of(triangle_counts(village))) == {"p": 1, "q": 1, "r": 1, "s": 0, "t": 0, "u": 0}
     maps = with_distance_maps(village, inline_table(spark, zip("ptx"), "id string")).select("id", "distances")
-    expected = {"p": {"p": 0, "t": 4}, "q": {"p": 2, "t": 3}, "r": {"p": 1, "t": 2}, "s": {"t": 1}, "t": {"t": 0}, "u": {}}
+    expected = {
+        "p": {"p": 0, "t": 4},
+        "q": {"p": 2, "t": 3},
+        "r": {"p": 1, "t": 2},
+        "s": {"t": 1},
+        "t": {"t": 0},
+        "u": {},
+    }
     assert dict(maps.collect()) == expected
 
 
@@ -115,7 +127,9 @@ def test_shortest_paths_by_brute_force(tangle):
         walks = [[*walk, dst] for walk in walks for src, dst in edges if src == walk[-1]]
         assert walks
     paths = shortest_paths(graph, F.col("id").isin(starts), F.col("id").isin(targets))
-    assert_same_rows(rows_of(paths, "vertices.id", "hops"), [(walk, len(walk) - 1) for walk in walks if walk[-1] in targets])
+    assert_same_rows(
+        rows_of(paths, "vertices.id", "hops"), [(walk, len(walk) - 1) for walk in walks if walk[-1] in targets]
+    )
 
 
 def test_landmark_distances_by_brute_force(spark, tangle):
@@ -128,13 +142,17 @@ def test_landmark_distances_by_brute_force(spark, tangle):
 def test_components_by_brute_force(tangle):
     graph, ids, edges = tangle
     reached = {vertex: hops_to(vertex, edges + [edge[::-1] for edge in edges]) for vertex in ids}
-    assert_same_rows(rows_of(connected_components(graph)), [(v, min(others), len(others)) for v, others in reached.items()])
+    assert_same_rows(
+        rows_of(connected_components(graph)), [(v, min(others), len(others)) for v, others in reached.items()]
+    )
 
 
 def test_triangles_by_brute_force(tangle):
     graph, ids, edges = tangle
     joined = set(map(frozenset, edges))
-    triangles = [trio for trio in combinations(ids, 3) if all(frozenset(pair) in joined for pair in combinations(trio, 2))]
+    triangles = [
+        trio for trio in combinations(ids, 3) if all(frozenset(pair) in joined for pair in combinations(trio, 2))
+    ]
     assert triangles
     assert_same_rows(rows_of(triangle_counts(graph)), [(v, sum(v in trio for trio in triangles)) for v in ids])
 
@@ -142,10 +160,10 @@ def test_triangles_by_brute_force(tangle):
 def test_fixed_pagerank_by_brute_force(tangle):
     graph, ids, edges = tangle
     ranks = dict.fromkeys(ids, 1.0)
-    for _ in range(7):
+    for _ in range(12):
         received = passed_on(ranks, edges)
         ranks = {vertex: 0.15 + received[vertex] for vertex in ids}
-    assert_same_rows(rows_of(pagerank(graph, iterations=7)), scaled(ranks))
+    assert_same_rows(rows_of(pagerank(graph, iterations=12)), scaled(ranks))
 
 
 def test_settled_pagerank_by_brute_force(tangle):
@@ -160,7 +178,9 @@ def test_settled_pagerank_by_brute_force(tangle):
 def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
     seeds = []
     choose_leaders = components._choose_leaders
-    monkeypatch.setattr(components, "_choose_leaders", lambda pairs, seed: seeds.append(seed) or choose_leaders(pairs, seed))
+    monkeypatch.setattr(
+        components, "_choose_leaders", lambda pairs, seed: seeds.append(seed) or choose_leaders(pairs, seed)
+    )
     chain = Graph.from_edges(spark.range(5000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
     with scoped_settings(spark, AS_IF_LARGE):
         assert rows_of(connected_components(chain).drop("id").distinct()) == [(0, 5001)]

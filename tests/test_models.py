@@ -97,7 +97,9 @@ def test_held_out_labels_do_not_reach_the_classifier(spark, tmp_path):
     marked = read_table(spark, data_dir, "cars").join(scored.select("car_id", "is_test"), "car_id")
     write_csv(marked.withColumn("automatic", F.expr("if(is_test, 1 - automatic, automatic)")), str(tmp_path / "cars"))
     misled = cars.car_gearbox_classifier(spark, "unused", csv_path=str(tmp_path / "cars"))
-    assert dict(rows_of(misled, "car_id", "probability")) == pytest.approx(dict(rows_of(scored, "car_id", "probability")))
+    assert dict(rows_of(misled, "car_id", "probability")) == pytest.approx(
+        dict(rows_of(scored, "car_id", "probability"))
+    )
     assert misled.first().test_accuracy == pytest.approx(1 - cars.car_gearbox_metrics(spark, data_dir).first().accuracy)
 
 
@@ -132,7 +134,12 @@ def test_without_a_penalty_a_planted_function_is_found(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [cars.car_gearbox_classifier, cars.car_mpg_regression, reviews.review_sentiment_classifier, clusters.crime_clusters]
+    "job", [
+        cars.car_gearbox_classifier,
+        cars.car_mpg_regression,
+        reviews.review_sentiment_classifier,
+        clusters.crime_clusters,
+    ]
 )
 def test_fitting_on_nothing_is_a_plain_error(spark, tmp_path, job):
     with pytest.raises(ValueError, match="no rows to train on"):
@@ -150,7 +157,9 @@ def test_review_tokens_skip_invalid_lines(spark, tmp_path):
 
 def test_hashed_review_counts_and_weights(spark):
     data_dir = sample_dir("sf0.001")
-    _, token_counts, counts, weights = map(np.array, zip(*rows_of(reviews.review_hashed_tf_idf(spark, data_dir)), strict=True))
+    _, token_counts, counts, weights = map(
+        np.array, zip(*rows_of(reviews.review_hashed_tf_idf(spark, data_dir)), strict=True)
+    )
     tokens = [row[2] for row in rows_of(reviews.review_tokens(spark, data_dir))]
     assert token_counts.tolist() == counts.sum(axis=1).tolist() == [sum(map(bool, own)) for own in tokens]
     assert counts.shape[1] == 20 and counts.any(axis=0).all()
@@ -202,7 +211,9 @@ def test_a_single_cluster_has_no_silhouette_and_odd_vectors_are_no_points(spark,
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_crime_clusters_are_a_fixed_point_of_k_means(spark, sample):
     points = np.array([row[2:] for row in rows_of(clusters.crime_rates_load(spark, sample_dir(sample)))])
-    _, labels, centres, scores = map(np.array, zip(*rows_of(clusters.crime_clusters(spark, sample_dir(sample))), strict=True))
+    _, labels, centres, scores = map(
+        np.array, zip(*rows_of(clusters.crime_clusters(spark, sample_dir(sample))), strict=True)
+    )
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in (0, 1)])
     assert centres == pytest.approx(means[labels])
     assert labels.tolist() == ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1).tolist()

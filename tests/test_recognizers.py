@@ -15,7 +15,15 @@ from tallyworks.sources.tables import inline_table
 from tests.lookup_tagger import lookup_tagger
 from tests.support import rows_of, write_tables
 
-TAGS = {"Ørv": "B-ORG", "##ane": "O", "Bank": "I-ORG", "Ila": "B-PERSON", "Mor": "I-PERSON", "€": "B-MONEY", "7": "B-DATE"}
+TAGS = {
+    "Ørv": "B-ORG",
+    "##ane": "O",
+    "Bank": "I-ORG",
+    "Ila": "B-PERSON",
+    "Mor": "I-PERSON",
+    "€": "B-MONEY",
+    "7": "B-DATE",
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +61,9 @@ def test_onnx_tags_are_joined_into_whole_words_and_entities(spark, model_dir):
 @pytest.mark.parametrize("window", [7, 16, 256])
 def test_a_text_longer_than_the_window_is_read_whole(spark, model_dir, window):
     text = "so Ørvane Bank hires Ila Mor " * 300
-    assert recognize(spark, onnx_recognizer(spark, model_dir, window=window), text) == [["Ørvane Bank", "Ila Mor"] * 300]
+    assert recognize(
+        spark, onnx_recognizer(spark, model_dir, window=window), text
+    ) == [["Ørvane Bank", "Ila Mor"] * 300]
 
 
 @pytest.mark.parametrize(

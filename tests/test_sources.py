@@ -57,11 +57,19 @@ def test_csv_keeps_numbers_and_times_and_infers_their_types(spark, tmp_path):
 @pytest.mark.parametrize("line_breaks", [False, True])
 @pytest.mark.parametrize("schema", [None, "id bigint, `the.title` string, stars double"])
 def test_repeated_headers_are_no_data(spark, tmp_path, schema, line_breaks):
-    path = file_with(tmp_path, "a.csv", 'id,the.title,stars\r\n1,"A, b",4\r\nid,the.title,stars\r\n2,the.title,2.5\r\n,,\r\n')
+    path = file_with(
+        tmp_path, "a.csv", 'id,the.title,stars\r\n1,"A, b",4\r\nid,the.title,stars\r\n2,the.title,2.5\r\n,,\r\n'
+    )
     loaded = read_csv(spark, path, schema, line_breaks=line_breaks)
     assert rows_of(loaded) == [(None, None, None), (1, "A, b", 4.0), (2, "the.title", 2.5)]
 
 
+def test_mixed_columns_get_the_type_that_holds_all_their_values(spark, tmp_path):
+    rows = ["a,b,c,d,e,f", f"1,1,2024-01-01,2024-01-01,{2**63},", "2.5,true,2024-01-01 10:00:00,2024-02-30,1,"]
+    loaded = read_csv(spark, file_with(tmp_path, "a.csv", "\n".join(rows)))
+    assert [kind for _, kind in loaded.dtypes] == ["double", "string", "timestamp_ntz", "string", "double", "string"]
+
+
 def test_declared_columns_are_found_by_name_and_bad_values_become_null(spark, tmp_path):
     path = file_with(tmp_path, "a.csv", "b,extra,a\nNA,x,01\n")
     assert rows_of(read_csv(spark, path, "a int, b double")) == [(1, None)]
@@ -70,7 +78,9 @@ def test_declared_columns_are_found_by_name_and_bad_values_become_null(spark, tm
 
 def test_headerless_files_take_quotes_as_text(spark, tmp_path):
     path = file_with(tmp_path, "a.tsv", '"Good, I say\t1\nBad\t0\n')
-    assert rows_of(read_headerless(spark, path, "text string, label int", sep="\t")) == [('"Good, I say', 1), ("Bad", 0)]
+    assert rows_of(
+        read_headerless(spark, path, "text string, label int", sep="\t")
+    ) == [('"Good, I say', 1), ("Bad", 0)]
 
 
 def test_split_fields_marks_incomplete_lines(spark):
@@ -110,7 +120,9 @@ def test_a_json_collection_tells_null_from_empty_at_every_level(spark, tmp_path)
         {"listing_id": 4, "address": {"location": location}, "reviews": reviews},
     ]
     data_dir = write_tables(tmp_path, listings=listings)
-    assert_same_rows(rows_of(listings_append(spark, data_dir, batches=3)), rows_of(read_table(spark, data_dir, "listings")))
+    assert_same_rows(
+        rows_of(listings_append(spark, data_dir, batches=3)), rows_of(read_table(spark, data_dir, "listings"))
+    )
 
 
 def test_a_collection_matches_fields_by_name(spark, tmp_path):
@@ -130,7 +142,8 @@ def test_named_tables(spark, tmp_path):
     assert rows_of(store.read("totals")) == [(0,)]
     assert rows_of(earlier) == [(0,), (1,)]
     assert rows_of(store.read("log")) == [(0,), (0,)]
-    assert rows_of(store.describe()) == [("log", 1, "id", "bigint"), ("totals", 1, "n", "bigint")]
+    assert store.tables() == ["log", "totals"]
+    assert store.describe("totals") == {"n": "bigint"}
 
 
 def test_a_failed_or_refused_replacement_keeps_the_earlier_table(spark):

@@ -75,15 +75,28 @@ def test_ingest_passes_each_id_once_across_restarts_and_replays(spark, feed, sta
 def test_ingest_fills_in_absent_members_only(spark, feed):
     feed.deliver(news.ingest(feed.stream, feed.sink), message(1, datetime="soon", headline=None, summary="", url="x"))
     (published,) = feed.sink.read(spark).collect()
-    assert json.loads(published.payload) == {"id": None, "datetime": None, "headline": None, "summary": "", "source": "Unknown"}
+    assert json.loads(published.payload) == {
+        "id": None,
+        "datetime": None,
+        "headline": None,
+        "summary": "",
+        "source": "Unknown",
+    }
 
 
 def test_every_total_is_published_after_each_batch_and_once_only(spark, feed, tmp_path):
     job = news.publish_entity_counts(feed.stream, feed.sink)
     feed.deliver_and_crash(job, message(1, id="x", headline="Avo meets Avo", summary="Bel"), message(2, summary="Cor"))
     feed.deliver(job, message(3, headline="Bel and Éé"))
-    published = [(batch, json.loads(payload)) for batch, payload in rows_of(feed.sink.read(spark), "batch_id", "payload")]
-    assert [(batch, row["entity"], row["count"]) for batch, row in published] == [(0, "Avo", 2), (0, "Bel", 1), (1, "Avo", 2), (1, "Bel", 2)]
+    published = [
+        (batch, json.loads(payload)) for batch, payload in rows_of(feed.sink.read(spark), "batch_id", "payload")
+    ]
+    assert [(batch, row["entity"], row["count"]) for batch, row in published] == [
+        (0, "Avo", 2),
+        (0, "Bel", 1),
+        (1, "Avo", 2),
+        (1, "Bel", 2),
+    ]
     assert all(list(row) == ["entity", "count", "timestamp"] for _, row in published)
 
     series = FolderSink(str(tmp_path / "series"), news.COUNT_SCHEMA)
@@ -111,10 +124,10 @@ def test_a_replayed_upsert_changes_nothing(spark, feed):
 
 
 def test_a_folder_sink_refuses_a_stream_that_starts_over(spark, feed):
-    for batch_id in (0, 1):
-        feed.sink(spark.range(1), batch_id)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        feed.sink(spark.range(1), 0)
+    job = StreamJob(feed.stream, feed.sink)
+    feed.deliver(job, message(1))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.catch_up(f"{feed.checkpoint}_new")
 
 
 def test_a_job_with_an_interval_runs_until_stopped(spark, feed):
@@ -131,7 +144,9 @@ def test_a_job_with_an_interval_runs_until_stopped(spark, feed):
 
 def test_late_articles_count_on_their_own_utc_day(spark, tmp_path):
     seconds = [0, 86_399, 86_400, 253_402_300_799, 253_402_300_800, -1, 1.5, "0", None, 1]
-    data_dir = write_tables(tmp_path, news_feed=[message(n, 500 * n, headline="Avo", datetime=s) for n, s in enumerate(seconds)])
+    data_dir = write_tables(
+        tmp_path, news_feed=[message(n, 500 * n, headline="Avo", datetime=s) for n, s in enumerate(seconds)]
+    )
     trends = rows_of(news_jobs.news_daily_trends_stream(spark, data_dir), "published_day", "mentions")
     assert trends == [(date(1970, 1, 1), 3), (date(1970, 1, 2), 1), (date(9999, 12, 31), 1)]
 
@@ -159,10 +174,18 @@ def test_the_dashboard_takes_up_new_files_and_counts_each_article_once(spark, tm
 
 
 def test_unreadable_messages_keep_their_payloads_in_quarantine(spark, tmp_path):
-    data_dir = write_tables(tmp_path, news_feed=[message(1, headline="", summary=""), (2, START, "{cut"), (3, START, None)])
+    data_dir = write_tables(
+        tmp_path, news_feed=[message(1, headline="", summary=""), (2, START, "{cut"), (3, START, None)]
+    )
     parsed = news_jobs.news_parse_validate(spark, data_dir, output_dir=str(tmp_path / "out"))
-    assert rows_of(parsed, "msg_id", "well_formed", "article_text") == [(1, True, ". "), (2, False, None), (3, False, None)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "msg_id", "payload") == [(2, "{cut"), (3, None)]
+    assert rows_of(parsed, "msg_id", "well_formed", "article_text") == [
+        (1, True, ". "),
+        (2, False, None),
+        (3, False, None),
+    ]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "out" / "quarantine")), "msg_id", "payload"
+    ) == [(2, "{cut"), (3, None)]
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "articles")), "msg_id") == [(1,)]
 
 
@@ -189,7 +212,9 @@ def test_kafka_settings_are_checked():
 def test_kafka_records_become_messages_in_offset_order(spark):
     rows = [("a", 0, 7, "é".encode()), ("a", 0, 8, None), ("a", 1, 7, b""), ("b", 0, 7, b"")]
     records = inline_table(spark, rows, "topic string, partition int, offset bigint, value binary")
-    first, second, *others = from_kafka_records(records.withColumn("timestamp", F.timestamp_seconds(F.lit(1_704_067_200)))).collect()
+    first, second, *others = from_kafka_records(
+        records.withColumn("timestamp", F.timestamp_seconds(F.lit(1_704_067_200)))
+    ).collect()
     assert (first.received_at, first.payload, second.payload) == (START, "é", None)
     assert second.msg_id == first.msg_id + 1
     assert len({row.msg_id for row in (first, second, *others)}) == 4

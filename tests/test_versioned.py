@@ -21,7 +21,14 @@ START = datetime(2024, 3, 9)
 
 
 def put(put_id, row_key, column, value, second=None, table="customer"):
-    return (put_id, table, row_key, *column.split(":"), value, START + timedelta(seconds=put_id if second is None else second))
+    return (
+        put_id,
+        table,
+        row_key,
+        *column.split(":"),
+        value,
+        START + timedelta(seconds=put_id if second is None else second),
+    )
 
 
 def write(write_id, rank, name, second=0, ttl=None, race="A/B 100%", year=2015):
@@ -37,14 +44,18 @@ def writes_table(spark, rows):
 
 
 def test_time_decides_between_versions_and_then_the_id(spark):
-    puts = puts_table(spark, [put(1, "k", "addr:city", "z", 5), put(2, "k", "addr:city", "", 5), put(3, "k", "addr:city", "late", 1)])
+    puts = puts_table(
+        spark, [put(1, "k", "addr:city", "z", 5), put(2, "k", "addr:city", "", 5), put(3, "k", "addr:city", "late", 1)]
+    )
     assert rows_of(cells.latest_cells(puts), "cell_value") == [("",)]
     assert rows_of(cells.to_records(puts, "customer", city="addr:city", state="addr:state")) == [("k", "", None)]
 
 
 def test_retention_is_per_table_and_family_and_replays_take_no_place(spark):
     rows = [put(n, "k", "order:numb", "same") for n in range(1, 8)] * 2
-    rows += [put(n, "k", "addr:city", "x") for n in (8, 9, 10)] + [put(n, "k", "order:numb", "x", table="shop") for n in (11, 12)]
+    rows += [put(n, "k", "addr:city", "x") for n in (8, 9, 10)] + [
+        put(n, "k", "order:numb", "x", table="shop") for n in (11, 12)
+    ]
     retention = {("customer", "order"): 5, ("customer", "addr"): 2}
     kept = cells.retained_versions(puts_table(spark, rows), retention)
     assert rows_of(kept, "put_id", "version_no") == [(3, 5), (4, 4), (5, 3), (6, 2), (7, 1), (9, 2), (10, 1), (12, 1)]
@@ -59,7 +70,12 @@ def test_fewer_versions_can_be_asked_for_than_are_retained(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("bounds", "expected"),
-    [({"start": "t"}, "t tz u é"), ({"start": "t", "stop": "u"}, "t tz"), ({"prefix": "tz"}, "tz"), ({"stop": "t"}, "T sz")],
+    [
+        ({"start": "t"}, "t tz u é"),
+        ({"start": "t", "stop": "u"}, "t tz"),
+        ({"prefix": "tz"}, "tz"),
+        ({"stop": "t"}, "T sz"),
+    ],
 )
 def test_key_ranges_go_by_bytes(spark, bounds, expected):
     puts = puts_table(spark, [put(n, key, "addr:city", "x") for n, key in enumerate("T sz t tz u é".split())])
@@ -86,10 +102,14 @@ def test_clicks_count_for_the_student_that_they_name_now(spark, tmp_path):
 
 
 def test_loading_the_same_puts_again_adds_no_version(spark, tmp_path):
-    data_dir = write_tables(tmp_path, cell_puts=[put(1, "k", "b:x", ""), put(2, "k", "b:x", ""), put(3, "k", "a:x", "")])
+    data_dir = write_tables(
+        tmp_path, cell_puts=[put(1, "k", "b:x", ""), put(2, "k", "b:x", ""), put(3, "k", "a:x", "")]
+    )
     namespace = unique_name("store")
     for _ in range(2):
-        assert rows_of(cell_jobs.cell_tables_load(spark, data_dir, namespace=namespace)) == [("customer", ["a", "b"], 1, 2, 3)]
+        assert rows_of(
+            cell_jobs.cell_tables_load(spark, data_dir, namespace=namespace)
+        ) == [("customer", ["a", "b"], 1, 2, 3)]
     assert spark.table(f"{namespace}.cells").count() == 6
 
 
@@ -122,7 +142,10 @@ def test_a_partition_is_named_by_its_whole_key(spark):
 
 def test_merging_is_free_of_order_cuts_and_repeats(spark, tmp_path):
     chance = random.Random(1)
-    rows = [write(n, chance.randrange(6), chance.choice(["a", None]), chance.randrange(4), race=chance.choice("pqrsé")) for n in range(200)]
+    rows = [
+        write(n, chance.randrange(6), chance.choice(["a", None]), chance.randrange(4), race=chance.choice("pqrsé"))
+        for n in range(200)
+    ]
     expected = sorted({row[1:4]: row for row in sorted(rows, key=lambda row: (row[7], row[0]))}.values())
     chance.shuffle(rows)
     for load in (rows[:3], rows[100:], [], rows[3:120], rows[:50]):
