@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def total(values: Column) -> Column:
     """The sum as a double; 0 for an empty array."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -26,6 +31,20 @@ def squared_distance(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
+def count_runs(values: Column) -> Column:
+    """The distinct values of an array without nulls, ascending, as an array of `struct(value, times)`."""
+
+    def runs_of(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, number: Column) -> Column:
+            times = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(ordered[end].alias("value"), times.cast("bigint").alias("times"))
+
+        marked = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
+        return let(F.array_compact(marked), lambda ends: F.transform(ends, lambda end, number: run(ends, end, number)))
+
+    return let(F.sort_array(values), runs_of)
+
+
 def expand_runs(runs: Column) -> Column:
     """Turn an array of `struct(value, times)` into its values, each repeated so many times."""
     return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["value"], run["times"].cast("int"))))

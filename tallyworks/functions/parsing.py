@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import let
+
 DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_SHAPE = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
@@ -83,5 +85,4 @@ def _whole_object(text: Column, kind: str, finish: Callable[[Column], Column]) -
     def first_if_marked(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["_end"] == mark, finish(F.get(parsed, 0)))
 
-    # Passing the list through a lambda names it, so that it is parsed once however often it is used.
-    return F.transform(F.array(F.from_json(framed, f"array<{kind}>", STRICT_JSON)), first_if_marked)[0]
+    return let(F.from_json(framed, f"array<{kind}>", STRICT_JSON), first_if_marked)

@@ -33,7 +33,7 @@ def pagerank(graph: Graph, iterations: int = 10, reset: float = 0.15) -> DataFra
     with _links(graph) as links:
         ranks = _vertices(links).withColumn("rank", F.lit(1.0))
         for done in range(1, iterations + 1):
-            ranks = links.join(ranks, "src").groupBy(target).agg(new_rank)
+            ranks = links.join(ranks).groupBy(target).agg(new_rank)
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 ranks = checkpoint(ranks)
     return _scaled(ranks)
@@ -59,7 +59,7 @@ def pagerank_until_settled(graph: Graph, tolerance: float = 0.01, reset: float =
         gains = []
         while True:
             for _ in range(ITERATIONS_PER_CHECKPOINT):
-                state = links.join(state, "src").where(is_sent).groupBy(target).agg(*updates)
+                state = links.join(state).where(is_sent).groupBy(target).agg(*updates)
             state, found = checkpoint_measured(state, active=F.count_if(is_active))
             gains.append(state.select("src", "rank"))
             if not found["active"]:
@@ -79,7 +79,7 @@ def _links(graph: Graph) -> RepeatedJoin:
     out_degrees = pairs.groupBy("src").agg(F.sum("parallel").alias("out_degree"))
     share = (F.col("parallel") / F.col("out_degree")).alias("share")
     shares = look_up(pairs, out_degrees, "src").select("src", "dst", share)
-    return RepeatedJoin(shares.union(graph.vertices.select("id", "id", F.lit(None))))
+    return RepeatedJoin(shares.union(graph.vertices.select("id", "id", F.lit(None))), "src")
 
 
 def _vertices(links: RepeatedJoin) -> DataFrame:

@@ -64,10 +64,10 @@ def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:
     keys = [F.col("dst").alias("src"), "landmark"]
     updates = [F.min(F.col("hops") + F.col("length")).alias("hops"), (F.min("length") > 0).alias("is_new")]
 
-    with RepeatedJoin(backwards.union(graph.vertices.select("id", "id", F.lit(0)))) as links:
+    with RepeatedJoin(backwards.union(graph.vertices.select("id", "id", F.lit(0))), "src") as links:
         while True:
             for _ in range(HOPS_PER_CHECKPOINT):
-                known = links.join(known, "src").where(is_sent).groupBy(*keys).agg(*updates)
+                known = links.join(known).where(is_sent).groupBy(*keys).agg(*updates)
             known, found = checkpoint_measured(known, new=F.count_if("is_new"))
             if not found["new"]:
                 return known.select(F.col("src").alias("id"), "landmark", "hops")

@@ -128,14 +128,12 @@ def in_storage_order(cells: DataFrame) -> DataFrame:
 
 def describe_tables(puts: DataFrame) -> DataFrame:
     """For each table its sorted `families` and its numbers of rows, cells and versions."""
-    cells = puts.groupBy(*CELL).agg(F.count_distinct("put_id").alias("versions"))
-    sizes = cells.groupBy("store_table").agg(
-        F.count_distinct("row_key").alias("row_count"),
-        F.count("*").alias("cell_count"),
-        F.sum("versions").alias("version_count"),
-    )
-    families = puts.groupBy("store_table").agg(F.sort_array(F.collect_set("col_family")).alias("families"))
-    return families.join(sizes, "store_table")
+    cells = puts.select(*CELL).distinct().groupBy("store_table")
+    sizes = cells.agg(F.count_distinct("row_key").alias("row_count"), F.count("*").alias("cell_count"))
+    by_table = puts.groupBy("store_table")
+    families = by_table.agg(F.sort_array(F.collect_set("col_family")).alias("families"))
+    versions = by_table.agg(F.count_distinct("put_id").alias("version_count"))
+    return families.join(sizes, "store_table").join(versions, "store_table")
 
 
 def _is_column(column: str) -> Column:

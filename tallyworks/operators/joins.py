@@ -2,16 +2,16 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType
+from pyspark.sql.types import NumericType
 
 from tallyworks.session import broadcast_limit, cores
 from tallyworks.workspace import checkpoint_measured
 
-# Bounds on the rows per partition of a `RepeatedJoin`: below the first a task is not worth starting, and
-# above the second it would spill.
-MIN_PARTITION_ROWS = 50_000
+# Bounds on the rows per partition in a loop: below the first a task is not worth starting, and above the
+# second it would spill.
+MIN_PARTITION_ROWS = 80_000
 MAX_PARTITION_ROWS = 5_000_000
 
 # What a row takes in a broadcast besides its values.
@@ -31,76 +31,61 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str =
     return rows.join(table.hint("rebalance"), keys, how)
 
 
-def broadcast_bytes(df: DataFrame) -> Column:
-    """Aggregate: about what the rows would take as a broadcast. Lists are taken to hold numbers."""
-    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns))
-    for field in df.schema:
-        if isinstance(field.dataType, ArrayType):
-            size += F.coalesce(8 * F.array_size(field.name), F.lit(0))
-        elif not isinstance(field.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
-
-
 class RepeatedJoin:
-    """A table of distinct rows that a loop joins again and again. Use it in a `with` block.
+    """A table of distinct rows that a loop joins on one key again and again. Use it in a `with` block.
 
     The table is checkpointed and measured. If it is within the session's broadcast limit, it is broadcast.
-    Otherwise it is partitioned, sorted and cached once per key, so that each join shuffles only the other
-    side. The rows of a hot key are then dealt into several lanes, and the other side's row for that key is
-    copied into each of them. The cache of a lost executor is rebuilt from the checkpoint.
+    Otherwise it is partitioned, sorted and cached once, so that each join shuffles only the other side. The
+    rows of a hot key are then dealt into several lanes, and the other side's row for that key is copied into
+    each of them. The cache of a lost executor is rebuilt from the checkpoint.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
-        self.rows, found = checkpoint_measured(rows, bytes=broadcast_bytes(rows))
-        self._is_small = found["bytes"] <= broadcast_limit(spark)
-        self._partitions = _partitions_for(found["rows"], cores(spark))
-        self._partition_rows = ceil(found["rows"] / self._partitions)
-        self._layouts: dict[str, tuple[DataFrame, DataFrame | None]] = {}
+        self.rows, found = checkpoint_measured(rows, bytes=_broadcast_bytes(rows))
+        self._key = key
+        self._hot = self._cached = None
+        if found["bytes"] <= broadcast_limit(spark):
+            return
+        partitions = partitions_for(spark, found["rows"], MAX_PARTITION_ROWS)
+        if partitions > 1:
+            self._hot = hot_keys(self.rows, key, ceil(found["rows"] / partitions))
+        rows, on = self.rows, [key]
+        if self._hot is not None:
+            lane = F.pmod(F.xxhash64(*rows.columns), F.col(LANES)).cast("int")
+            rows, on = self._with_lanes(rows).withColumn(LANE, lane).drop(LANES), [key, LANE]
+        self._cached = rows.repartition(partitions, *on).sortWithinPartitions(*on).persist()
+        self.rows = self._cached.drop(LANE)
 
     def __enter__(self) -> "RepeatedJoin":
         return self
 
     def __exit__(self, *_) -> None:
-        for cached, _ in self._layouts.values():
-            cached.unpersist()
-
-    def partitioned_by(self, key: str) -> DataFrame:
-        """The cached rows, with those of a key in one partition unless the key is hot."""
-        cached, _ = self._layout(key)
-        return cached.drop(LANE)
-
-    def join(self, other: DataFrame, key: str) -> DataFrame:
-        """Inner join with `other` on the column of that name."""
-        if self._is_small:
-            return other.join(F.broadcast(self.rows), key)
-        cached, hot = self._layout(key)
-        if hot is None:
-            return cached.join(other, key)
-        copied = _with_lanes(other, hot, key).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col(LANES) - 1)))
-        return cached.join(copied, [key, LANE]).drop(LANE, LANES)
+        if self._cached is not None:
+            self._cached.unpersist()
 
-    def _layout(self, key: str) -> tuple[DataFrame, DataFrame | None]:
-        if key not in self._layouts:
-            rows, on = self.rows, [key]
-            hot = _hot_keys(rows, key, self._partition_rows) if self._partitions > 1 else None
-            if hot is not None:
-                lane = F.pmod(F.xxhash64(*rows.columns), F.col(LANES)).cast("int")
-                rows, on = _with_lanes(rows, hot, key).withColumn(LANE, lane).drop(LANES), [key, LANE]
-            self._layouts[key] = rows.repartition(self._partitions, *on).sortWithinPartitions(*on).persist(), hot
-        return self._layouts[key]
+    def join(self, other: DataFrame) -> DataFrame:
+        """Inner join with `other`, which has a column named like the key."""
+        if self._cached is None:
+            return other.join(F.broadcast(self.rows), self._key)
+        if self._hot is None:
+            return self._cached.join(other, self._key)
+        copied = self._with_lanes(other).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col(LANES) - 1)))
+        return self._cached.join(copied, [self._key, LANE]).drop(LANE, LANES)
 
+    def _with_lanes(self, df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(self._hot), self._key, "left").fillna({LANES: 1})
 
-def _with_lanes(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    return df.join(F.broadcast(hot), key, "left").fillna({LANES: 1})
 
+def partitions_for(spark: SparkSession, row_count: int, max_rows: int) -> int:
+    """A partition for each core if there are rows enough, and several each if they would exceed `max_rows`."""
+    width, needed = cores(spark), ceil(row_count / max_rows)
+    if needed > width:
+        return width * ceil(needed / width)
+    return max(1, needed, min(width, row_count // MIN_PARTITION_ROWS))
 
-def _partitions_for(row_count: int, width: int) -> int:
-    return max(1, min(width, row_count // MIN_PARTITION_ROWS), ceil(row_count / MAX_PARTITION_ROWS))
 
-
-def _hot_keys(rows: DataFrame, key: str, partition_rows: int) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: str, partition_rows: int) -> DataFrame | None:
     """The keys that would fill more than half a partition, with their number of lanes; None if there is none.
 
     There can be only two such keys per partition, which makes the table safe to broadcast. A lane is an
@@ -110,3 +95,12 @@ def _hot_keys(rows: DataFrame, key: str, partition_rows: int) -> DataFrame | Non
     hot = rows.groupBy(key).count().where(size > partition_rows / 2)
     hot, found = checkpoint_measured(hot.select(key, F.ceil(size * 8 / partition_rows).cast("int").alias(LANES)))
     return hot if found["rows"] else None
+
+
+def _broadcast_bytes(df: DataFrame) -> Column:
+    """Aggregate: about what the rows would take as a broadcast."""
+    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns))
+    for field in df.schema:
+        if not isinstance(field.dataType, NumericType):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))

@@ -6,6 +6,7 @@ Terms are kept as they are, not hashed, so no vocabulary is ever gathered in one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import count_runs
 from tallyworks.functions.text import terms
 from tallyworks.operators.joins import look_up
 from tallyworks.operators.totals import row_count_of
@@ -23,14 +24,10 @@ def term_statistics(texts: DataFrame) -> DataFrame:
 def tf_idf(texts: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """One row per text and distinct `term`, with its `term_count`, `text_count`, `idf` and `weight`.
 
-    The other columns of `texts` stay. `statistics` default to those of `texts` itself.
+    Terms are counted within their row, without a shuffle. The other columns of `texts` stay. `statistics`
+    default to those of `texts` itself.
     """
-    others = [name for name in texts.columns if name != "text"]
-    counts = (
-        texts.select(*others, F.explode(terms(F.col("text"))).alias("term"))
-        .groupBy(*others, "term")
-        .agg(F.count("*").alias("term_count"))
-    )
+    counts = texts.select("*", F.inline(count_runs(terms(F.col("text")))).alias("term", "term_count")).drop("text")
     known = look_up(counts, term_statistics(texts) if statistics is None else statistics, "term")
     return known.withColumn("weight", F.col("term_count") * F.col("idf"))
 

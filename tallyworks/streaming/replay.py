@@ -14,17 +14,21 @@ def replay(archive: DataFrame, delivery: Column, build_job: Callable[[DataFrame]
     """Run a streaming job over all rows of `archive`, unchanged, in order of their `delivery` number.
 
     Each delivery is moved into `<folder>/inbox` and becomes one batch. The job stops after each and resumes
-    from `<folder>/checkpoint`, just as a job that a scheduler starts once per period does. Afterwards the
-    same job can go on from there with live data.
+    from `<folder>/checkpoint`, just as a job that a scheduler starts once per period does. A replay that
+    was broken off goes on where it was when called again with the same folder.
     """
     spark = archive.sparkSession
     storage = Storage(spark)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    waiting, inbox, checkpoint = (f"{folder}/{name}" for name in ("waiting", "inbox", "checkpoint"))
+    if not storage.exists(waiting):
+        with storage.publishing(waiting) as pending:
+            archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
     job = build_job(FolderSource(inbox, archive.schema.toDDL()).read(spark))
+    if storage.names(inbox):
+        job.catch_up(checkpoint)
     for number in storage.numbers(waiting, "delivery"):
         storage.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        job.catch_up(f"{folder}/checkpoint")
+        job.catch_up(checkpoint)
 
 
 def by_day(time: str) -> Column:

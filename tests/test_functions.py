@@ -123,6 +123,13 @@ def test_product_is_exact_or_null(spark):
     assert evaluate(spark, arrays.exact_product, lists, "array<int>") == [24, 1, 2**62, None, None]
 
 
+def test_runs_are_counted_and_expanded_again(spark):
+    lists = [["b", "a", "b", "", "b"], [], None]
+    assert evaluate(spark, arrays.count_runs, lists, "array<string>") == [[("", 1), ("a", 1), ("b", 3)], [], None]
+    expanded = evaluate(spark, lambda values: arrays.expand_runs(arrays.count_runs(values)), lists, "array<string>")
+    assert expanded == [sorted(lists[0]), [], None]
+
+
 def test_any_element_is_never_null(spark):
     found = evaluate(
         spark, lambda v: arrays.any_element(v, lambda n: n > 1), [[None, 2], [None, 1], [], None], "array<int>"

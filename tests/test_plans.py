@@ -121,18 +121,19 @@ def test_every_join_of_the_edge_weights_splits_its_hub(spark, hub_links):
 
 def test_a_repeated_join_shuffles_only_the_other_side(spark, hub_links, monkeypatch):
     monkeypatch.setattr(joins, "MAX_PARTITION_ROWS", 5000)
-    with scoped_settings(spark, AS_IF_LARGE), RepeatedJoin(hub_links) as links:
-        plan = final_plan(links.join(spark.range(500).toDF("src"), "src"))
+    with scoped_settings(spark, AS_IF_LARGE), RepeatedJoin(hub_links, "src") as links:
+        plan = final_plan(links.join(spark.range(500).toDF("src")))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_a_repeated_join_is_broadcast_only_within_the_limit(spark):
     def is_broadcast(text_length: int) -> bool:
         rows = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
-        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}), RepeatedJoin(rows) as table:
-            return "InMemoryTableScan" not in final_plan(table.join(spark.range(5), "id"))
+        with RepeatedJoin(rows, "id") as table:
+            return "InMemoryTableScan" not in final_plan(table.join(spark.range(5)))
 
-    assert is_broadcast(10) and not is_broadcast(1000)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert is_broadcast(10) and not is_broadcast(1000)
 
 
 def test_a_checkpoint_outlives_every_cached_block_and_its_input(spark, tmp_path):

@@ -114,6 +114,22 @@ def test_history_has_silent_days_and_no_rows_from_a_replay(spark, feed):
     assert rows == [(date(2024, 1, 1), "Avo", 1), (date(2024, 1, 4), "Avo", 1)]
 
 
+def test_a_backfill_that_broke_off_goes_on_with_the_same_day(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, news_feed=[message(day, 24 * day, headline="Avo") for day in range(3)])
+    write_batch = FolderSink.__call__
+
+    def fail_on_the_second_day(sink, batch, batch_id):
+        if batch_id == 1:
+            raise OSError("made to fail")
+        write_batch(sink, batch, batch_id)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
+        patched.setattr(FolderSink, "__call__", fail_on_the_second_day)
+        news_jobs.news_entity_history(spark, data_dir, output_dir=str(tmp_path / "out"))
+    history = news_jobs.news_entity_history(spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert rows_of(history) == [(date(2024, 1, day), "Avo", day) for day in (1, 2, 3)]
+
+
 def test_a_replayed_upsert_changes_nothing(spark, feed):
     table = news.entity_totals_table(spark, feed.sink.path)
     job = news.upsert_entity_totals(feed.stream, table)
