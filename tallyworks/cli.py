@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--checkpoint", required=True, help="where to save progress")
     stage.add_argument("--model", help="ONNX model folder or spaCy pipeline to use instead of the built-in rule")
     stage.add_argument("--labels", nargs="+", help="the model's entity types to keep")
+    stage.add_argument("--changed-only", action="store_true", help="count: publish only the totals that changed")
     stage.set_defaults(command=_news)
 
     upsert = commands.add_parser("race-upsert", parents=[timing], help="keep the table of race results current")
@@ -145,7 +146,7 @@ def _news(arguments: argparse.Namespace) -> None:
         case "ingest":
             job = news.ingest(messages, sink)
         case "count":
-            job = news.publish_entity_counts(messages, sink, recognizer)
+            job = news.publish_entity_counts(messages, sink, recognizer, changed_only=arguments.changed_only)
         case "index":
             job = news.index_counts(messages, sink)
         case "history":

@@ -1,4 +1,4 @@
-"""Folds and tests over array columns."""
+"""Folds, tests and run counts over array columns, and two uses of arrays to compute a costly value once."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once_per_row(value: Column) -> Column:
+    """`value` for `withColumn`, made by a generator. Spark would copy a plain column into each filter on it."""
+    return F.explode(F.array(value))
+
+
 def total(values: Column) -> Column:
     """The sum as a double; 0 for an empty array."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyworks.graph.property_graph import Graph
-from tallyworks.operators.joins import RepeatedJoin
+from tallyworks.operators.joins import RepeatedJoin, broadcast_bytes
+from tallyworks.session import broadcast_limit
 from tallyworks.workspace import checkpoint_measured
 
 HOPS_PER_CHECKPOINT = 5
@@ -22,26 +23,21 @@ def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops:
     The search goes forward by levels of vertices, never of paths, whose number can explode. Paths are put
     together only afterwards, backwards from the targets that were found, where none is a dead end.
     """
-    targets = F.count_if(is_target)
-    level, found = checkpoint_measured(graph.vertices.where(is_start), targets=targets)
-    levels = [level]
-    while found["rows"] and not found["targets"] and len(levels) <= max_hops:
-        leaving = graph.links.join(level.select(F.col("id").alias("src")), "src", "left_semi")
-        visited = reduce(DataFrame.union, levels).select("id")
-        reached = leaving.select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti")
-        entered = graph.vertices.join(reached, "id", "left_semi").select(level.columns)
-        level, found = checkpoint_measured(entered, targets=targets)
-        levels.append(level)
-
-    vertex = F.struct(*graph.vertices.columns)
-    no_edges = F.array().cast(ArrayType(graph.links.schema))
-    paths = level.where(is_target).select(
-        F.col("id").alias("dst"), F.array(vertex).alias("vertices"), no_edges.alias("edges")
+    levels = [_Level(graph.vertices.where(is_start), is_target)]
+    while levels[-1].size and not levels[-1].targets and len(levels) <= max_hops:
+        visited = reduce(DataFrame.union, [level.vertices.select("id") for level in levels])
+        reached = levels[-1].steps_out(graph).select(F.col("dst").alias("id")).distinct()
+        entered = graph.vertices.join(reached.join(visited, "id", "left_anti"), "id", "left_semi")
+        levels.append(_Level(entered.select(graph.vertices.columns), is_target))
+
+    last = levels.pop()
+    paths = last.vertices.where(is_target).select(
+        F.col("id").alias("dst"),
+        F.array(F.struct(*graph.vertices.columns)).alias("vertices"),
+        F.array().cast(ArrayType(graph.links.schema)).alias("edges"),
     )
-    steps = graph.links.select("src", "dst", F.struct(*graph.links.columns).alias("edge"))
-    for earlier in reversed(levels[:-1] if found["targets"] else []):
-        steps_out = steps.join(earlier.select(F.col("id").alias("src"), vertex.alias("vertex")), "src")
-        paths = paths.join(steps_out, "dst").select(
+    for level in reversed(levels if last.targets else []):
+        paths = paths.join(level.steps_out(graph), "dst").select(
             F.col("src").alias("dst"),
             F.concat(F.array("vertex"), "vertices").alias("vertices"),
             F.concat(F.array("edge"), "edges").alias("edges"),
@@ -49,6 +45,22 @@ def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops:
     return paths.select("vertices", "edges", F.size("edges").alias("hops"))
 
 
+class _Level:
+    """The vertices at one distance from the starts, checkpointed and measured."""
+
+    def __init__(self, vertices: DataFrame, is_target: Column):
+        measures = {"targets": F.count_if(is_target), "bytes": broadcast_bytes(vertices)}
+        self.vertices, found = checkpoint_measured(vertices, **measures)
+        self.size, self.targets = found["rows"], found["targets"]
+        self._is_small = found["bytes"] <= broadcast_limit(vertices.sparkSession)
+
+    def steps_out(self, graph: Graph) -> DataFrame:
+        """Each link that leaves the level, as `edge`, with its `vertex`. A small level spares the links a shuffle."""
+        sources = self.vertices.select(F.col("id").alias("src"), F.struct(*self.vertices.columns).alias("vertex"))
+        steps = graph.links.select("src", "dst", F.struct(*graph.links.columns).alias("edge"))
+        return steps.join(F.broadcast(sources) if self._is_small else sources, "src")
+
+
 def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """The fewest `hops` from each `id` to each `landmark` that it can reach along the edges, at any length.
 

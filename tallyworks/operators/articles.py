@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import entities
+from tallyworks.functions.arrays import once_per_row
 from tallyworks.functions.entities import Recognizer, capitalized_runs, is_countable
 from tallyworks.functions.parsing import to_json_record
 
@@ -19,8 +20,7 @@ PLACEHOLDERS = {"headline": "No headline", "summary": "No summary", "source": "U
 def parse_articles(messages: DataFrame) -> DataFrame:
     """Add `article`, the typed members of the payload; null unless that is one well-formed JSON object."""
     members = ", ".join(f"{name} {kind}" for name, kind in ARTICLE_MEMBERS.items())
-    # Coming out of a generator, the article is parsed once; a plain column would be copied into each filter.
-    return messages.withColumn("article", F.explode(F.array(to_json_record(F.col("payload"), members))))
+    return messages.withColumn("article", once_per_row(to_json_record(F.col("payload"), members)))
 
 
 def with_placeholders(parsed: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import exact_product, total
+from tallyworks.functions.arrays import exact_product, expand_runs, total
 from tallyworks.functions.numbers import is_finite, nan_as_null
-from tallyworks.operators.lists import sorted_lists
 from tallyworks.operators.ranking import top_k, with_place
 from tallyworks.operators.totals import totals_of, with_totals
 from tallyworks.operators.user_code import flat_map_rows, reduce_by_key
@@ -151,9 +150,16 @@ def movie_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ratings as a sorted list, with that list mapped to half stars, filtered and folded."""
+    """Each user's ratings as a sorted list, with that list mapped to half stars, filtered and folded.
+
+    A user travels through the shuffle as one count per step of the scale, however many ratings they gave.
+    """
     on_scale = read_table(spark, data_dir, "ratings").where(F.col("rating").isin(*STAR_RATINGS))
-    lists = sorted_lists(on_scale, ["user_id"], "rating", "rating_list")
+    runs = [
+        F.struct(F.lit(stars).alias("value"), F.count_if(F.col("rating") == stars).alias("times"))
+        for stars in STAR_RATINGS
+    ]
+    lists = on_scale.groupBy("user_id").agg(expand_runs(F.array(*runs)).alias("rating_list"))
     halves = F.col("half_stars")
     return lists.withColumn("half_stars", F.transform("rating_list", lambda stars: (stars * 2).cast("int"))).select(
         "user_id",

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.arrays import once_per_row
+
 # RFC 4180: a quote inside a field is doubled, and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -93,7 +95,7 @@ def split_fields(lines: DataFrame, names: Sequence[str], sep: str, *, column: st
     """
     fields = F.col("_fields")
     return (
-        lines.withColumn("_fields", F.split(column, _literal_pattern(sep)))
+        lines.withColumn("_fields", once_per_row(F.split(column, _literal_pattern(sep))))
         .withColumns({name: F.nullif(F.get(fields, index), F.lit("")) for index, name in enumerate(names)})
         .withColumn("is_complete", F.size(fields) == len(names))
         .drop("_fields")

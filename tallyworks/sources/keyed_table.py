@@ -6,7 +6,6 @@ folder appears by one rename, so a merge that fails changes nothing and readers
 """
 
 import json
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ BUCKET = "key_bucket"
 MANIFEST = "_buckets.json"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """The table at `path`, which takes one writer at a time.
 
@@ -31,11 +29,11 @@ class KeyedTable:
     bucket: that is the least a merge has to rewrite.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: PrimaryKey
-    buckets: int | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: PrimaryKey, buckets: int | None = None):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._buckets = buckets or cores(spark)
+        self._storage = Storage(spark)
+        self._version = max(self._storage.numbers(path, "version"), default=0)
 
     def merge(self, writes: DataFrame) -> None:
         """Upsert `writes`. The newest write of a key wins, so loads may come late, in any order, and twice."""
@@ -53,11 +51,10 @@ class KeyedTable:
         both = load.unionByName(self._read(written_in, touched)).withColumn(BUCKET, bucket)
         merged = current_rows(both.repartitionByRange(*layout), self.key.within(BUCKET))
 
-        storage = Storage(self.spark)
         manifest = [version + 1 if number in touched else old for number, old in enumerate(written_in)]
-        with storage.publishing(f"{self.path}/version={version + 1}") as folder:
+        with self._storage.publishing(f"{self.path}/version={version + 1}") as folder:
             merged.sortWithinPartitions(*layout).write.partitionBy(BUCKET).parquet(folder)
-            storage.write_bytes(f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
+            self._storage.write_bytes(f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
 
     def read(self) -> DataFrame:
         """The current rows. Later merges don't change what the returned DataFrame reads."""
@@ -93,23 +90,22 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The bucket folders that later merges have replaced, for a retention job to remove."""
-        storage = Storage(self.spark)
         newest, written_in = self._newest()
         return [
             self._folder(version, number)
-            for version in storage.numbers(self.path, "version")
+            for version in self._storage.numbers(self.path, "version")
             if version < newest
-            for number in storage.numbers(f"{self.path}/version={version}", BUCKET)
+            for number in self._storage.numbers(f"{self.path}/version={version}", BUCKET)
             if version < written_in[number]
         ]
 
     def _newest(self) -> tuple[int, list[int | None]]:
         """The newest version, and for each bucket the version that holds it, or None while it is empty."""
-        storage = Storage(self.spark)
-        versions = storage.numbers(self.path, "version")
-        if not versions:
-            return 0, [None] * (self.buckets or cores(self.spark))
-        return versions[-1], json.loads(storage.read_bytes(f"{self.path}/version={versions[-1]}/{MANIFEST}"))
+        while self._storage.exists(f"{self.path}/version={self._version + 1}"):
+            self._version += 1
+        if not self._version:
+            return 0, [None] * self._buckets
+        return self._version, json.loads(self._storage.read_bytes(f"{self.path}/version={self._version}/{MANIFEST}"))
 
     def _folder(self, version: int, bucket: int) -> str:
         return f"{self.path}/version={version}/{BUCKET}={bucket}"

@@ -42,15 +42,20 @@ def ingest(fetched: DataFrame, sink: Sink, *, placeholders: bool = True) -> Stre
     return first_arrivals(articles, F.col("article.id"), publish)
 
 
-def publish_entity_counts(messages: DataFrame, sink: Sink, recognizer: Recognizer = capitalized_runs) -> StreamJob:
-    """After each batch, publish every entity's total as a JSON message of `entity`, `count` and `timestamp`."""
+def publish_entity_counts(
+    messages: DataFrame, sink: Sink, recognizer: Recognizer = capitalized_runs, *, changed_only: bool = False
+) -> StreamJob:
+    """After each batch, publish every entity's total as a JSON message of `entity`, `count` and `timestamp`.
+
+    With very many entities use `changed_only`, so that the cost of a batch follows its own size.
+    """
     now = F.current_timestamp()
     counts = _entity_totals(messages, recognizer).select(
         F.xxhash64("entity", now).alias("msg_id"),
         as_utc(now).alias("received_at"),
         F.to_json(F.struct("entity", F.col("mentions").alias("count"), now.alias("timestamp"))).alias("payload"),
     )
-    return StreamJob(counts, sink, "complete")
+    return StreamJob(counts, sink, "update" if changed_only else "complete")
 
 
 def parse_counts(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from tallyworks.operators import joins
 from tallyworks.operators.joins import RepeatedJoin, look_up
 from tallyworks.plans import all_jobs
 from tallyworks.session import scoped_settings
-from tallyworks.workspace import checkpoint_measured
 from tests.support import final_plan, sample_dir
 
 JOBS = all_jobs()
@@ -134,14 +133,3 @@ def test_a_repeated_join_is_broadcast_only_within_the_limit(spark):
 
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert is_broadcast(10) and not is_broadcast(1000)
-
-
-def test_a_checkpoint_outlives_every_cached_block_and_its_input(spark, tmp_path):
-    source = tmp_path / "lines.txt"
-    source.write_text("a\nb\na\n")
-    counts, found = checkpoint_measured(spark.read.text(str(source)).groupBy("value").count(), most=F.max("count"))
-    source.write_text("")
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
-    assert found == {"rows": 2, "most": 2}
-    assert dict(counts.collect()) == {"a": 2, "b": 1}

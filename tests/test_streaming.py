@@ -105,6 +105,13 @@ def test_every_total_is_published_after_each_batch_and_once_only(spark, feed, tm
     assert rows_of(news.latest_counts(series.read(spark)), "entity", "count") == [("Avo", 2), ("Bel", 2)]
 
 
+def test_only_changed_totals_can_be_published(spark, feed):
+    job = news.publish_entity_counts(feed.stream, feed.sink, changed_only=True)
+    feed.deliver(job, message(1, headline="Avo and Bel"))
+    feed.deliver(job, message(2, headline="Bel"))
+    assert rows_of(news.parse_counts(feed.sink.read_newest(spark)), "entity", "count") == [("Bel", 2)]
+
+
 def test_history_has_silent_days_and_no_rows_from_a_replay(spark, feed):
     history = FolderSink(feed.sink.path, news.HISTORY_SCHEMA)
     job = news.record_entity_history(feed.stream, history)
