@@ -3,15 +3,17 @@
 Terms are kept as they are, not hashed, so no vocabulary is ever gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from math import hypot
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import count_runs
 from tallyworks.functions.text import terms
 from tallyworks.operators.joins import look_up
 from tallyworks.operators.totals import row_count_of
-from tallyworks.sources.tables import inline_table
-from tallyworks.workspace import checkpoint
+from tallyworks.workspace import checkpoint_measured
 
 
 def term_statistics(texts: DataFrame) -> DataFrame:
@@ -37,35 +39,22 @@ def search(texts: DataFrame, search_text: str) -> DataFrame:
 
     All texts count towards the statistics, but only those that hold a search term are weighted.
     """
-    others = [name for name in texts.columns if name != "text"]
     wanted = terms(F.lit(search_text))
-    statistics = checkpoint(term_statistics(texts))
-
-    def search_weight(idf: Column) -> Column:
-        return F.size(F.filter(wanted, lambda term: term == F.col("term"))) * idf
-
-    search_terms = inline_table(texts.sparkSession, [(search_text,)], "text string").select(
-        F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
-    )
-    idf_or_unseen = F.coalesce("idf", F.ln(row_count_of(texts) + 1))
-    search_norm = (
-        search_terms.join(statistics.where(F.array_contains(wanted, F.col("term"))), "term", "left")
-        .select(search_weight(idf_or_unseen).alias("weight"))
-        .agg(_norm(F.col("weight")))
-        .scalar()
+    term, weight = F.col("term"), F.col("weight")
+    statistics, found = checkpoint_measured(
+        term_statistics(texts),
+        terms=wanted,
+        idf=F.map_from_entries(F.collect_list(F.when(F.array_contains(wanted, term), F.struct(term, "idf")))),
+        unseen_idf=F.coalesce(F.max(F.col("idf") + F.log1p("text_count")), F.lit(0.0)),
     )
+    weights = {name: n * found["idf"].get(name, found["unseen_idf"]) for name, n in Counter(found["terms"]).items()}
+    search_weight = F.coalesce(*[F.when(term == name, value) for name, value in weights.items()], F.lit(0.0))
 
-    weight = F.col("weight")
-    product = F.when(F.array_contains(wanted, F.col("term")), weight * search_weight(F.col("idf")))
+    others = [name for name in texts.columns if name != "text"]
     return (
         tf_idf(texts.where(F.arrays_overlap(terms(F.col("text")), wanted)), statistics)
-        .select(*others, weight, product.alias("product"))
         .groupBy(*others)
-        .agg(F.sum("product").alias("dot"), _norm(weight).alias("norm"))
+        .agg(F.sum(weight * search_weight).alias("dot"), F.sqrt(F.sum(weight * weight)).alias("norm"))
         .where(F.col("dot") > 0)
-        .select(*others, (F.col("dot") / (F.col("norm") * search_norm)).alias("score"))
+        .select(*others, (F.col("dot") / (F.col("norm") * hypot(*weights.values()))).alias("score"))
     )
-
-
-def _norm(weight: Column) -> Column:
-    return F.sqrt(F.sum(weight * weight))
