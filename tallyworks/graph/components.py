@@ -7,21 +7,18 @@ of iterations grows with the logarithm of the graph's size and not with the leng
 Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.graph.property_graph import Graph, undirected
 from tallyworks.operators.joins import look_up
-from tallyworks.operators.user_code import in_chunks
+from tallyworks.tasks import in_chunks, ship_with_tasks
 from tallyworks.workspace import checkpoint, snapshot
 
-# Tasks get this module's functions with their closures, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # How many edges a task holds in memory at a time.
 CHUNK_EDGES = 2_000_000

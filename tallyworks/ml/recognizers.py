@@ -5,19 +5,17 @@ model is loaded once per task. The model libraries are optional and are imported
 """
 
 import json
-import sys
 from collections.abc import Callable, Collection, Iterable, Iterator
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from tallyworks.functions.entities import Recognizer
 from tallyworks.operators.user_code import Expander, list_function
 from tallyworks.sources.storage import Storage
+from tallyworks.tasks import ship_with_tasks
 
-# Tasks get this module's functions with their closures, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # spaCy's small English pipeline.
 DEFAULT_MODEL = "en_core_web_sm"

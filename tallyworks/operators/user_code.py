@@ -3,20 +3,19 @@
 Prefer a built-in expression or aggregate wherever one exists; these are for logic that has none.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Tasks get this module's functions with their closures, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyworks.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Combines row i of one frame of values with row i of another, for all i at once.
 Reducer = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
@@ -104,18 +103,6 @@ def pair_by_pair(reducer: Callable[[tuple, tuple], tuple]) -> Reducer:
     return reduce_frames
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Inside a task, join Arrow batches into chunks of at least so many rows; only the last may have fewer."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _reduce_rows(batches: list[pa.RecordBatch], keys: Sequence[str], reducer: Reducer) -> pa.Table:
     """One row per key, in order of first appearance. Each pass combines neighbours and so halves every group."""
     table = pa.concat_tables(pa.table(batch.columns, batch.column_names) for batch in batches)

@@ -26,8 +26,8 @@ from tallyworks.workspace import checkpoint, new_folder
 def news_parse_validate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn the messages into a typed article table and set the unreadable ones aside.
 
-    Articles go to `<output_dir>/articles`, and the other messages with their payloads to
-    `<output_dir>/quarantine`. The result has a row for each message, read back from the two.
+    One pass writes the articles to `<output_dir>/kind=article`, and the other messages with their payloads to
+    `<output_dir>/kind=quarantine`. The result has a row for each message, read back from the two.
     """
     output_dir = output_dir or new_folder(spark, "articles")
     well_formed = F.col("article").isNotNull()
@@ -41,11 +41,9 @@ def news_parse_validate(spark: SparkSession, data_dir: str, *, output_dir: str |
         "received_at",
         F.when(~well_formed, F.col("payload")).alias("payload"),
     )
-    typed = checkpoint(typed)
-    articles, quarantine = f"{output_dir}/articles", f"{output_dir}/quarantine"
-    typed.where("well_formed").drop("payload").write.parquet(articles)
-    typed.where("NOT well_formed").select("msg_id", "well_formed", "received_at", "payload").write.parquet(quarantine)
-    return spark.read.schema(typed.drop("received_at", "payload").schema).parquet(articles, quarantine)
+    kind = F.when(F.col("well_formed"), "article").otherwise("quarantine")
+    typed.withColumn("kind", kind).write.partitionBy("kind").parquet(output_dir)
+    return spark.read.schema(typed.schema).parquet(output_dir).drop("received_at", "payload", "kind")
 
 
 def news_messages_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

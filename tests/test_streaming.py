@@ -207,9 +207,9 @@ def test_unreadable_messages_keep_their_payloads_in_quarantine(spark, tmp_path):
         (3, False, None),
     ]
     assert rows_of(
-        spark.read.parquet(str(tmp_path / "out" / "quarantine")), "msg_id", "payload"
+        spark.read.parquet(str(tmp_path / "out" / "kind=quarantine")), "msg_id", "payload"
     ) == [(2, "{cut"), (3, None)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "articles")), "msg_id") == [(1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "kind=article")), "msg_id") == [(1,)]
 
 
 def test_the_running_word_count_keeps_everything_and_prints(spark, tmp_path, capsys):
