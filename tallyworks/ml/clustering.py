@@ -22,7 +22,9 @@ def kmeans(points: DataFrame, k: int, *, seed: int = 1, max_iterations: int = 10
     if points.isEmpty():
         raise ValueError("there are no rows to train on")
     vectors = points.withColumn("_vector", array_to_vector(F.col("point")))
-    model = KMeans(featuresCol="_vector", predictionCol="_found", k=k, seed=seed, maxIter=max_iterations).fit(vectors)
+    # Spark's other solver, which works on blocks, fails when there are fewer different points than clusters.
+    means = KMeans(featuresCol="_vector", predictionCol="_found", k=k, seed=seed, maxIter=max_iterations, solver="row")
+    model = means.fit(vectors)
     found = [centre.tolist() for centre in model.clusterCenters()]
     centres = sorted(found)
     log.info("cluster centres %s", centres)

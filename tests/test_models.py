@@ -218,3 +218,10 @@ def test_crime_clusters_are_a_fixed_point_of_k_means(spark, sample):
     assert centres == pytest.approx(means[labels])
     assert labels.tolist() == ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1).tolist()
     assert scores == pytest.approx(np.mean(brute_silhouettes(points, labels))) and scores[0] >= 0.8
+
+
+@pytest.mark.parametrize(("rates", "expected"), [([1], [0]), ([1, 1, 1], [0, 0, 0]), ([9, 1, 9], [1, 0, 1])])
+def test_fewer_different_points_than_clusters(spark, tmp_path, rates, expected):
+    data_dir = lines_dir(tmp_path, "crime", [f"Avo,{rate},0,0,0" for rate in rates])
+    found = rows_of(clusters.crime_clusters(spark, data_dir, k=3))
+    assert [(row[1], row[2][0]) for row in found] == list(zip(expected, rates, strict=True))
