@@ -29,6 +29,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle, before adaptive execution merges small ones."""
+    return spark._jconf.numShufflePartitions()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session allows a broadcast; negative if it allows none."""
     return spark._jconf.autoBroadcastJoinThreshold()
@@ -36,7 +41,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks see this machine's disks."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

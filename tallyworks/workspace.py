@@ -12,11 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import runs_on_one_machine
+from tallyworks.session import runs_on_one_machine, scoped_settings
 from tallyworks.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Has Spark release a query's shuffle files when the query ends, and not at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -63,9 +66,11 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 def snapshot(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the planner can see.
 
-    Loops use it for a table that should be broadcast whenever it happens to be small.
+    Use it for a table that should be broadcast whenever it happens to be small. The shuffles that led to the
+    table are released at once, so a chain of snapshots needs the local disk of its largest step only.
     """
-    return stored(df, new_folder(df.sparkSession, "snapshot"))
+    with scoped_settings(df.sparkSession, RELEASE_SHUFFLES):
+        return stored(df, new_folder(df.sparkSession, "snapshot"))
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

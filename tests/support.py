@@ -9,12 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.session import build_session
 from tallyworks.sources.tables import SCHEMAS
 
+# Under these settings Spark neither broadcasts, merges nor splits partitions, so a hot key shows.
+WITHOUT_ADAPTIVE_HELP = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def start_session(scratch: Path) -> SparkSession:
     """A local session. Its time zone is far from UTC, so that any dependence on the zone shows."""
@@ -63,6 +72,10 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
+def largest_partition(df: DataFrame) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it stands after the query has run, with all adaptive changes."""
     execution = df._jdf.queryExecution()
