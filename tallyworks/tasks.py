@@ -19,11 +19,13 @@ ship_with_tasks(__name__)
 def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Join Arrow batches into chunks of at least so many rows; only the last may have fewer."""
     held: list[pa.RecordBatch] = []
+    size = 0
     for batch in filter(len, batches):
         held.append(batch)
-        if sum(map(len, held)) >= rows:
+        size += len(batch)
+        if size >= rows:
             yield pa.concat_batches(held)
-            held = []
+            held, size = [], 0
     if held:
         yield pa.concat_batches(held)
 

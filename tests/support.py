@@ -40,6 +40,15 @@ def start_session(scratch: Path) -> SparkSession:
     return spark
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget every shuffle output and cached block, as it does for an executor that has died."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def sample_dir(name: str) -> str:
     """One of the sample data folders under `TEST_DATA_DIR`. The one with odd rows is optional."""
     folder = Path(os.environ["TEST_DATA_DIR"]) / name

@@ -6,16 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans import flights, flights_sql, races, races_sql, social, social_sql, words, words_sql
 from tallyworks.session import scoped_settings
 from tallyworks.workspace import checkpoint_measured
-from tests.support import assert_matches_sql, sample_dir
-
-
-def lose_executors(spark) -> None:
-    """Make Spark forget every shuffle output and cached block, as it does for an executor that has died."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_matches_sql, lose_executors, sample_dir
 
 
 def test_a_checkpoint_needs_neither_executors_nor_its_input(spark, tmp_path):
