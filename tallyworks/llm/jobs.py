@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from tallyworks.llm.jaccard import near_duplicate_classes
 from tallyworks.llm.license_templates import DEFAULT_TEMPLATES, FAMILY_NAMES
 from tallyworks.llm.licenses import scan_licenses
 from tallyworks.llm.mixing import cycling_weights, plan_mix
+from tallyworks.llm.neighbours import near_duplicate_vectors
 from tallyworks.llm.quality_classifier import classify, fit_text_model
 from tallyworks.llm.quality_rules import apply_rules
 from tallyworks.llm.sharding import assign_shards, shard_of
@@ -50,6 +52,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their five-word shingles, directly or through others."""
+    return near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that have a cosine of 0.93, directly or through others, and keep one of each."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Give every document a shard and a slot by its id, and tell where it would go if there were one more shard."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
