@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `lang` and `source` with its `token_ids`, their number, and whether they decode to it."""
     vocabulary = load_vocabulary()
-    text = or_empty("text")
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", F.sha2(text, 256).alias("digest")), vocabulary)
+    digest = F.sha2(or_empty("text"), 256).alias("digest")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), vocabulary)
     decoded = decode_ids(encoded.withColumn("copy", F.col("token_ids")), vocabulary, ids="copy")
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     round_trip = (F.sha2("text", 256) == F.col("digest")).alias("round_trip")

@@ -150,7 +150,8 @@ def _cheapest_matches(holders: Column) -> Column:
         return F.struct(cost.alias("cost"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(F.lit(MAX_MATCHES), F.size(holders) - F.col("basic") + 1))
-    return let(postings(1), lambda candidates: F.array_min(F.transform(choices, partial(priced, candidates))))["matches"]
+    prices = let(postings(1), lambda candidates: F.transform(choices, partial(priced, candidates)))
+    return F.array_min(prices)["matches"]
 
 
 def _basic_postings(profiles: DataFrame) -> DataFrame:
@@ -169,7 +170,8 @@ def _pairs_with_centres(profiles: DataFrame) -> DataFrame:
     crowds = postings.groupBy("token").agg(centre, F.count("*").alias("n")).where(F.col("n") > CROWD_SIZE)
     crowds = snapshot(crowds)
     met = spread_join(postings, crowds, "token", lanes=Lanes.from_counts(crowds.select("token", "n")))
-    return met.where(F.col("id") != F.col("dst")).groupBy(F.col("id").alias("src")).agg(F.mode("dst", True).alias("dst"))
+    by_member = met.where(F.col("id") != F.col("dst")).groupBy(F.col("id").alias("src"))
+    return by_member.agg(F.mode("dst", deterministic=True).alias("dst"))
 
 
 def _first_matches(profiles: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:

@@ -51,7 +51,7 @@ def find_spans(
     ASCII punctuation are ignored. Null and empty texts have no spans, and repeated rows give theirs once.
     """
     spans = _verified_spans(docs, templates, min_score, key, text)
-    return spans.select(F.col("doc.key").alias(key), "span.template", "span.label", "span.start", "span.end", "span.score")
+    return spans.select(F.col("doc.key").alias(key), "span.*").select(key, "template", "label", "start", "end", "score")
 
 
 def scan_licenses(
@@ -107,8 +107,9 @@ def _verified_spans(docs: DataFrame, templates: Templates, min_score: float, key
 def _walk(votes: Column, k: Column) -> Column:
     """Follow the hits whose words are truly equal and that advance in both text and template; count their words."""
 
-    def state(start: Column, end: Column, template_end: Column, words: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), template_end.alias("template_end"), words.alias("words"))
+    def state(*values: Column) -> Column:
+        names = ("start", "end", "template_end", "words")
+        return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
 
     def advance(so_far: Column, hit: Column) -> Column:
         end, template_end = hit["at"] + k, hit["template_at"] + k

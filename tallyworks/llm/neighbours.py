@@ -117,7 +117,9 @@ def neighbour_graph(
     audit = _Audit(nodes, search)
     edges, recall = None, 0.0
     for number in range(search.max_iterations):
-        seats = [_cell_seats(nodes, audit.centres, (search.seed, number))] if recall < search.min_recall or not number else []
+        seats = []
+        if edges is None or recall < search.min_recall:
+            seats.append(_cell_seats(nodes, audit.centres, (search.seed, number)))
         if edges is not None:
             seats += [_neighbour_seats(edges, number, search), _hub_seats(edges, number, search)]
         proposed = _hold_meetings(reduce(DataFrame.union, seats), nodes, search).withColumn("iteration", F.lit(number))
@@ -192,14 +194,15 @@ def _hub_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
     """Seat all links of the hubs together. A saturated list that has grown picks its link of lowest random priority."""
     links = edges.where(F.col("cosine") >= search.threshold)
     is_growing = (F.count("*") > search.neighbours) & (F.max("iteration") == number - 1)
-    choices = links.groupBy("src").agg(F.when(is_growing, F.min_by("dst", F.xxhash64("dst", F.lit(number)))).alias("hub"))
+    hub = F.when(is_growing, F.min_by("dst", F.xxhash64("dst", F.lit(number))))
+    choices = links.groupBy("src").agg(hub.alias("hub"))
     seats = links.join(choices.select(F.col("hub").alias("src")).distinct(), "src", "left_semi")
     meeting = F.xxhash64("src", F.lit("hub")).alias("meeting")
     return seats.select(meeting, F.col("dst").alias("id"), F.lit(True).alias("is_thorough"))
 
 
 def _hold_meetings(seats: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
-    """Compare the members of each meeting. In a crowded one each block meets alone, or, if thorough, with each other."""
+    """Compare the members of each meeting. If it is crowded, a block meets alone or, if thorough, every other."""
     seats = snapshot(seats.distinct())
     crowded = seats.groupBy("meeting").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")).where(F.col("blocks") > 1)
     seats = spread_join(seats, snapshot(crowded), "meeting", "left").fillna({"blocks": 1})
@@ -207,7 +210,8 @@ def _hold_meetings(seats: DataFrame, nodes: DataFrame, search: Search) -> DataFr
     partners = F.when(F.col("is_thorough"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     seated = seats.withColumn("partner", F.explode(partners)).withColumns(tile).repartition("meeting", *tile)
-    tiles = seated.groupBy("meeting", "space", *tile).agg(F.collect_list(F.struct("id", "block", "vector")).alias("members"))
+    members = F.collect_list(F.struct("id", "block", "vector")).alias("members")
+    tiles = seated.groupBy("meeting", "space", *tile).agg(members)
     return tiles.select("members").mapInArrow(
         partial(_compare_members, search=search), "src bigint, dst bigint, cosine double"
     )

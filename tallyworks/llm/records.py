@@ -26,7 +26,8 @@ def one_row_per_id(records: DataFrame) -> DataFrame:
 
 def with_originals(records: DataFrame) -> DataFrame:
     """Add the `original`, the smallest `id` with the same `digest`. A row without a digest is its own."""
-    copied = records.dropna(subset="digest").groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
+    classes = records.dropna(subset="digest").groupBy("digest")
+    copied = classes.agg(F.min("id").alias("original"), F.count("*").alias("n"))
     found = spread_join(records, copied.where(F.col("n") > 1).drop("n"), "digest", "left")
     return found.withColumn("original", F.coalesce("original", "id"))
 

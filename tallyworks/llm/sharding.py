@@ -59,8 +59,8 @@ def assign_shards(rows: DataFrame, key: str, shards: Shards, *, seed: int = 0, t
     firsts = placed.groupBy("shard", part).count().select(F.struct("shard", part, before.alias("slot")).alias(first))
     same_range = (F.col("shard") == F.col(first)["shard"]) & (F.col(part) == F.col(first)[part])
     number = F.row_number().over(Window.partitionBy("shard", part).orderBy(position, key, *ties))
-    numbered = placed.join(F.broadcast(firsts), same_range, "left").withColumn("slot", F.col(first)["slot"] + number - 1)
-    return numbered.drop(part, first)
+    located = placed.join(F.broadcast(firsts), same_range, "left")
+    return located.withColumn("slot", F.col(first)["slot"] + number - 1).drop(part, first)
 
 
 def moves(rows: DataFrame, key: str, before: Shards, after: Shards, seed: int = 0) -> DataFrame:

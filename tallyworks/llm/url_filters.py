@@ -17,7 +17,10 @@ from tallyworks.workspace import snapshot
 ACTIONS = ("remove", "allow", "block")
 
 # The groups are the host and the path. Scheme, user, port, query and fragment may be missing and are dropped.
-ADDRESS = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*?)?\s*(?:[?#]|\z)"
+ADDRESS = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*?)?\s*(?:[?#]|\z)"
+)
 
 # A capture without a time is judged as if it were fetched after every entry.
 END_OF_TIME = "9999-01-01"
@@ -34,7 +37,8 @@ def path_segments(url: Column) -> Column:
 
     def follow(so_far: Column, segment: Column) -> Column:
         parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).when(segment.isin("", "."), so_far).otherwise(F.array_append(so_far, segment))
+        deeper = F.array_append(so_far, segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), so_far).otherwise(deeper)
 
     def decoded(segment: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
@@ -59,7 +63,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return changes.withColumn("valid_to", valid_to).where(F.col("action") != "remove")
 
 
-def filter_captures(captures: DataFrame, entries: DataFrame, *, url: str = "url", time: str = "fetched_at") -> DataFrame:
+def filter_captures(
+    captures: DataFrame, entries: DataFrame, *, url: str = "url", time: str = "fetched_at"
+) -> DataFrame:
     """Add the deciding entry's `list_name`, `pattern`, `action` and `valid_from`, and `kept`, false if it blocks.
 
     Of the entries in force at the fetch time, the one with the longest host decides, then the one with the longest
@@ -68,7 +74,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, url: str = "url"
     columns named like the added ones are replaced. See `validity_intervals` for `entries`.
     """
     intervals = snapshot(validity_intervals(entries))
-    fetch = {"url": F.col(url), "at": F.coalesce(F.col(time).cast("timestamp_ntz"), F.to_timestamp_ntz(F.lit(END_OF_TIME)))}
+    now = F.lit(END_OF_TIME).cast("timestamp_ntz")
+    fetch = {"url": F.col(url), "at": F.coalesce(F.col(time).cast("timestamp_ntz"), now)}
     fetches = captures.select(*[value.alias(name) for name, value in fetch.items()]).distinct()
     listed = snapshot(intervals.select("pattern", "list_name").distinct())
     probes = snapshot(spread_join(_with_covering_patterns(snapshot(fetches), listed), listed, "pattern"))
@@ -86,13 +93,16 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, url: str = "url"
 def _with_covering_patterns(fetches: DataFrame, listed: DataFrame) -> DataFrame:
     """One row for each `pattern` that would cover the address and is no deeper than some listed pattern."""
     most_labels, most_segments = (depth or 0 for depth in listed.agg(*map(F.max, _depths(F.col("pattern")))).first())
-    labels, segments = F.col("labels"), F.col("segments")
-    parsed = fetches.withColumn("labels", once_per_row(host_labels(F.col("url")))).where(F.size(labels) > 0)
-    counted = parsed.withColumn("segments", F.slice(path_segments(F.col("url")), 1, most_segments))
-    counted = counted.withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1)))))
-    counted = counted.withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size(segments))))
-    pattern = _pattern(F.slice(labels, -F.col("n_labels"), F.col("n_labels")), F.slice(segments, 1, F.col("n_segments")))
-    return counted.select(*fetches.columns, pattern.alias("pattern"))
+    labels, segments, n_labels, n_segments = map(F.col, ("labels", "segments", "n_labels", "n_segments"))
+    pattern = _pattern(F.slice(labels, -n_labels, n_labels), F.slice(segments, 1, n_segments))
+    return (
+        fetches.withColumn("labels", once_per_row(host_labels(F.col("url"))))
+        .where(F.size(labels) > 0)
+        .withColumn("segments", F.slice(path_segments(F.col("url")), 1, most_segments))
+        .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1)))))
+        .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size(segments))))
+        .select(*fetches.columns, pattern.alias("pattern"))
+    )
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:

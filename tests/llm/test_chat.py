@@ -21,7 +21,8 @@ TRICKY = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 def digests_of(turns: list[tuple]) -> tuple:
     said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
     learned = "".join(text or "" for role, text in turns if role == "assistant")
-    return len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    of_said, of_learned = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))
+    return len(turns), of_said, len(learned), of_learned
 
 
 @settings(max_examples=300, deadline=None)
@@ -71,7 +72,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
 
 def test_an_oversized_conversation_is_cut_into_parts_that_add_up_to_the_whole(spark, monkeypatch):
     said = [(("user", "assistant")[number % 2], prose(number, 20)) for number in range(300)]
-    turns = inline_table(spark, [(1, number if number < 299 else None, *turn) for number, turn in enumerate(said)], TURNS)
+    turns = inline_table(spark, [(1, n if n < 299 else None, *turn) for n, turn in enumerate(said)], TURNS)
     whole = format_conversations(gather_conversations(turns)).first()
 
     monkeypatch.setattr(chat, "PART_BYTES", 4000)

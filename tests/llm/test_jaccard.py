@@ -46,7 +46,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 @pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 55)])
 def test_all_links_among_dense_small_sets(spark, width, percent):
     chance = random.Random(percent)
-    texts = {" ".join(chance.choices("abcdefghijklmnop"[: 16 // width**2], k=chance.randint(1, 25))) for _ in range(250)}
+    words = "abcdefghijklmnop"[: 16 // width**2]
+    texts = {" ".join(chance.choices(words, k=chance.randint(1, 25))) for _ in range(250)}
     rows = list(enumerate(sorted(texts)))
     links, members = similar_pairs(inline_table(spark, [*rows, (999, rows[7][1])], DOCS), Similarity(width, percent))
     expected = links_of(rows, width, percent)
@@ -60,7 +61,8 @@ def test_thresholds_chains_short_texts_and_texts_without_words(spark, monkeypatc
     words, long_text = [f"w{n}" for n in range(400)], prose("long", 60_000)
     texts = [" ".join(words[:length]) for length in (104, 84, 67)]
     texts += [" ".join(words[start : start + 104]) for start in range(200, 290, 10)]
-    texts += [None, None, "", " \n", "Hi there", "hi\tTHERE ", "hi", "É", "é", "hi\x1cthere", "a " * 9, "a " * 5, "a " * 4]
+    texts += [None, None, "", " \n", "Hi there", "hi\tTHERE ", "hi", "É", "é", "hi\x1cthere"]
+    texts += ["a " * 9, "a " * 5, "a " * 4]
     texts += [long_text, long_text + prose("end", 5000), long_text[:5000]]
     rows = [(2**40 - 7 * number, text) for number, text in enumerate(texts)] + [(-1, texts[1])]
     expected = classes_of(rows)

@@ -64,7 +64,8 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
 
 
 def test_the_job_matches_its_sql(spark, tmp_path):
-    texts = ["CC BY cc_by; MİT license, mit\nLICENSE, Apache licenseé", "GNU general public license apache license", None]
+    texts = ["CC BY cc_by; MİT license, mit\nLICENSE, Apache licenseé", None]
+    texts.append("GNU general public license apache license")
     for data_dir in (write_tables(tmp_path, documents=list(enumerate(texts))), sample_dir("sf0.01")):
         scanned = jobs.license_scan(spark, data_dir).drop("labels", "score")
         assert_matches_sql(scanned, jobs_sql.LICENSE_FAMILY_PLACES, data_dir)

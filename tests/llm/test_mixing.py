@@ -70,7 +70,8 @@ def test_shares_are_met_by_one_exponential_tilt_for_all_sources(spark, monkeypat
     assert list(found) == pytest.approx([0.5, 0.4, 0.3], abs=1e-5)
     cells = rows_of(planned.select("source", is_rare, is_long, "rate").distinct())
     tilt = {(source, rare, long): math.log(rate) for source, rare, long, rate in cells}
-    for_rare, for_long = tilt["a", True, False] - tilt["a", False, False], tilt["a", False, True] - tilt["a", False, False]
+    plain = tilt["a", False, False]
+    for_rare, for_long = tilt["a", True, False] - plain, tilt["a", False, True] - plain
     for (source, rare, long), value in tilt.items():
         assert value == pytest.approx(tilt[source, False, False] + rare * for_rare + long * for_long)
 
