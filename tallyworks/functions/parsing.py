@@ -78,11 +78,13 @@ def _whole_object(text: Column, kind: str, finish: Callable[[Column], Column]) -
     `from_json` stops after the first value, and gives a struct of nulls for broken text just as for `{}`.
     So the text is parsed as the first element of a list whose second is an end mark. The mark comes out
     in its place only if the text was one complete value; as it holds the text's hash, no text can forge it.
+    A broken escape only nulls its member and lets the mark through, so the keys must be readable too.
     """
     mark = F.hash(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
 
     def first_if_marked(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_end"] == mark, finish(F.get(parsed, 0)))
+        is_whole = (F.get(parsed, 1)["_end"] == mark) & F.json_object_keys(text).isNotNull()
+        return F.when(is_whole, finish(F.get(parsed, 0)))
 
     return let(F.from_json(framed, f"array<{kind}>", STRICT_JSON), first_if_marked)

@@ -74,6 +74,7 @@ def test_only_one_whole_json_object_is_a_record(spark):
 
 
 JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"', " ", "\\", "1", "null", '"id"', '"name"', '"id":1', '{"name":"a"}']
+JSON_PIECES += ["\\u", "00e9", '"\\u12"', '"name":"a\\u12"', '"name":"\\u00e9"']
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
