@@ -21,6 +21,9 @@ from tallyworks.workspace import checkpoint, checkpoint_measured
 
 ITERATIONS_PER_CHECKPOINT = 10
 
+# Fewer when passing on changes, as the plan then holds each step once for every later one.
+STEPS_PER_CHECKPOINT = 4
+
 
 def pagerank(graph: Graph, iterations: int = 10, reset: float = 0.15) -> DataFrame:
     """Each `id` with its `pagerank` after so many iterations.
@@ -42,29 +45,31 @@ def pagerank(graph: Graph, iterations: int = 10, reset: float = 0.15) -> DataFra
 def pagerank_until_settled(graph: Graph, tolerance: float = 0.01, reset: float = 0.15) -> DataFrame:
     """Each `id` with its `pagerank` once no rank changes by more than `tolerance`.
 
-    Rank and change start at `reset`. Only changes above the tolerance are passed along the edges, so the
-    work shrinks as the ranks settle. Their sum falls by the factor `1 - reset` each time, so they do settle.
+    Rank and change start at `reset`. Only vertices with a change above the tolerance are joined to the edges, so
+    the work shrinks as the ranks settle. Their sum falls by the factor `1 - reset` each time, so they do settle.
     """
     _check_reset(reset)
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    is_active, is_own = F.col("change") > tolerance, F.col("share").isNull()
-    change = (1 - reset) * F.sum(F.when(is_own, 0.0).otherwise(F.col("change") * F.col("share")))
-    gained = F.sum(F.when(is_own, F.col("rank")).otherwise(0.0)) + change
-    is_sent, target = is_own | is_active, F.col("dst").alias("src")
-    updates = [change.alias("change"), gained.alias("rank")]
+    is_active = F.col("change") > tolerance
+    passed_on = ((1 - reset) * F.sum(F.col("change") * F.col("share"))).alias("change")
+    last_change = F.sum(F.when(F.col("step") == STEPS_PER_CHECKPOINT, F.col("change"))).alias("change")
 
     with _links(graph) as links:
-        state = _vertices(links).withColumns({"change": F.lit(reset), "rank": F.lit(reset)})
-        gains = []
+        changes = _vertices(links).withColumn("change", F.lit(reset))
+        gains = [changes.toDF("src", "rank")]
         while True:
-            for _ in range(ITERATIONS_PER_CHECKPOINT):
-                state = links.join(state).where(is_sent).groupBy(target).agg(*updates)
-            state, found = checkpoint_measured(state, active=F.count_if(is_active))
+            steps = []
+            for step in range(1, STEPS_PER_CHECKPOINT + 1):
+                sent = links.join(changes.where(is_active)).where(F.col("share").isNotNull() & F.col("dst").isNotNull())
+                changes = sent.groupBy(F.col("dst").alias("src")).agg(passed_on)
+                steps.append(changes.withColumn("step", F.lit(step)))
+            added_up = reduce(DataFrame.union, steps).groupBy("src").agg(F.sum("change").alias("rank"), last_change)
+            state, found = checkpoint_measured(added_up, active=F.count_if(is_active))
             gains.append(state.select("src", "rank"))
             if not found["active"]:
                 break
-            state = state.where(is_active).withColumn("rank", F.lit(0.0))
+            changes = state.select("src", "change")
     return _scaled(reduce(DataFrame.union, gains).groupBy("src").agg(F.sum("rank").alias("rank")))
 
 

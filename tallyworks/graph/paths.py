@@ -1,6 +1,7 @@
 """Breadth-first searches: all shortest paths between two sets of vertices, and distances to landmarks."""
 
 from functools import reduce
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.types import ArrayType
 from tallyworks.graph.property_graph import Graph
 from tallyworks.operators.joins import RepeatedJoin, broadcast_bytes
 from tallyworks.session import broadcast_limit
-from tallyworks.workspace import checkpoint_measured
+from tallyworks.workspace import checkpoint, checkpoint_measured
 
-HOPS_PER_CHECKPOINT = 5
+# What a landmark search has reached is kept in no more tables than this.
+MAX_REACHED_TABLES = 6
 
 
 def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops: int = 10) -> DataFrame:
@@ -65,24 +67,34 @@ def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:
     """The fewest `hops` from each `id` to each `landmark` that it can reach along the edges, at any length.
 
     `landmarks` is a table of vertex `id`s. All of them are searched at once, against the edges' direction.
-    A link of length 0 from each vertex to itself carries the known distances through the join, so a hop is
-    one join and one aggregation, and several hops run as one query.
+    A hop follows the links of the last level only. Each level is checkpointed once and keeps its partitioning, so
+    the earlier ones are not shuffled to rule out what they have reached.
     """
-    backwards = graph.pairs().select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("length"))
-    known = landmarks.select(
-        F.col("id").alias("src"), F.col("id").alias("landmark"), F.lit(0).alias("hops"), F.lit(True).alias("is_new")
-    )
-    is_sent = F.col("is_new") | (F.col("length") == 0)
-    keys = [F.col("dst").alias("src"), "landmark"]
-    updates = [F.min(F.col("hops") + F.col("length")).alias("hops"), (F.min("length") > 0).alias("is_new")]
-
-    with RepeatedJoin(backwards.union(graph.vertices.select("id", "id", F.lit(0))), "src") as links:
-        while True:
-            for _ in range(HOPS_PER_CHECKPOINT):
-                known = links.join(known).where(is_sent).groupBy(*keys).agg(*updates)
-            known, found = checkpoint_measured(known, new=F.count_if("is_new"))
-            if not found["new"]:
-                return known.select(F.col("src").alias("id"), "landmark", "hops")
+    backwards = graph.pairs().select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    pair = ["src", "landmark"]
+    starts = graph.vertices.join(landmarks, "id", "left_semi").select("id", "id").toDF(*pair).repartition(*pair)
+    with RepeatedJoin(backwards, "src", fan_out=landmarks.count()) as links:
+        level, found = checkpoint_measured(starts)
+        levels, reached = [level], [(found["rows"], level)]
+        while found["rows"]:
+            entered = links.join(level).select("dst", "landmark").toDF(*pair).distinct()
+            for _, earlier in reached:
+                entered = entered.join(earlier.hint("merge"), pair, "left_anti")
+            level, found = checkpoint_measured(entered)
+            levels.append(level)
+            reached = _at_most_a_few([*reached, (found["rows"], level)])
+    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+    return reduce(DataFrame.union, numbered).withColumnRenamed("src", "id")
+
+
+def _at_most_a_few(tables: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
+    """Of too many tables, each with its number of rows, merge the smaller half into one."""
+    if len(tables) <= MAX_REACHED_TABLES:
+        return tables
+    by_size = sorted(tables, key=itemgetter(0), reverse=True)
+    sizes, smaller = zip(*by_size[len(tables) // 2 :], strict=True)
+    merged = reduce(DataFrame.union, smaller)
+    return [*by_size[: len(tables) // 2], (sum(sizes), checkpoint(merged.repartition(*merged.columns)))]
 
 
 def with_distance_maps(graph: Graph, landmarks: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+from contextlib import ExitStack
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyworks.session import broadcast_limit, cores
+from tallyworks.operators.skew import Lanes
+from tallyworks.session import broadcast_limit, cores, scoped_settings
 from tallyworks.workspace import checkpoint_measured
 
 # Bounds on the rows per partition in a loop: below the first a task is not worth starting, and above the
@@ -18,7 +20,6 @@ MAX_PARTITION_ROWS = 5_000_000
 ROW_OVERHEAD_BYTES = 24
 
 LANE = "_lane"
-LANES = "_lanes"
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -38,43 +39,42 @@ class RepeatedJoin:
     Otherwise it is partitioned, sorted and cached once, so that each join shuffles only the other side. The
     rows of a hot key are then dealt into several lanes, and the other side's row for that key is copied into
     each of them. The cache of a lost executor is rebuilt from the checkpoint.
+
+    Inside the block every shuffle has as many partitions as the cache, and none is merged adaptively: with any
+    other number, Spark would shuffle the cached table to match. `fan_out` is how many rows the other side may
+    have for a key.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, fan_out: int = 1):
         spark = rows.sparkSession
         self.rows, found = checkpoint_measured(rows, bytes=broadcast_bytes(rows))
-        self._key = key
-        self._hot = self._cached = None
-        if found["bytes"] <= broadcast_limit(spark):
-            return
-        partitions = partitions_for(spark, found["rows"], MAX_PARTITION_ROWS)
-        if partitions > 1:
-            self._hot = hot_keys(self.rows, key, ceil(found["rows"] / partitions))
-        rows, on = self.rows, [key]
-        if self._hot is not None:
-            lane = F.pmod(F.xxhash64(*rows.columns), F.col(LANES)).cast("int")
-            rows, on = self._with_lanes(rows).withColumn(LANE, lane).drop(LANES), [key, LANE]
-        self._cached = rows.repartition(partitions, *on).sortWithinPartitions(*on).persist()
-        self.rows = self._cached.drop(LANE)
+        self._partitions = partitions_for(spark, found["rows"] * fan_out, MAX_PARTITION_ROWS)
+        self._is_small = found["bytes"] <= broadcast_limit(spark)
+        is_spread = not self._is_small and self._partitions > 1
+        self._lanes = Lanes.of(self.rows, [key], self._partitions) if is_spread else Lanes([key], {})
+        self._on = [key, LANE] if self._lanes.hot else [key]
 
     def __enter__(self) -> "RepeatedJoin":
+        layout = {"spark.sql.shuffle.partitions": str(self._partitions), "spark.sql.adaptive.enabled": "false"}
+        with ExitStack() as leaving:
+            leaving.enter_context(scoped_settings(self.rows.sparkSession, layout))
+            if self._is_small:
+                self._table = F.broadcast(self.rows)
+            else:
+                rows = self._lanes.deal(self.rows, LANE, by=self.rows.columns) if self._lanes.hot else self.rows
+                self._table = rows.repartition(self._partitions, *self._on).sortWithinPartitions(*self._on).persist()
+                leaving.callback(self._table.unpersist)
+                self.rows = self._table.drop(LANE)
+            self._leaving = leaving.pop_all()
         return self
 
     def __exit__(self, *_) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
+        self._leaving.close()
 
     def join(self, other: DataFrame) -> DataFrame:
         """Inner join with `other`, which has a column named like the key."""
-        if self._cached is None:
-            return other.join(F.broadcast(self.rows), self._key)
-        if self._hot is None:
-            return self._cached.join(other, self._key)
-        copied = self._with_lanes(other).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col(LANES) - 1)))
-        return self._cached.join(copied, [self._key, LANE]).drop(LANE, LANES)
-
-    def _with_lanes(self, df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(self._hot), self._key, "left").fillna({LANES: 1})
+        copied = self._lanes.copy(other, LANE) if self._lanes.hot else other
+        return self._table.join(copied, self._on).drop(LANE)
 
 
 def partitions_for(spark: SparkSession, row_count: int, max_rows: int) -> int:
@@ -86,14 +86,11 @@ def partitions_for(spark: SparkSession, row_count: int, max_rows: int) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str, partition_rows: int) -> DataFrame | None:
-    """The keys that would fill more than half a partition, with their number of lanes; None if there is none.
+    """The keys that would fill more than half a partition; None if there is none.
 
-    There can be only two such keys per partition, which makes the table safe to broadcast. A lane is an
-    eighth of a partition, so that it does little harm when two of them hash to the same one.
+    There can be only two such keys per partition, which makes the table safe to broadcast.
     """
-    size = F.col("count")
-    hot = rows.groupBy(key).count().where(size > partition_rows / 2)
-    hot, found = checkpoint_measured(hot.select(key, F.ceil(size * 8 / partition_rows).cast("int").alias(LANES)))
+    hot, found = checkpoint_measured(rows.groupBy(key).count().where(F.col("count") > partition_rows / 2).select(key))
     return hot if found["rows"] else None
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType
 
 from tallyworks.operators.totals import totals_of
 from tallyworks.session import broadcast_limit, shuffle_partitions
@@ -32,10 +32,14 @@ def free_name(name: str, *tables: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Lanes:
-    """The number of lanes for each hot key, by the key's hash. Every other key has the single lane 0."""
+    """The number of lanes for each hot key, by the key's hash. Every other key has the single lane 0.
+
+    Keys are hashed in the `types` in which they were counted, so an int on one side meets a bigint on the other.
+    """
 
     keys: Sequence[str]
     hot: Mapping[int, int]
+    types: Sequence[DataType] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "Lanes":
@@ -49,7 +53,8 @@ class Lanes:
         partitions = partitions or shuffle_partitions(counts.sparkSession)
         filled = F.col(size) * partitions / totals_of(counts, rows=F.sum(size))["rows"]
         hot = counts.where((F.col(size) >= MIN_HOT_ROWS) & (filled > 0.5))
-        return cls(keys, dict(hot.select(F.xxhash64(*keys), F.ceil(filled * LANES_PER_PARTITION)).collect()))
+        lanes = dict(hot.select(F.xxhash64(*keys), F.ceil(filled * LANES_PER_PARTITION)).collect())
+        return cls(keys, lanes, [field.dataType for field in counts.schema.toNullable()][:-1])
 
     def deal(self, rows: DataFrame, name: str, by: Sequence[Column | str] | None = None) -> DataFrame:
         """Put each row into one lane of its key, by a hash of `by`.
@@ -71,7 +76,8 @@ class Lanes:
             return df.withColumn(name, F.lit(0))
         hashed, lanes = free_name("_hot_key", df), free_name("_lanes", df)
         hot = F.broadcast(inline_table(df.sparkSession, self.hot.items(), f"{hashed} bigint, {lanes} int"))
-        found = df.join(hot, F.xxhash64(*self.keys) == F.col(hashed), "left")
+        keys = [F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.types, strict=True)]
+        found = df.join(hot, F.xxhash64(*keys) == F.col(hashed), "left")
         return found.withColumn(name, lane(F.coalesce(lanes, F.lit(1)))).drop(hashed, lanes)
 
 
@@ -81,7 +87,7 @@ def spread_join(
     """An inner, left, semi or anti join of `rows`, in which a key may be hot, to `table`.
 
     A table that Spark knows to be within the broadcast limit is simply joined. Otherwise `rows` is read once
-    more to count its keys, unless the `lanes` are given. The keys must have the same types on both sides.
+    more to count its keys, unless the `lanes` are given.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if is_known_small(table):

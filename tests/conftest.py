@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import start_session
+from tests.support import executed_plan, start_session
 
 
 @pytest.fixture(scope="session")
@@ -8,3 +8,17 @@ def spark(tmp_path_factory):
     session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The physical plans of all that is checkpointed during the test, as they ran."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(df, checkpoint=frame.checkpoint):
+        saved = checkpoint(df)
+        plans.append(executed_plan(df))
+        return saved
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return plans

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -87,9 +88,18 @@ def largest_partition(df: DataFrame) -> int:
 
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it stands after the query has run, with all adaptive changes."""
-    execution = df._jdf.queryExecution()
-    execution.toRdd().count()
-    return execution.executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+    df._jdf.queryExecution().toRdd().count()
+    return executed_plan(df)
+
+
+def executed_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
+def shuffles_a_cache(plan: str) -> bool:
+    """Whether the rows of a cached table go into a shuffle before they meet anything else."""
+    row_by_row = r"(?:[^\n]*(?:Filter|Project|ColumnarToRow|TableCacheQueryStage)[^\n]*\n)*"
+    return bool(re.search(rf" Exchange [^\n]*\n{row_by_row}[^\n]*InMemoryTableScan", plan))
 
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
