@@ -1,18 +1,21 @@
 """K-means, and the silhouette of any clustering under squared Euclidean distance."""
 
 import logging
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import squared_distance, total
-from tallyworks.ml.inner_product import best_matches
-from tallyworks.workspace import snapshot
+from tallyworks.functions.arrays import squared_distance
+from tallyworks.workspace import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
+# About the most that all tasks are given of the clusters at a time.
+ARRAY_BYTES = 8 * 2**20
+
 
 def kmeans(points: DataFrame, k: int, *, seed: int = 1, max_iterations: int = 100) -> DataFrame:
     """Add the `cluster` and its `centre` to rows with a `point`, an array of doubles.
@@ -40,29 +43,24 @@ def silhouettes(points: DataFrame) -> DataFrame:
     and b the least such mean to another cluster; 0 for a point that is alone or where both are 0.
 
     No pairs of points are needed: the mean squared distance from x to a cluster is |x - centre|² plus the
-    cluster's spread. Up to |x|² that is an inner product, so `best_matches` finds the nearest clusters
-    however many there are.
+    cluster's spread. The clusters are set beside the points as one array, so the points are not shuffled. Should
+    they exceed `ARRAY_BYTES`, they come in several turns.
     """
-    clusters = snapshot(_centres_and_spreads(points))
-    point, centre, spread, size = F.col("point"), F.col("centre"), F.col("spread"), F.col("size")
-    centre_norm = total(F.transform(centre, lambda value: value * value))
-    as_items = clusters.select(
-        F.col("cluster").alias("id"), F.concat(F.array(spread, centre_norm), centre).alias("vector")
-    )
-    as_query = F.concat(F.lit([-0.5, -0.5]), point)
-    nearest = best_matches(points.select("id", "cluster", "point", as_query.alias("vector")), as_items, 2)
-
-    other = F.get(F.filter("matches", lambda match: match["id"] != F.col("cluster")), 0)["vector"]
-    distances = (
-        nearest.select("id", "cluster", "point", other.alias("other"))
-        .join(clusters, "cluster")
-        .select(
-            "id",
-            "cluster",
-            F.try_divide((squared_distance(point, centre) + spread) * size, size - 1).alias("a"),
-            (squared_distance(point, F.slice("other", 3, F.size(point))) + F.col("other")[0]).alias("b"),
-        )
-    )
+    clusters, found = checkpoint_measured(_centres_and_spreads(points), bytes=F.sum(8 * F.size("centre") + 64))
+    turns = max(1, ceil((found["bytes"] or 0) / ARRAY_BYTES))
+
+    def distances_to(other: Column) -> Column:
+        mean = squared_distance(F.col("point"), other["centre"]) + other["spread"]
+        is_own, size = other["cluster"] == F.col("cluster"), other["size"]
+        without_itself = F.try_divide(mean * size, size - 1)
+        return F.struct(F.when(is_own, without_itself).alias("a"), F.when(~is_own, mean).alias("b"))
+
+    distances = points.select("id", "cluster", "point").withColumns(dict.fromkeys("ab", F.lit(None).cast("double")))
+    for turn in range(turns):
+        listed = clusters.where(F.pmod(F.xxhash64("cluster"), turns) == turn).agg(F.collect_list(F.struct("*")))
+        beside = (checkpoint(distances) if turn else distances).withColumn("others", listed.scalar())
+        nearest = {name: F.least(name, F.array_min(f"others.{name}")) for name in "ab"}
+        distances = beside.withColumn("others", F.transform("others", distances_to)).withColumns(nearest).drop("others")
     a, b = F.col("a"), F.col("b")
     score = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
     return distances.select("id", "cluster", F.when(b.isNotNull(), score).alias("silhouette"))
