@@ -15,12 +15,21 @@ from tallyworks.functions.entities import capitalized_runs
 from tallyworks.ml.recognizers import model_recognizer
 from tallyworks.plans import Job, all_jobs, races
 from tallyworks.session import build_session
-from tallyworks.sources.tables import SCHEMAS, table_path
+from tallyworks.sources.tables import BATCH_BYTES, SCHEMAS, table_path
 from tallyworks.sources.text_files import read_numbered_lines
 from tallyworks.streaming import news
-from tallyworks.streaming.endpoints import SUBSCRIPTION_KINDS, FolderSink, FolderSource, KafkaSink, KafkaSource, Sink
+from tallyworks.streaming.endpoints import (
+    BATCH_MESSAGES,
+    MESSAGE_SCHEMA,
+    SUBSCRIPTION_KINDS,
+    FolderSink,
+    FolderSource,
+    KafkaSink,
+    KafkaSource,
+    Sink,
+)
 from tallyworks.streaming.runner import StreamJob
-from tallyworks.streaming.word_count import running_word_count
+from tallyworks.streaming.word_count import WORD_COUNT_SCHEMA, running_word_count
 from tallyworks.workspace import new_folder
 
 KAFKA_PREFIX = "kafka://"
@@ -51,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     timing = argparse.ArgumentParser(add_help=False, parents=[session])
     timing.add_argument("--interval", default="0 seconds", help="least time between batches (default: %(default)s)")
     timing.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")
+    timing.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in one batch")
+    timing.add_argument("--batch-messages", type=int, default=BATCH_MESSAGES, help="most Kafka messages in one batch")
+    timing.add_argument("--source-option", type=_assignment, action="append", default=[], metavar="OPTION=VALUE")
+    timing.add_argument("--state-partitions", type=int, help="partitions of the state; fixed at the first start")
 
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -75,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     words.add_argument("topics", help="partitions as JSON, topics with commas, or a pattern, as the kind asks")
     words.add_argument("--starting-offsets", default="latest")
     words.add_argument("--checkpoint", help="where to save progress; without it a restart counts from zero")
+    words.add_argument("--sink", help="a folder in which to store all counts after each batch")
+    words.add_argument("--rows", type=int, default=20, help="how many counts to print")
     words.set_defaults(command=_word_count)
 
     stage = commands.add_parser("news", parents=[timing], help="run a stage of the news application")
@@ -85,12 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--model", help="ONNX model folder or spaCy pipeline to use instead of the built-in rule")
     stage.add_argument("--labels", nargs="+", help="the model's entity types to keep")
     stage.add_argument("--changed-only", action="store_true", help="count: publish only the totals that changed")
+    stage.add_argument("--buckets", type=int, help="upsert: number of buckets from the next compaction on")
     stage.set_defaults(command=_news)
 
     upsert = commands.add_parser("race-upsert", parents=[timing], help="keep the table of race results current")
     upsert.add_argument("--source", required=True, help="folder in which Parquet files of writes appear")
     upsert.add_argument("--table", required=True, help="folder of the table")
-    upsert.add_argument("--buckets", type=int, help="number of buckets of a new table")
+    upsert.add_argument("--buckets", type=int, help="number of buckets from the next compaction on")
     upsert.add_argument("--checkpoint", required=True, help="where to save progress")
     upsert.set_defaults(command=_race_upsert)
     return parser
@@ -124,11 +140,9 @@ def _import_lines(arguments: argparse.Namespace) -> None:
 
 
 def _word_count(arguments: argparse.Namespace) -> None:
-    try:
-        source = KafkaSource(arguments.servers, arguments.kind, arguments.topics, arguments.starting_offsets)
-    except ValueError as error:
-        raise UsageError(error) from error
-    _keep_running(running_word_count(source.read(_session(arguments))), arguments)
+    source = _kafka_source(arguments, arguments.servers, arguments.kind, arguments.topics, arguments.starting_offsets)
+    sink = FolderSink(arguments.sink, WORD_COUNT_SCHEMA) if arguments.sink else None
+    _keep_running(running_word_count(source.read(_session(arguments)), sink, arguments.rows), arguments)
 
 
 def _news(arguments: argparse.Namespace) -> None:
@@ -138,7 +152,7 @@ def _news(arguments: argparse.Namespace) -> None:
         raise UsageError(f"--model applies to these stages only: {', '.join(RECOGNIZING_STAGES)}")
     if arguments.labels and not arguments.model:
         raise UsageError("--labels needs --model")
-    source, sink = _source(arguments.source), _sink(arguments.sink)
+    source, sink = _source(arguments), _sink(arguments.sink)
     spark = _session(arguments)
     messages = source.read(spark)
     recognizer = model_recognizer(spark, arguments.model, arguments.labels) if arguments.model else capitalized_runs
@@ -152,7 +166,8 @@ def _news(arguments: argparse.Namespace) -> None:
         case "history":
             job = news.record_entity_history(messages, sink, recognizer)
         case "upsert":
-            job = news.upsert_entity_totals(messages, news.entity_totals_table(spark, arguments.sink), recognizer)
+            totals = news.entity_totals_table(spark, arguments.sink, arguments.buckets)
+            job = news.upsert_entity_totals(messages, totals, recognizer)
         case "types":
             job = news.count_typed_entities(messages, sink)
         case _:
@@ -162,24 +177,35 @@ def _news(arguments: argparse.Namespace) -> None:
 
 def _race_upsert(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    writes = FolderSource(arguments.source, SCHEMAS["race_writes"]).read(spark)
+    writes = _folder_source(arguments, SCHEMAS["race_writes"]).read(spark)
     _keep_running(races.keep_current(writes, races.results_table(spark, arguments.table, arguments.buckets)), arguments)
 
 
 def _keep_running(job: StreamJob, arguments: argparse.Namespace) -> None:
     checkpoint = arguments.checkpoint or new_folder(job.stream.sparkSession, "stream")
-    job.start(checkpoint, None if arguments.once else arguments.interval).awaitTermination()
+    job.start(checkpoint, None if arguments.once else arguments.interval, arguments.state_partitions).awaitTermination()
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, dict(arguments.conf))
 
 
-def _source(address: str) -> KafkaSource | FolderSource:
-    if not address.startswith(KAFKA_PREFIX):
-        return FolderSource(address)
-    servers, topics = _kafka_address(address)
-    return KafkaSource(servers, "subscribe", topics)
+def _source(arguments: argparse.Namespace) -> KafkaSource | FolderSource:
+    if not arguments.source.startswith(KAFKA_PREFIX):
+        return _folder_source(arguments, MESSAGE_SCHEMA)
+    servers, topics = _kafka_address(arguments.source)
+    return _kafka_source(arguments, servers, "subscribe", topics, "earliest")
+
+
+def _folder_source(arguments: argparse.Namespace, schema: str) -> FolderSource:
+    return FolderSource(arguments.source, schema, arguments.batch_bytes, dict(arguments.source_option))
+
+
+def _kafka_source(arguments: argparse.Namespace, servers: str, kind: str, topics: str, offsets: str) -> KafkaSource:
+    try:
+        return KafkaSource(servers, kind, topics, offsets, arguments.batch_messages, dict(arguments.source_option))
+    except ValueError as error:
+        raise UsageError(error) from error
 
 
 def _sink(address: str) -> Sink:

@@ -33,9 +33,12 @@ class ElasticNet:
 
 @dataclass(frozen=True)
 class Classification:
-    """A fitted classifier, and all rows with its `probability` of label 1, `prediction` and `test_accuracy`."""
+    """A fitted classifier, and all rows with its `probability` of label 1, `prediction` and `test_accuracy`.
 
-    model: PipelineModel
+    Without training rows there is no model, and those three are null.
+    """
+
+    model: PipelineModel | None
     scored: DataFrame
     training_rows: int
     test_rows: int
@@ -66,17 +69,14 @@ def classify(
     rows, found = checkpoint_measured(rows, test=F.count_if("is_test"))
     training_rows, test_rows = found["rows"] - found["test"], found["test"]
     log.info("%d training rows, %d test rows", training_rows, test_rows)
-    if not training_rows:
-        raise ValueError("there are no rows to train on")
-
-    training = rows.where(~F.col("is_test"))
-    regression = LogisticRegression(labelCol=label, family="binomial", probabilityCol="_chances", **net.parameters())
-    model = Pipeline(stages=[features(training), regression]).fit(training)
-    scored = (
-        model.transform(rows)
-        .select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias("probability"))
-        .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    )
+    if training_rows:
+        training = rows.where(~F.col("is_test"))
+        learner = LogisticRegression(labelCol=label, family="binomial", probabilityCol="_chances", **net.parameters())
+        model = Pipeline(stages=[features(training), learner]).fit(training)
+        scored = model.transform(rows).select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias("probability"))
+    else:
+        model, scored = None, rows.withColumn("probability", F.lit(None).cast("double"))
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     held_out = totals_of(scored.where("is_test"), test_accuracy=accuracy(F.col(label), F.col("prediction")))
     return Classification(model, scored.withColumns(held_out), training_rows, test_rows)
 

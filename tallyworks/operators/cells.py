@@ -69,6 +69,14 @@ def retained_versions(puts: DataFrame, retention: Retention) -> DataFrame:
     return single.unionByName(several.where(F.col("version_no") <= retained))
 
 
+def with_older_values(retained: DataFrame) -> DataFrame:
+    """From `retained_versions`, each cell's newest version with the `older_values`, newest first."""
+    versions = F.sort_array(F.collect_list(F.struct("version_no", "cell_value", *VERSION)))
+    newest = [F.col("versions")[0][name].alias(name) for name in ("cell_value", *VERSION)]
+    older = F.slice("versions.cell_value", 2, F.size("versions")).alias("older_values")
+    return retained.groupBy(*CELL).agg(versions.alias("versions")).select(*CELL, *newest, older)
+
+
 def sparse_rows(puts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Each row's current `cells`, sorted by family and qualifier.
 

@@ -35,6 +35,11 @@ def with_place(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
     return ordered.withColumn(name, F.get(first_places, part) + position.bitwiseAND(2**ROW_BITS - 1))
 
 
+def with_ids(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows by their content, so that the numbers repeat, unless they already have a column `name`."""
+    return df if name in df.columns else with_place(df, df.columns, name).select(name, *df.columns)
+
+
 def top_k(df: DataFrame, k: int, order: Order, name: str = "place") -> DataFrame:
     """The first `k` rows in the given order, numbered from 1. No task hands on more than `k` rows."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -1,20 +1,22 @@
 """Features, splits and linear models on measurements of cars.
 
-The jobs that fit a model read the `cars` table, or a CSV file with the same header if given `csv_path`.
+The jobs that fit a model read the `cars` table, or a CSV file if given `csv_path`; `columns` maps the names in
+its header to the table's, and cars without an id are numbered. With nothing to learn from, predictions are null.
 """
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import total
 from tallyworks.functions.numbers import all_finite, is_finite
 from tallyworks.ml.features import assemble, hash_measures, occupied_slots, sparse_entries
-from tallyworks.ml.linear import ElasticNet, classify, fit_linear
+from tallyworks.ml.linear import ElasticNet, LinearFit, classify, fit_linear
 from tallyworks.ml.metrics import classification_metrics, r_squared, rmse
 from tallyworks.ml.split import DEFAULT_SEED, mark_test_rows
+from tallyworks.operators.ranking import with_ids
 from tallyworks.operators.totals import totals_of
-from tallyworks.sources.delimited import read_csv
+from tallyworks.sources.delimited import ColumnMap, read_csv
 from tallyworks.sources.tables import SCHEMAS, read_table
 
 BUILD_MEASURES = (
@@ -73,18 +75,21 @@ def car_gearbox_classifier(
     data_dir: str,
     *,
     csv_path: str | None = None,
+    columns: ColumnMap | None = None,
     test_share: float = 0.3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn from hashed measures whether a car has an automatic gearbox, and test that on held-out cars."""
-    labelled = _cars(spark, data_dir, csv_path).where(F.col("automatic").isin(0, 1))
+    labelled = _cars(spark, data_dir, csv_path, columns).where(F.col("automatic").isin(0, 1))
     rows = hash_measures(mark_test_rows(labelled, ["car_id"], test_share, seed), GEARBOX_PREDICTORS)
     return classify(rows, "automatic", occupied_slots, ElasticNet()).scored.drop("hashed")
 
 
-def car_gearbox_metrics(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:
+def car_gearbox_metrics(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, columns: ColumnMap | None = None
+) -> DataFrame:
     """The gearbox classifier's accuracy, precision, recall and F1 on the held-out cars."""
-    held_out = car_gearbox_classifier(spark, data_dir, csv_path=csv_path).where("is_test")
+    held_out = car_gearbox_classifier(spark, data_dir, csv_path=csv_path, columns=columns).where("is_test")
     return classification_metrics(held_out, "automatic", "prediction")
 
 
@@ -93,39 +98,53 @@ def car_mpg_regression(
     data_dir: str,
     *,
     csv_path: str | None = None,
+    columns: ColumnMap | None = None,
     test_share: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Predict mileage from a car's other columns, with the error on training and on held-out cars apart."""
-    cars = mark_test_rows(_complete_cars(spark, data_dir, csv_path), ["car_id"], test_share, seed)
-    fit = fit_linear(cars.where(~F.col("is_test")), "mpg", MILEAGE_PREDICTORS, ElasticNet())
-    predicted = cars.select("car_id", "mpg", "is_test", fit.prediction().alias("prediction"))
+    cars = mark_test_rows(_complete_cars(spark, data_dir, csv_path, columns), ["car_id"], test_share, seed)
+    _, prediction = _mileage_model(cars.where(~F.col("is_test")))
+    predicted = cars.select("car_id", "mpg", "is_test", prediction.alias("prediction"))
     scored = predicted.withColumn("residual", F.col("mpg") - F.col("prediction"))
     return _with_side_totals(scored, rmse=rmse(F.col("residual")), r2=r_squared(F.col("mpg"), F.col("residual")))
 
 
-def car_regression_summary(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:
+def car_regression_summary(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, columns: ColumnMap | None = None
+) -> DataFrame:
     """Fit the mileage model on all complete cars; one row with its coefficients and how the fit went."""
-    cars = _complete_cars(spark, data_dir, csv_path)
-    fit = fit_linear(cars, "mpg", MILEAGE_PREDICTORS, ElasticNet())
-    residual = F.col("mpg") - fit.prediction()
+    cars = _complete_cars(spark, data_dir, csv_path, columns)
+    fit, prediction = _mileage_model(cars)
+    residual = F.col("mpg") - prediction
     return cars.agg(
         F.count("*").alias("row_count"),
-        F.lit(list(fit.coefficients.values())).alias("coefficients"),
-        F.lit(fit.intercept).alias("intercept"),
-        F.lit(fit.iterations).alias("iterations"),
-        F.lit(fit.objective_history).alias("objective_history"),
+        F.lit(fit and list(fit.coefficients.values())).cast("array<double>").alias("coefficients"),
+        F.lit(fit and fit.intercept).cast("double").alias("intercept"),
+        F.lit(fit and fit.iterations).cast("int").alias("iterations"),
+        F.lit(fit and fit.objective_history).cast("array<double>").alias("objective_history"),
         rmse(residual).alias("rmse"),
         r_squared(F.col("mpg"), residual).alias("r2"),
     )
 
 
-def _cars(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    return read_csv(spark, csv_path, SCHEMAS["cars"]) if csv_path else read_table(spark, data_dir, "cars")
+def _mileage_model(cars: DataFrame) -> tuple[LinearFit | None, Column]:
+    if cars.isEmpty():
+        return None, F.lit(None).cast("double")
+    fit = fit_linear(cars, "mpg", MILEAGE_PREDICTORS, ElasticNet())
+    return fit, fit.prediction()
+
+
+def _cars(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, columns: ColumnMap | None = None
+) -> DataFrame:
+    if not csv_path:
+        return read_table(spark, data_dir, "cars")
+    return with_ids(read_csv(spark, csv_path, SCHEMAS["cars"], columns=columns, optional=["car_id"]), "car_id")
 
 
-def _complete_cars(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
-    return _cars(spark, data_dir, csv_path).where(all_finite("mpg", *MILEAGE_PREDICTORS))
+def _complete_cars(spark: SparkSession, data_dir: str, csv_path: str | None, columns: ColumnMap | None) -> DataFrame:
+    return _cars(spark, data_dir, csv_path, columns).where(all_finite("mpg", *MILEAGE_PREDICTORS))
 
 
 def _with_side_totals(marked: DataFrame, **aggregates) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyworks.functions.parsing import to_time, to_whole_number
 from tallyworks.operators import cells
 from tallyworks.operators.cells import CELL, Retention, in_columns, in_key_range
 from tallyworks.sources.catalog import DEFAULT_NAMESPACE, Namespace
+from tallyworks.sources.cell_store import CellStore
 from tallyworks.sources.tables import read_table
 from tallyworks.workspace import unique_name
 
@@ -29,21 +30,33 @@ def cell_tables_load(spark: SparkSession, data_dir: str, *, namespace: str | Non
 
     The namespace is created if it is missing; by default it is a new one. Repeated puts count once.
     """
-    store = Namespace(spark, namespace or unique_name("cell_store"))
-    store.append("cells", cells.in_storage_order(_puts(spark, data_dir)))
-    for table in store.tables():
-        log.info("stored table %s: %s", store.qualified(table), store.describe(table))
-    return cells.describe_tables(store.read("cells"))
+    store = CellStore(_namespace(spark, namespace))
+    store.put(_puts(spark, data_dir))
+    for table in store.namespace.tables():
+        log.info("stored table %s: %s", store.namespace.qualified(table), store.namespace.describe(table))
+    return cells.describe_tables(store.log())
 
 
 def cells_from_records(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
-    """Turn race results into cells, with the write's id as their version, and append them to `race_cells`."""
-    row_key = F.concat_ws("|", "race_year", "race_name", "race_rank")
-    writes = read_table(spark, data_dir, "race_writes")
-    records = writes.select("write_id", row_key.alias("row_key"), *RACE_RESULT_CELLS.values()).distinct()
-    store = Namespace(spark, namespace or unique_name("cell_store"))
-    store.append("race_cells", cells.from_records(records, F.col("row_key"), RACE_RESULT_CELLS, "write_id"))
-    return store.read("race_cells").select("write_id", "col_family", "qualifier", "row_key", "cell_value")
+    """Turn race results into cells of `races`, with the write's id as their version, and append them to `cells`."""
+    store = CellStore(_namespace(spark, namespace))
+    store.put(_race_puts(spark, data_dir))
+    stored = store.log().where(in_columns("races"))
+    return stored.select(F.col("put_id").alias("write_id"), "col_family", "qualifier", "row_key", "cell_value")
+
+
+def cells_put_get(
+    spark: SparkSession, data_dir: str, *, retention: Retention = RETENTION, namespace: str | None = None
+) -> DataFrame:
+    """Put the log's single cells and the race results into one stored table, `cells`, and scan that.
+
+    Each cell comes with its newest version and, newest first, the `older_values` that its family retains. For
+    gets, column selections and key ranges, open the same namespace as a `CellStore`.
+    """
+    store = CellStore(_namespace(spark, namespace), retention=retention)
+    store.put(_puts(spark, data_dir))
+    store.put(_race_puts(spark, data_dir))
+    return cells.with_older_values(store.versions())
 
 
 def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +138,15 @@ def cells_student_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_puts")
+
+
+def _race_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    row_key = F.concat_ws("|", "race_year", "race_name", "race_rank").alias("row_key")
+    version = [F.col("written_at").alias("put_at"), F.col("write_id").alias("put_id")]
+    records = read_table(spark, data_dir, "race_writes").select(*version, row_key, *RACE_RESULT_CELLS.values())
+    puts = cells.from_records(records.distinct(), F.col("row_key"), RACE_RESULT_CELLS, *cells.VERSION)
+    return puts.withColumn("store_table", F.lit("races"))
+
+
+def _namespace(spark: SparkSession, name: str | None) -> Namespace:
+    return Namespace(spark, name or unique_name("cell_store"))

@@ -23,6 +23,18 @@ CELLS_FROM_RECORDS = """
           FROM (SELECT DISTINCT * FROM race_writes))
     WHERE cell_value IS NOT NULL"""
 
+CELLS_PUT_GET = f"""
+    WITH puts AS (
+        FROM cell_puts
+        UNION BY NAME
+        SELECT * EXCLUDE (write_id), write_id AS put_id, 'races' AS store_table
+        FROM ({CELLS_FROM_RECORDS}) JOIN (SELECT write_id, written_at AS put_at FROM race_writes) USING (write_id))
+    SELECT {_CELL}, cell_value, put_at, put_id,
+           (list(cell_value) OVER own)[2:if(store_table = 'customer' AND col_family = 'order', 5, 1)] AS older_values
+    FROM puts
+    WINDOW own AS (PARTITION BY {_CELL} ORDER BY put_at DESC, put_id DESC ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY row_number() OVER own = 1"""
+
 CELLS_LATEST = f"WITH {_VERSIONS} SELECT {_CELL}, cell_value, put_at FROM latest"
 
 CELLS_SELECT_COLUMNS = f"""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import all_finite, is_finite
 from tallyworks.functions.parsing import to_measure
 from tallyworks.ml.clustering import kmeans, silhouettes
+from tallyworks.operators.ranking import with_ids
 from tallyworks.operators.totals import totals_of, with_totals
-from tallyworks.sources.delimited import split_fields
-from tallyworks.sources.tables import read_input_lines, read_table
+from tallyworks.sources.delimited import ColumnMap, read_csv, split_fields
+from tallyworks.sources.tables import inline_table, read_input_lines, read_table
 from tallyworks.workspace import checkpoint
 
 # The fields of the crime file after the district's name.
@@ -22,12 +23,29 @@ def crime_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.where("is_complete").select("line_id", "district", *rates).where(all_finite(*CRIME_RATES))
 
 
-def crime_clusters(spark: SparkSession, data_dir: str, *, k: int = 2, seed: int = 1) -> DataFrame:
-    """Group districts by their unscaled crime rates, with each cluster's centre and the overall silhouette."""
-    points = crime_rates_load(spark, data_dir).select(
-        F.col("line_id").alias("id"), F.array(*CRIME_RATES).alias("point")
-    )
-    clustered = kmeans(checkpoint(points), k, seed=seed)
+def crime_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    columns: ColumnMap | None = None,
+    k: int = 2,
+    seed: int = 1,
+) -> DataFrame:
+    """Group districts by their unscaled crime rates, with each cluster's centre and the overall silhouette.
+
+    `csv_path` names a CSV file to read instead of the crime lines, and `columns` maps the names in its header to
+    the four rates and perhaps to `line_id`. Rows without that are numbered in the order of their rates.
+    """
+    if csv_path:
+        schema = ", ".join(["line_id bigint", *(f"{name} double" for name in CRIME_RATES)])
+        rates = with_ids(read_csv(spark, csv_path, schema, columns=columns, optional=["line_id"]), "line_id")
+    else:
+        rates = crime_rates_load(spark, data_dir)
+    points = checkpoint(rates.where(all_finite(*CRIME_RATES)).select("line_id", F.array(*CRIME_RATES)))
+    if points.isEmpty():
+        return inline_table(spark, [], "line_id bigint, cluster int, centre array<double>, silhouette double")
+    clustered = kmeans(points.toDF("id", "point"), k, seed=seed)
     overall = totals_of(silhouettes(clustered), silhouette=F.avg("silhouette"))
     return clustered.select(F.col("id").alias("line_id"), "cluster", "centre").withColumns(overall)
 

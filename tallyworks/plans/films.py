@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import retrieval
 from tallyworks.operators.joins import look_up
 from tallyworks.operators.ranking import newest_per_key, top_k
+from tallyworks.operators.skew import spread_join
 from tallyworks.sources.film_corpus import (
     CHARACTER_FIELDS,
     NAME_MAPS,
@@ -15,7 +16,7 @@ from tallyworks.sources.film_corpus import (
     split_films,
 )
 from tallyworks.sources.tables import read_input_lines
-from tallyworks.workspace import new_folder, stored
+from tallyworks.workspace import new_folder, snapshot, stored
 
 
 def film_corpus_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +53,16 @@ def film_characters_load(spark: SparkSession, data_dir: str, *, output_dir: str
     )
 
 
+def film_recurring_characters(spark: SparkSession, data_dir: str, *, min_films: int = 2) -> DataFrame:
+    """Every casting of the character names that occur in several films, with each name's films and castings counted."""
+    lines = parse_characters(read_input_lines(spark, data_dir, "characters")).where("is_valid")
+    castings = snapshot(lines.select("character_name", "film_id", "casting_ref").dropna().distinct())
+    names = castings.groupBy("character_name").agg(
+        F.count_distinct("film_id").alias("film_count"), F.count("*").alias("instance_count")
+    )
+    return spread_join(castings, names.where(F.col("film_count") >= min_films), "character_name")
+
+
 def film_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each genre its number of films, their mean runtime, and how many of them have a plot summary."""
     films = current_films(_film_lines(spark, data_dir)).select("film_id", "runtime", "genres")

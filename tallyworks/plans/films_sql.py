@@ -80,3 +80,9 @@ PLOT_SEARCH = f"""
         FROM products WHERE dot > 0)
     SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, line_id))::INT AS place, line_id, film_id, score
     FROM scores QUALIFY place <= 10"""
+
+FILM_RECURRING_CHARACTERS = f"""
+    SELECT *, count(DISTINCT film_id) OVER own AS film_count, count(*) OVER own AS instance_count
+    FROM (SELECT DISTINCT f[4] AS character_name, film_id, f[11] AS casting_ref FROM ({_valid_lines("characters", 13)}))
+    WHERE character_name <> '' AND casting_ref <> ''
+    WINDOW own AS (PARTITION BY character_name) QUALIFY film_count >= 2"""

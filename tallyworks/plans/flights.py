@@ -5,6 +5,7 @@ code and come from both ends of the trips, so that every edge end is a vertex.
 """
 
 import logging
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallyworks.operators.ranking import top_k, with_place
 from tallyworks.operators.totals import row_count_of
 from tallyworks.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from tallyworks.sources.delimited import read_csv_text
+from tallyworks.sources.storage import Storage
 from tallyworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -22,9 +24,7 @@ log = logging.getLogger(__name__)
 
 def trips(flights: DataFrame) -> DataFrame:
     """The trips as edges from `src` to `dst`, with the airport numbers that were given for them."""
-    edges = flights.withColumnsRenamed({"origin": "src", "dest": "dst"})
-    usable = edges.where((F.col("src") != "") & (F.col("dst") != ""))
-    return usable.select("src", "dst", "origin_airport_id", "dest_airport_id")
+    return _as_edges(flights).where("is_trip").drop("is_trip")
 
 
 def airports(edges: DataFrame) -> DataFrame:
@@ -41,11 +41,16 @@ def flight_graph_build(
 ) -> DataFrame:
     """Build the tables `airports` and `trips` from `flights.csv` and set their sizes beside that of the input.
 
-    All columns are read as text, so airport numbers keep their leading zeros.
+    All columns are read as text, so airport numbers keep their leading zeros. The file is parsed once: flights that
+    are no trips go into a folder beside the trips, and the input is counted from what was written.
     """
-    flights = read_csv_text(spark, f"{data_dir}/flights.csv", line_breaks=line_breaks)
+    marked = _as_edges(read_csv_text(spark, f"{data_dir}/flights.csv", line_breaks=line_breaks))
     store = Namespace(spark, namespace)
-    edges = store.replace("trips", trips(flights))
+    folder = store.new_folder("trips")
+    marked.write.partitionBy("is_trip").parquet(folder)
+    flights = spark.read.schema(marked.schema).parquet(folder)
+    Storage(spark).make_folder(f"{folder}/is_trip=true")
+    edges = store.point("trips", f"{folder}/is_trip=true", marked.drop("is_trip").schema)
     vertices = store.replace("airports", airports(edges))
     return vertices.select(
         F.col("id").alias("airport"),
@@ -82,5 +87,11 @@ def flight_pagerank(spark: SparkSession, data_dir: str, *, iterations: int = 10,
     return ranks
 
 
+def _as_edges(flights: DataFrame) -> DataFrame:
+    edges = flights.withColumnsRenamed({"origin": "src", "dest": "dst"})
+    has_codes = [F.col(end).isNotNull() & (F.col(end) != "") for end in ("src", "dst")]
+    return edges.select("src", "dst", "origin_airport_id", "dest_airport_id", and_(*has_codes).alias("is_trip"))
+
+
 def _network(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_edges(trips(read_table(spark, data_dir, "flights")))

@@ -4,8 +4,8 @@ Ratings are the large table and one movie may have a large share of them, so eve
 per movie before it joins anything. A movie's mean is over all its rows and skips null and NaN ratings.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrays import exact_product, expand_runs, total
 from tallyworks.functions.numbers import is_finite, nan_as_null
 from tallyworks.operators.ranking import top_k, with_place
+from tallyworks.operators.skew import spread_join
 from tallyworks.operators.totals import totals_of, with_totals
 from tallyworks.operators.user_code import flat_map_rows, reduce_by_key
 from tallyworks.sources.catalog import DEFAULT_NAMESPACE, Namespace
-from tallyworks.sources.delimited import read_csv
+from tallyworks.sources.delimited import ColumnMap, read_csv
 from tallyworks.sources.tables import SCHEMAS, inline_table, read_table
 
 # The ratings that the scale allows.
@@ -31,6 +32,15 @@ VERDICTS = ((1, "awful"), (2, "poor"), (3, "fair"), (4, "good"), (5, "great"))
 # The tag searches, as match mode and term, that `ratings_by_tag` makes unless given others.
 TAG_SEARCHES = (("exact", "artificial intelligence"), ("prefix", "artificial intell"), ("exact", "crime"))
 
+# The headers that downloaded movie files usually have, and the tables that an import makes of those files.
+DOWNLOAD_COLUMNS = {"movieId": "movie_id", "userId": "user_id", "timestamp": "epoch_seconds"}
+IMPORT_SCHEMAS = {
+    "movies": SCHEMAS["movies"],
+    "ratings": "user_id bigint, movie_id bigint, rating double, epoch_seconds bigint",
+    "tags": "user_id bigint, movie_id bigint, tag string, epoch_seconds bigint",
+}
+TIME_COLUMNS = ("rated_at", "tagged_at", "epoch_seconds")
+
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Per movie: `rating_count` of all its rows, `usable_count` of those with a rating, and `mean_rating`."""
@@ -77,7 +87,7 @@ def movie_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_by_tag(spark: SparkSession, data_dir: str, *, prefix: str = "math", exact: str = "mathematics") -> DataFrame:
     """The title for each use of a tag with the given prefix, and whether the tag is the exact one."""
     tags = read_table(spark, data_dir, "movie_tags").where(tag_matches("prefix", prefix))
-    titled = tags.join(read_table(spark, data_dir, "movies"), "movie_id")
+    titled = spread_join(tags.select("movie_id", "tag"), read_table(spark, data_dir, "movies"), "movie_id")
     return titled.select("movie_id", "title", "tag", tag_matches("exact", exact).alias("is_exact"))
 
 
@@ -191,21 +201,56 @@ def movie_rating_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_by_key(named, ["movie_id"], combine)
 
 
+def movie_files_import(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paths: Mapping[str, str] | None = None,
+    columns: Mapping[str, ColumnMap] | None = None,
+    line_breaks: Collection[str] = (),
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Import the downloaded `movies.csv`, `ratings.csv` and `tags.csv` as typed tables, and list all their records.
+
+    The tables are `imported_movies` and so on. For `movies`, `ratings` or `tags`, `paths` may name another file, and
+    `columns` another map than `DOWNLOAD_COLUMNS`. List in `line_breaks` those whose quoted text may hold any; Spark
+    reads each such file in one task, and splits all others.
+    """
+    tables = Namespace(spark, namespace)
+
+    def imported(name: str) -> DataFrame:
+        path, renamed = (paths or {}).get(name, f"{data_dir}/{name}.csv"), (columns or {}).get(name, DOWNLOAD_COLUMNS)
+        rows = read_csv(spark, path, IMPORT_SCHEMAS[name], columns=renamed, line_breaks=name in line_breaks)
+        return tables.replace(f"imported_{name}", rows).withColumn("source_file", F.lit(name))
+
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(imported, IMPORT_SCHEMAS))
+    return records.select("source_file", "movie_id", "user_id", "title", "genres", "rating", "tag", "epoch_seconds")
+
+
 def movie_csv_report(
-    spark: SparkSession, data_dir: str, *, infer_types: bool = False, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paths: Mapping[str, str] | None = None,
+    columns: Mapping[str, ColumnMap] | None = None,
+    line_breaks: Collection[str] = (),
+    infer_types: bool = False,
+    namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
     """Load `movies.csv`, `ratings.csv` and `movie_tags.csv` into named tables and report on each movie.
 
-    Column types are the declared ones unless `infer_types` is set. Titles and tags may hold line breaks;
-    the ratings hold no text, so Spark is free to split their files.
+    Column types are the declared ones unless `infer_types` is set; times may also come as `epoch_seconds`, or not at
+    all. `paths`, `columns` and `line_breaks` go by those three names, as in `movie_files_import`.
     """
     tables = Namespace(spark, namespace)
 
-    def load(name: str, line_breaks: bool) -> DataFrame:
-        schema = None if infer_types else SCHEMAS[name]
-        return tables.replace(name, read_csv(spark, f"{data_dir}/{name}.csv", schema, line_breaks=line_breaks))
+    def load(name: str) -> DataFrame:
+        path, renamed = (paths or {}).get(name, f"{data_dir}/{name}.csv"), (columns or {}).get(name, DOWNLOAD_COLUMNS)
+        schema = None if infer_types else f"{SCHEMAS[name]}, epoch_seconds bigint"
+        rows = read_csv(spark, path, schema, columns=renamed, optional=TIME_COLUMNS, line_breaks=name in line_breaks)
+        return tables.replace(name, rows)
 
-    movies, ratings, tags = load("movies", True), load("ratings", False), load("movie_tags", True)
+    movies, ratings, tags = map(load, ("movies", "ratings", "movie_tags"))
     tag_counts = tags.groupBy("movie_id").agg(F.count("*").alias("tag_count"))
     return (
         movies.join(rating_summary(ratings), "movie_id", "left")

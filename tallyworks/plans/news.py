@@ -2,10 +2,11 @@
 
 The streaming jobs here run the stages of `tallyworks.streaming.news` over that archive and return what they
 stored; the command line runs the same stages on live sources. Results and stream checkpoints go under
-`output_dir`, by default a new folder in the shared one.
+`output_dir`, by default a new folder in the shared one. `batch_bytes` bounds the input of one batch.
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from tallyworks.ml.recognizers import DEFAULT_MODEL, model_recognizer
 from tallyworks.operators.articles import article_json, article_text, mentions, parse_articles, with_placeholders
 from tallyworks.operators.ranking import top_k_with_other, with_place
 from tallyworks.operators.sketches import frequent_values
-from tallyworks.sources.tables import read_table, stream_table
+from tallyworks.sources.tables import BATCH_BYTES, read_table, stream_table
 from tallyworks.streaming import news
-from tallyworks.streaming.endpoints import FolderSink, FolderSource
-from tallyworks.streaming.replay import by_day, by_period, replay
+from tallyworks.streaming.endpoints import FolderSink, FolderSource, as_utc
+from tallyworks.streaming.replay import by_day, by_period, catch_up_in_order, replay
 from tallyworks.workspace import checkpoint, new_folder
 
 
@@ -98,6 +99,22 @@ def news_entity_latest_counts(
     return news.latest_counts(series.read(spark)).select("entity", F.col("count").alias("mentions"))
 
 
+def news_published_totals(
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, output_dir: str | None = None
+) -> DataFrame:
+    """Index the count messages of another publisher, from `count_feed`, and give each entity's newest total.
+
+    The time in the message decides, and then the greater count. So late messages do no harm, and totals may fall
+    when the publisher starts again from nothing. Messages that lack a readable member are skipped.
+    """
+    output_dir = output_dir or new_folder(spark, "published_totals")
+    series = FolderSink(f"{output_dir}/series", news.COUNT_SCHEMA)
+    messages = stream_table(spark, data_dir, "count_feed", batch_bytes)
+    news.index_counts(messages, series).catch_up(f"{output_dir}/checkpoint")
+    newest = news.latest_counts(series.read(spark))
+    return newest.select("entity", F.col("count").alias("mentions"), as_utc(F.col("timestamp")).alias("published_at"))
+
+
 def news_entity_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The time series of all entity totals after each day on which messages arrived."""
     output_dir = output_dir or new_folder(spark, "news_history")
@@ -116,26 +133,34 @@ def news_entity_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     return totals.read().select("entity", "mentions", F.col("last_received").cast("date").alias("changed_day"))
 
 
-def news_top_entities(spark: SparkSession, data_dir: str, *, k: int = 10, output_dir: str | None = None) -> DataFrame:
+def news_top_entities(
+    spark: SparkSession, data_dir: str, *, k: int = 10, batch_bytes: int = BATCH_BYTES, output_dir: str | None = None
+) -> DataFrame:
     """From fetched messages to the dashboard: the most mentioned entities, and one row for all others.
 
-    It chains the ingest stage, so that each article counts once, and the stored totals. Placeholders are
-    left out because they would count as names. Run again with the same `output_dir`, it reads only new files.
+    It chains the ingest stage, so that each article counts once, and the stored totals. Messages reach the first
+    day by day, so that the earliest copy of an article counts however the files are cut. Placeholders are left out
+    because they would count as names. Run again with the same `output_dir`, it reads only new files.
     """
     output_dir = output_dir or new_folder(spark, "news_dashboard")
     articles = FolderSink(f"{output_dir}/articles")
     totals = news.entity_totals_table(spark, f"{output_dir}/totals")
-    fetched = stream_table(spark, data_dir, "news_feed")
-    news.ingest(fetched, articles, placeholders=False).catch_up(f"{output_dir}/ingest_checkpoint")
-    news.upsert_entity_totals(FolderSource(articles.path).read(spark), totals).catch_up(f"{output_dir}/checkpoint")
+    fetched = stream_table(spark, data_dir, "news_feed", batch_bytes)
+    ingest = partial(news.ingest, sink=articles, placeholders=False)
+    catch_up_in_order(fetched, by_day("received_at"), ingest, f"{output_dir}/ingest", batch_bytes)
+    ingested = FolderSource(articles.path, batch_bytes=batch_bytes).read(spark)
+    news.upsert_entity_totals(ingested, totals).catch_up(f"{output_dir}/checkpoint")
     return top_k_with_other(totals.read(), k, "entity", "mentions")
 
 
-def news_entities_by_type(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def news_entities_by_type(
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, output_dir: str | None = None
+) -> DataFrame:
     """The totals of organizations, persons and places only, without weekdays, sentence openers and such noise."""
     output_dir = output_dir or new_folder(spark, "news_types")
     counts = FolderSink(f"{output_dir}/counts", news.TYPED_SCHEMA)
-    news.count_typed_entities(stream_table(spark, data_dir, "news_feed"), counts).catch_up(f"{output_dir}/checkpoint")
+    messages = stream_table(spark, data_dir, "news_feed", batch_bytes)
+    news.count_typed_entities(messages, counts).catch_up(f"{output_dir}/checkpoint")
     return counts.read_newest(spark)
 
 
@@ -145,6 +170,7 @@ def news_entities_model(
     *,
     model: str = DEFAULT_MODEL,
     labels: Collection[str] | None = None,
+    batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each entity's last published total, with a pretrained model of yours as the recognizer.
@@ -154,7 +180,7 @@ def news_entities_model(
     """
     output_dir = output_dir or new_folder(spark, "news_model_counts")
     published = FolderSink(f"{output_dir}/counts")
-    messages = stream_table(spark, data_dir, "news_feed", spread=True)
+    messages = stream_table(spark, data_dir, "news_feed", batch_bytes)
     job = news.publish_entity_counts(messages, published, model_recognizer(spark, model, labels))
     job.catch_up(f"{output_dir}/checkpoint")
     return _last_published(spark, published)
@@ -178,7 +204,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_articles(read_table(spark, data_dir, "news_feed", spread=True))
+    return parse_articles(_feed(spark, data_dir))
 
 
 def _publish_counts(spark: SparkSession, data_dir: str, deliveries: int, output_dir: str) -> FolderSink:

@@ -38,7 +38,7 @@ def results_table(spark: SparkSession, path: str, buckets: int | None = None) ->
 
 def keep_current(writes: DataFrame, table: KeyedTable) -> StreamJob:
     """The job that merges each batch of a stream of writes. It has no state, and no write is too late for it."""
-    return StreamJob(writes, lambda batch, _: table.merge(batch))
+    return StreamJob(writes, table.take_batch)
 
 
 def race_results_upsert(
@@ -47,7 +47,7 @@ def race_results_upsert(
     """Merge the writes, load by load, into the table `race_results` and return it as read back.
 
     Namespace and table are created if they are missing; by default the namespace is a new one. The first
-    load is merged once more at the end, as a retry would do, which must leave the table as it is.
+    load is merged once more, as a retry would do, which writes nothing. The table is then compacted.
     """
     store = Namespace(spark, namespace or unique_name("cycling"))
     table = results_table(spark, f"{store.location}/race_results")
@@ -114,6 +114,7 @@ def race_stored_partition_read(
     table = results_table(spark, table_dir or new_folder(spark, "race_results"))
     if table_dir is None:
         table.merge(_writes(spark, data_dir))
+        table.compact()
     return table.read_partition(race_year=year, race_name=race).select("race_rank", "cyclist_name", "points")
 
 

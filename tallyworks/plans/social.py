@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.graph.components import connected_components
 from tallyworks.graph.pagerank import pagerank_until_settled
-from tallyworks.graph.paths import landmark_distances, shortest_paths
+from tallyworks.graph.paths import landmark_distances, shortest_paths, with_distance_maps
 from tallyworks.graph.property_graph import Graph, ends
 from tallyworks.graph.triangles import triangle_counts
 from tallyworks.operators.lists import sorted_lists
+from tallyworks.sources.catalog import DEFAULT_NAMESPACE, Namespace
 from tallyworks.sources.tables import inline_table, read_table
 
 
@@ -41,12 +42,27 @@ def social_landmark_distances(
     By default the landmarks are the persons with the smallest and the fourth smallest id.
     """
     graph = _graph(spark, data_dir)
-    ids = sorted(set(landmarks)) if landmarks is not None else _default_landmarks(graph)
-    distances = landmark_distances(graph, inline_table(spark, [(person,) for person in ids], "id bigint"))
+    ids = _landmark_ids(graph, landmarks)
+    distances = landmark_distances(graph, inline_table(spark, zip(ids), "id bigint"))
     wanted = graph.vertices.select("id", F.explode(F.lit(ids).cast("array<bigint>")).alias("landmark"))
     return wanted.join(distances, ["id", "landmark"], "left").toDF("person_id", "landmark_id", "hops")
 
 
+def social_landmark_map(
+    spark: SparkSession, data_dir: str, *, landmarks: Sequence[int] | None = None, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Store everyone with one map, from each landmark they can reach to its distance in links, and read that back.
+
+    The table is `people_distances`; the returned rows list each map's entries by landmark. The default landmarks
+    are those of `social_landmark_distances`.
+    """
+    graph = _graph(spark, data_dir)
+    people = with_distance_maps(graph, inline_table(spark, zip(_landmark_ids(graph, landmarks)), "id bigint"))
+    stored = Namespace(spark, namespace).replace("people_distances", people.withColumnRenamed("id", "person_id"))
+    entries = F.map_entries("distances").cast("array<struct<landmark_id: bigint, hops: int>>")
+    return stored.withColumn("distances", F.sort_array(entries))
+
+
 def social_friend_subgraph(spark: SparkSession, data_dir: str, *, older_than: int = 30) -> DataFrame:
     """The people over a given age who have a friendship among themselves, each with the friends they name."""
     graph = _friendships(spark, data_dir, older_than).drop_isolated()
@@ -103,7 +119,9 @@ def _friendships(spark: SparkSession, data_dir: str, older_than: int) -> Graph:
     return graph.filter_vertices(F.col("age") > older_than).filter_edges(F.col("relationship") == "friend")
 
 
-def _default_landmarks(graph: Graph) -> list[int]:
+def _landmark_ids(graph: Graph, given: Sequence[int] | None) -> list[int]:
+    if given is not None:
+        return sorted(set(given))
     smallest = [row.id for row in graph.vertices.select("id").orderBy("id").take(4)]
     return smallest[:1] + smallest[3:]
 

@@ -61,6 +61,13 @@ SOCIAL_LANDMARK_DISTANCES = f"""
     FROM (SELECT person_id, unnest((SELECT list(landmark_id) FROM landmarks)) AS landmark_id FROM people)
     LEFT JOIN distances USING (person_id, landmark_id)"""
 
+SOCIAL_LANDMARK_MAP = f"""
+    WITH RECURSIVE {_EDGES}, {_DISTANCES}
+    SELECT person_id, first_name, age, coalesce(entries, []) AS distances
+    FROM people LEFT JOIN (
+        SELECT person_id, list(struct_pack(landmark_id, hops) ORDER BY landmark_id) AS entries
+        FROM distances GROUP BY person_id) USING (person_id)"""
+
 SOCIAL_FRIEND_SUBGRAPH = f"""
     WITH {_FRIEND_EDGES}
     SELECT person_id, first_name, age, coalesce(friends, []) AS friends

@@ -11,7 +11,7 @@ from tallyworks.functions.text import initial, starts_with_letter
 from tallyworks.operators.ranking import with_place
 from tallyworks.operators.sketches import distinct_estimate
 from tallyworks.operators.words import count_words, words, words_starting_with
-from tallyworks.sources.tables import read_table, stream_table
+from tallyworks.sources.tables import BATCH_BYTES, read_table, stream_table
 from tallyworks.sources.text_files import read_counts, read_lines, write_counts
 from tallyworks.streaming.endpoints import FolderSink
 from tallyworks.streaming.word_count import WORD_COUNT_SCHEMA, running_word_count
@@ -70,13 +70,15 @@ def mean_length_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("place", F.col("place").cast("int"))
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, output_dir: str | None = None
+) -> DataFrame:
     """The last result of the running word count, with each line of the documents as one message.
 
     Run again with the same `output_dir`, it reads only the files that were added since.
     """
     output_dir = output_dir or new_folder(spark, "word_count_stream")
-    documents = stream_table(spark, data_dir, "documents", spread=True)
+    documents = stream_table(spark, data_dir, "documents", batch_bytes)
     counts = FolderSink(f"{output_dir}/counts", WORD_COUNT_SCHEMA)
     lines = documents.select(F.explode(F.split("text", "\n")).alias("payload"))
     running_word_count(lines, counts).catch_up(f"{output_dir}/checkpoint")
@@ -84,4 +86,4 @@ def word_count_stream(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", spread=True)
+    return read_table(spark, data_dir, "documents")

@@ -4,21 +4,22 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyworks.workspace import new_folder, unique_name
+from tallyworks.workspace import unique_name
 
 DEFAULT_NAMESPACE = "tallyworks"
 
 
 class Namespace:
-    """A namespace, created at `location` if it is missing; by default it goes into the shared folder."""
+    """A namespace, created at `location` if it is missing; by default it goes into the warehouse."""
 
     def __init__(self, spark: SparkSession, name: str = DEFAULT_NAMESPACE, location: str | None = None):
         self.spark = spark
         self.name = _checked(name)
         if not spark.catalog.databaseExists(name):
-            folder = sql_text(location or new_folder(spark, name))
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {folder}")
+            place = f"LOCATION {sql_text(location)}" if location else ""
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {place}")
         self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
 
     def qualified(self, table: str) -> str:
@@ -38,14 +39,28 @@ class Namespace:
         The rows go to a new folder and the name moves only once they are complete. So a failed run leaves
         the earlier result in place, and queries that are still reading that result keep their files.
         """
-        name = self.qualified(table)
-        catalog = self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not a stored result; replacing it would delete its data")
-        folder = f"{self.location}/{unique_name(table)}"
+        self._check_is_replaceable(table)
+        folder = self.new_folder(table)
         rows.write.parquet(folder)
+        return self.point(table, folder, rows.schema)
+
+    def new_folder(self, table: str) -> str:
+        """A path in the namespace's folder that does not exist yet."""
+        return f"{self.location}/{unique_name(_checked(table))}"
+
+    def point(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        """Let a name stand for the Parquet files anywhere under a folder, and read them.
+
+        The name moves in one step. Only if the columns have changed is it dropped and made anew, as the catalog
+        has no other way; no files are lost even then.
+        """
+        self._check_is_replaceable(table)
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name) and self.read(table).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+            return self.read(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return catalog.createTable(name, folder, "parquet", rows.schema)
+        return catalog.createTable(name, folder, "parquet", schema, recursiveFileLookup="true")
 
     def tables(self) -> list[str]:
         """The names of the stored tables, sorted."""
@@ -56,6 +71,11 @@ class Namespace:
         """A stored table's columns, in order, with their types."""
         return dict(self.read(table).dtypes)
 
+    def _check_is_replaceable(self, table: str) -> None:
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not a stored result; replacing it would delete its data")
+
 
 def sql_text(text: str) -> str:
     """`text` as an SQL string literal, for the clauses of DDL that take no parameters."""

@@ -1,6 +1,6 @@
 """CSV files, with or without a header, and delimited lines held in a column."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.arrays import once_per_row
 
+# From names in a header to the names that a job uses.
+ColumnMap = Mapping[str, str]
+
 # RFC 4180: a quote inside a field is doubled, and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -41,17 +44,29 @@ def read_csv_text(spark: SparkSession, path: str, *, sep: str = ",", line_breaks
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, sep: str = ",", line_breaks: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    *,
+    columns: ColumnMap | None = None,
+    optional: Collection[str] = (),
+    sep: str = ",",
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header into typed columns.
+    """Read CSV with a header into typed columns, renamed by `columns` as far as that lists them.
 
-    A declared `schema` picks columns by their names in the header, and a value that does not fit its type
-    becomes null. Without one the types are inferred, at the cost of one more pass. Header lines further
-    down, as concatenated files have them, are no data and do not disturb the inference.
+    A declared `schema` picks columns by those names, and a value that does not fit its type becomes null. Of its
+    columns only the `optional` ones may be missing, and are then left out. Without a schema the types are
+    inferred, at the cost of one more pass. Header lines further down, as concatenated files have them, are no data
+    and do not disturb the inference.
     """
     text = drop_repeated_headers(read_csv_text(spark, path, sep=sep, line_breaks=line_breaks))
+    text = text.toDF(*[(columns or {}).get(name, name) for name in text.columns])
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else infer_types(text)
-    return text.select([_named(name).try_cast(kind).alias(name) for name, kind in types.items()])
+    missing = [name for name in types if name.lower() not in map(str.lower, text.columns)]
+    if lacking := [name for name in missing if name not in optional]:
+        raise ValueError(f"{path} has no column {', '.join(lacking)}; map one of {', '.join(text.columns)} to it")
+    return text.select([_named(name).try_cast(kind).alias(name) for name, kind in types.items() if name not in missing])
 
 
 def read_headerless(spark: SparkSession, path: str, schema: str, *, sep: str = ",") -> DataFrame:

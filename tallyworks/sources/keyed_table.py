@@ -1,123 +1,125 @@
 """A Parquet table with a primary key, into which loads of writes are merged.
 
-Rows are hashed by partition key into buckets. A merge rewrites only the buckets that its load touches, into
-a new folder `version=<n>`, along with a note of the version in which each bucket was last written. The
-folder appears by one rename, so a merge that fails changes nothing and readers never see half of one.
+A merge only appends its load, reduced to one row per key, and a read takes each key's newest row. Compaction is a
+step of its own: it writes the current rows to `version=<n>/rows`, hashed by partition key into buckets and sorted,
+and later loads go beside them. Every folder appears by one rename, so a step that fails changes nothing.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.keyed import PrimaryKey, current_rows, matching
-from tallyworks.session import cores
-from tallyworks.sources.catalog import Namespace, sql_text
+from tallyworks.sources.catalog import Namespace
 from tallyworks.sources.storage import Storage
 from tallyworks.sources.tables import inline_table
 from tallyworks.workspace import checkpoint_measured
 
 BUCKET = "key_bucket"
-MANIFEST = "_buckets.json"
+DEFAULT_BUCKETS = 8
+
+# Fewer loads than this are never worth a compaction.
+MIN_LOADS_TO_COMPACT = 16
 
 
 class KeyedTable:
     """The table at `path`, which takes one writer at a time.
 
-    `buckets` is fixed by the first merge and defaults to the number of cores. Aim at about a gigabyte per
-    bucket: that is the least a merge has to rewrite.
+    `buckets` holds from the next compaction on; without it the table keeps the number it has. A read of one
+    partition opens one bucket, so aim at about a gigabyte each.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: PrimaryKey, buckets: int | None = None):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
-        self._buckets = buckets or cores(spark)
+        self._buckets = buckets
         self._storage = Storage(spark)
-        self._version = max(self._storage.numbers(path, "version"), default=0)
 
     def merge(self, writes: DataFrame) -> None:
-        """Upsert `writes`. The newest write of a key wins, so loads may come late, in any order, and twice."""
-        version, written_in = self._newest()
-        bucket = self._bucket_of([F.col(name) for name in self.key.partition], len(written_in))
+        """Upsert `writes`. The newest write of a key wins, so loads may come late, in any order, and twice.
+
+        A load is stored under a digest of its rows, so one that is replayed after a failure is not written again.
+        """
         load = current_rows(writes.to(StructType.fromDDL(self.schema)), self.key)
-        load, found = checkpoint_measured(load, touched=F.collect_set(bucket))
-        touched = set(found["touched"])
-        if not touched:
+        hashed = F.xxhash64(*load.columns, *map(F.isnull, load.columns))
+        load, found = checkpoint_measured(load, digest=F.hex(F.bit_xor(hashed)))
+        version, name = self._version(), f"loads/{found['rows']}_{found['digest']}"
+        is_replay = any(self._storage.exists(self._folder(number, name)) for number in (version, version - 1))
+        if found["rows"] and not is_replay:
+            with self._storage.publishing(self._folder(version, name)) as folder:
+                load.write.parquet(folder)
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per key, each partition together and in its clustering order."""
+        version = self._version()
+        buckets = self._buckets or self._stored_buckets(version)
+        if version and not self._loads(version) and buckets == self._stored_buckets(version):
             return
-
         # Cutting by ranges of the whole key spreads a very large partition over tasks and keeps it in order.
-        # A key has at most two rows here, the loaded and the stored one, and they meet in this one shuffle.
+        # A key has at most one row from each load, and they meet in this one shuffle.
         layout = [F.col(BUCKET), *self.key.partition, *self.key.clustering_order]
-        both = load.unionByName(self._read(written_in, touched)).withColumn(BUCKET, bucket)
-        merged = current_rows(both.repartitionByRange(*layout), self.key.within(BUCKET))
-
-        manifest = [version + 1 if number in touched else old for number, old in enumerate(written_in)]
+        bucket = self._bucket_of([F.col(name) for name in self.key.partition], buckets)
+        rows = self._rows(version, "rows").withColumn(BUCKET, bucket).repartitionByRange(*layout)
+        merged = current_rows(rows, self.key.within(BUCKET)).sortWithinPartitions(*layout)
         with self._storage.publishing(f"{self.path}/version={version + 1}") as folder:
-            merged.sortWithinPartitions(*layout).write.partitionBy(BUCKET).parquet(folder)
-            self._storage.write_bytes(f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
+            merged.write.partitionBy(BUCKET).parquet(f"{folder}/rows")
+            self._storage.write_bytes(f"{folder}/buckets", str(buckets).encode())
+
+    def compact_if_due(self) -> None:
+        """Compact once the loads have grown as large as the table, which bounds the cost per merged row."""
+        version = self._version()
+        if len(self._loads(version)) >= MIN_LOADS_TO_COMPACT:
+            loaded, compacted = (self._storage.size(self._folder(version, name)) for name in ("loads", "rows"))
+            if loaded >= compacted:
+                self.compact()
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A stream's sink that keeps this table current."""
+        self.merge(batch)
+        self.compact_if_due()
 
     def read(self) -> DataFrame:
         """The current rows. Later merges don't change what the returned DataFrame reads."""
-        _, written_in = self._newest()
-        return self._read(written_in, set(range(len(written_in))))
+        return self._current(self._version(), "rows")
 
     def read_partition(self, **partition_key) -> DataFrame:
-        """The current rows of one partition, given by its whole key, from the files of its bucket alone."""
-        _, written_in = self._newest()
-        types = StructType.fromDDL(self.schema)
+        """The current rows of one partition, given by its whole key, from its bucket and the loads alone."""
+        version, types = self._version(), StructType.fromDDL(self.schema)
         values = [F.lit(partition_key[name]).cast(types[name].dataType) for name in self.key.partition]
-        bucket = self.spark.range(1).select(self._bucket_of(values, len(written_in))).first()[0]
-        return self._read(written_in, {bucket}).where(matching(**partition_key))
+        bucket = self.spark.range(1).select(self._bucket_of(values, self._stored_buckets(version))).first()[0]
+        return self._current(version, f"rows/{BUCKET}={bucket}").where(matching(**partition_key))
 
     def register(self, namespace: Namespace, table: str) -> DataFrame:
-        """Create a catalog table if it is missing, point it at the current buckets and read it."""
-        name = namespace.qualified(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}, {BUCKET} int) USING parquet "
-            f"PARTITIONED BY ({BUCKET}) LOCATION {sql_text(self.path)}"
-        )
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        added = []
-        for number, folder in self._folders(self._newest()[1]).items():
-            partition = f"{BUCKET}={number}"
-            if partition in known:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {sql_text(folder)}")
-            else:
-                added.append(f"PARTITION ({partition}) LOCATION {sql_text(folder)}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        return namespace.read(table).drop(BUCKET)
+        """Compact the table, give that state a name in the catalog and read it."""
+        self.compact()
+        return namespace.point(table, self._folder(self._version(), "rows"), StructType.fromDDL(self.schema))
 
     def superseded_folders(self) -> list[str]:
-        """The bucket folders that later merges have replaced, for a retention job to remove."""
-        newest, written_in = self._newest()
-        return [
-            self._folder(version, number)
-            for version in self._storage.numbers(self.path, "version")
-            if version < newest
-            for number in self._storage.numbers(f"{self.path}/version={version}", BUCKET)
-            if version < written_in[number]
-        ]
-
-    def _newest(self) -> tuple[int, list[int | None]]:
-        """The newest version, and for each bucket the version that holds it, or None while it is empty."""
-        while self._storage.exists(f"{self.path}/version={self._version + 1}"):
-            self._version += 1
-        if not self._version:
-            return 0, [None] * self._buckets
-        return self._version, json.loads(self._storage.read_bytes(f"{self.path}/version={self._version}/{MANIFEST}"))
-
-    def _folder(self, version: int, bucket: int) -> str:
-        return f"{self.path}/version={version}/{BUCKET}={bucket}"
-
-    def _folders(self, written_in: list[int | None]) -> dict[int, str]:
-        return {number: self._folder(version, number) for number, version in enumerate(written_in) if version}
-
-    def _read(self, written_in: list[int | None], buckets: set[int]) -> DataFrame:
-        folders = [folder for number, folder in self._folders(written_in).items() if number in buckets]
+        """The versions that compaction has replaced, for a retention job to remove."""
+        return [f"{self.path}/version={number}" for number in self._storage.numbers(self.path, "version")[:-1]]
+
+    def _version(self) -> int:
+        """How often the table has been compacted."""
+        return max(self._storage.numbers(self.path, "version"), default=0)
+
+    def _folder(self, version: int, name: str) -> str:
+        return f"{self.path}/version={version}/{name}"
+
+    def _stored_buckets(self, version: int) -> int:
+        return int(self._storage.read_bytes(self._folder(version, "buckets"))) if version else DEFAULT_BUCKETS
+
+    def _loads(self, version: int) -> list[str]:
+        folder = self._folder(version, "loads")
+        return [f"{folder}/{name}" for name in self._storage.names(folder) if not name.startswith("_")]
+
+    def _current(self, version: int, compacted: str) -> DataFrame:
+        rows = self._rows(version, compacted)
+        return current_rows(rows, self.key) if self._loads(version) else rows
+
+    def _rows(self, version: int, compacted: str) -> DataFrame:
+        folders = [*filter(self._storage.exists, [self._folder(version, compacted)]), *self._loads(version)]
         if not folders:
             return inline_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     @staticmethod
     def _bucket_of(partition_key: list[Column], buckets: int) -> Column:

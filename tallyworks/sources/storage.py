@@ -47,13 +47,10 @@ class Storage:
         prefix = f"{label}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names(folder) if name.startswith(prefix))
 
-    def is_within(self, path: str, *, entries: int, total_bytes: int) -> bool:
-        """Whether `path` is a file or a flat folder with at most so many entries and bytes."""
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder; 0 if it is missing."""
         system, location = self._locate(path)
-        listing = system.listStatus(location)
-        if len(listing) > entries or any(entry.isDirectory() for entry in listing):
-            return False
-        return sum(entry.getLen() for entry in listing) <= total_bytes
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist."""

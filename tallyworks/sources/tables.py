@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.session import cores
-from tallyworks.sources.storage import Storage
-
 SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz",
@@ -21,6 +18,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
     "input_lines": "line_id bigint, file_name string, line_text string",
     "news_feed": "msg_id bigint, received_at timestamp_ntz, payload string",
+    "count_feed": "msg_id bigint, received_at timestamp_ntz, payload string",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
         o_orderdate timestamp_ntz, o_orderpriority string""",
@@ -47,36 +45,29 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Up to this size a table may have too few Parquet row groups to give every core one.
-SPREAD_BYTES_PER_CORE = 16 * 2**20
+# A stream of files takes no more than this into one batch, which bounds the work that a failure can undo.
+BATCH_BYTES = 16 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema, which spares the job that would look it up in the files.
-
-    Jobs with much work per row ask to `spread` it: a table too small to be scanned by all cores is then
-    dealt out to them. A larger table is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema, which spares the job that would look it up in the files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table's files in place as a stream; see `read_table`."""
-    path = table_path(data_dir, name)
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read all of a table's files in place as a stream, at most `batch_bytes` or one file to a batch."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern but no single file, so the name is given as a pattern.
-    stream = spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
-    return _spread(stream, path) if spread else stream
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def read_input_lines(spark: SparkSession, data_dir: str, file_name: str, *, spread: bool = False) -> DataFrame:
+def read_input_lines(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     """The `line_id` and `line_text` of one of the text files kept in `input_lines`."""
-    lines = read_table(spark, data_dir, "input_lines", spread=spread)
+    lines = read_table(spark, data_dir, "input_lines")
     return lines.where(F.col("file_name") == file_name).select("line_id", "line_text")
 
 
@@ -85,11 +76,3 @@ def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
-
-
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    spark = table.sparkSession
-    width = cores(spark)
-    if Storage(spark).is_within(path, entries=width // 2, total_bytes=width * SPREAD_BYTES_PER_CORE):
-        return table.repartition(width)
-    return table

@@ -13,24 +13,18 @@ def first_arrivals(messages: DataFrame, key: Column, sink: Sink) -> StreamJob:
     The first is the one in the earliest batch and, within it, with the least `received_at` and `msg_id`.
 
     `dropDuplicates` would keep an arbitrary row of a batch and send all rows of a hot key to one task.
-    Instead a running aggregate, which tasks start before the shuffle, remembers for each key which message
-    came first; the state holds no message bodies. In the batch in which a key is new, that aggregate issues
-    a pass for the message's id, and passes meet their messages by that id, which is never hot.
+    Instead a running count, which tasks start before the shuffle, remembers how many messages each key has had;
+    the state holds no message bodies. A key is new if that count equals its number of messages in the batch.
     """
-    this_batch = F.current_timestamp()
-    firsts = (
-        messages.where(key.isNotNull())
-        .withColumn("batch", this_batch)
-        .groupBy(key.alias("key"))
-        .agg(F.min(F.struct("batch", "received_at", "msg_id")).alias("first"))
-    )
-    passes = firsts.where(F.col("first.batch") == this_batch).select("first.msg_id", F.lit(True).alias("passes"))
-    bodies = messages.select("msg_id", key.isNull().alias("passes"), F.struct(*messages.columns).alias("message"))
+    keyed = messages.select(key.alias("key"), F.struct(*messages.columns).alias("message"))
+    totals = keyed.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("so_far"))
+    arrival = F.when(F.col("message").isNotNull(), F.struct("message.received_at", "message.msg_id"))
 
     def hand_on(batch: DataFrame, batch_id: int) -> None:
-        met = batch.groupBy("msg_id").agg(
-            F.bool_or("passes").alias("passes"), F.any_value("message", True).alias("message")
+        met = batch.groupBy("key", F.when(F.isnull("key"), F.col("message.msg_id"))).agg(
+            (F.count("message") == F.max("so_far")).alias("is_new"),
+            F.min_by("message", arrival).alias("first"),
         )
-        sink(met.where("passes").select("message.*"), batch_id)
+        sink(met.where(F.isnull("key") | F.col("is_new")).select("first.*"), batch_id)
 
-    return StreamJob(bodies.unionByName(passes, allowMissingColumns=True), hand_on, "update")
+    return StreamJob(keyed.unionByName(totals, allowMissingColumns=True), hand_on, "update")

@@ -4,43 +4,55 @@ A source gives messages: `msg_id`, `received_at` and a text `payload`. A sink is
 its number. The Kafka endpoints need Spark's Kafka connector on the class path; the others need nothing.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources.storage import Storage
-from tallyworks.sources.tables import inline_table
+from tallyworks.sources.tables import BATCH_BYTES, inline_table
 
 MESSAGE_SCHEMA = "msg_id bigint, received_at timestamp_ntz, payload string"
 
 # The Kafka source's options for assigned partitions, a list of topics and a topic pattern.
 SUBSCRIPTION_KINDS = ("assign", "subscribe", "subscribePattern")
 
+# A stream from Kafka takes no more messages than this into one batch.
+BATCH_MESSAGES = 10_000_000
+
 Sink = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """Messages from Kafka. How `topics` is read depends on `kind`, one of `SUBSCRIPTION_KINDS`."""
+    """Messages from Kafka. How `topics` is read depends on `kind`, one of `SUBSCRIPTION_KINDS`.
+
+    `further_options`, such as those for authentication, go to Spark's Kafka source as they are.
+    """
 
     servers: str
     kind: str
     topics: str
     starting_offsets: str = "earliest"
+    batch_messages: int = BATCH_MESSAGES
+    further_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.kind not in SUBSCRIPTION_KINDS:
             raise ValueError(f"the subscription kind must be one of {', '.join(SUBSCRIPTION_KINDS)}")
         if not self.servers or not self.topics:
             raise ValueError("servers and topics must not be empty")
+        if {name.lower() for name in self.further_options} & {kind.lower() for kind in SUBSCRIPTION_KINDS}:
+            raise ValueError("a source has only one subscription")
 
     def options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             self.kind: self.topics,
             "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(self.batch_messages),
+            **self.further_options,
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -49,14 +61,22 @@ class KafkaSource:
 
 @dataclass(frozen=True)
 class FolderSource:
-    """The rows of the Parquet files that appear anywhere under a folder, from the earliest on."""
+    """The rows of the Parquet files that appear anywhere under a folder, from the earliest on.
+
+    A batch takes at most `batch_bytes`, or one file; with None, all that has arrived. `further_options` go to
+    Spark's file source as they are.
+    """
 
     path: str
     schema: str = MESSAGE_SCHEMA
+    batch_bytes: int | None = BATCH_BYTES
+    further_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         Storage(spark).make_folder(self.path)
-        return spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = spark.readStream.schema(self.schema).options(**{**limit, **self.further_options})
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -82,6 +102,7 @@ class FolderSink:
 
     path: str
     schema: str = MESSAGE_SCHEMA
+    partition_by: tuple[str, ...] = ()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         storage = Storage(batch.sparkSession)
@@ -91,7 +112,7 @@ class FolderSink:
             batch.write.format("noop").mode("append").save()
             return
         with storage.publishing(self._folder(batch_id)) as folder:
-            batch.write.parquet(folder)
+            batch.write.partitionBy(*self.partition_by).parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches, with their `batch_id`."""

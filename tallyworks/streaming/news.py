@@ -90,16 +90,16 @@ def record_entity_history(messages: DataFrame, sink: Sink, recognizer: Recognize
     return StreamJob(stamped, append, "complete")
 
 
-def entity_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+def entity_totals_table(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
     """The table of one current total per entity. Totals never fall, so the greater is the newer."""
-    return KeyedTable(spark, path, TOTALS_SCHEMA, PrimaryKey(partition=("entity",), version=("mentions",)))
+    return KeyedTable(spark, path, TOTALS_SCHEMA, PrimaryKey(partition=("entity",), version=("mentions",)), buckets)
 
 
 def upsert_entity_totals(
     messages: DataFrame, table: KeyedTable, recognizer: Recognizer = capitalized_runs
 ) -> StreamJob:
     """After each batch, replace the stored totals of the entities that the batch mentioned."""
-    return StreamJob(_entity_totals(messages, recognizer), lambda changed, _: table.merge(changed), "update")
+    return StreamJob(_entity_totals(messages, recognizer), table.take_batch, "update")
 
 
 def count_typed_entities(messages: DataFrame, sink: Sink) -> StreamJob:

@@ -1,12 +1,14 @@
 """Backfilling: feeding an archived table to a streaming job, one delivery at a time."""
 
 from collections.abc import Callable
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.storage import Storage
-from tallyworks.streaming.endpoints import FolderSource
+from tallyworks.streaming.endpoints import FolderSink, FolderSource
 from tallyworks.streaming.runner import StreamJob
 
 
@@ -23,7 +25,7 @@ def replay(archive: DataFrame, delivery: Column, build_job: Callable[[DataFrame]
     if not storage.exists(waiting):
         with storage.publishing(waiting) as pending:
             archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
-    job = build_job(FolderSource(inbox, archive.schema.toDDL()).read(spark))
+    job = build_job(FolderSource(inbox, archive.schema.toDDL(), batch_bytes=None).read(spark))
     if storage.names(inbox):
         job.catch_up(checkpoint)
     for number in storage.numbers(waiting, "delivery"):
@@ -31,6 +33,36 @@ def replay(archive: DataFrame, delivery: Column, build_job: Callable[[DataFrame]
         job.catch_up(checkpoint)
 
 
+def catch_up_in_order(
+    arrivals: DataFrame, delivery: Column, build_job: Callable[[DataFrame], StreamJob], folder: str, batch_bytes: int
+) -> None:
+    """Run a streaming job over what is new in `arrivals`, in order of `delivery` number whatever that of the files.
+
+    The new rows are first sorted into folders by that number. Whole deliveries are then handed to the job, which
+    runs whenever they have come to `batch_bytes`. Called again with the same folder, it goes on where it was.
+    """
+    spark = arrivals.sparkSession
+    storage = Storage(spark)
+    waiting, inbox, checkpoint = (f"{folder}/{name}" for name in ("waiting", "inbox", "checkpoint"))
+    sorting = StreamJob(arrivals.withColumn("delivery", delivery), FolderSink(waiting, partition_by=("delivery",)))
+    sorting.catch_up(f"{folder}/sorting_checkpoint")
+    pieces = [
+        (number, batch)
+        for batch in storage.numbers(waiting, "batch_id")
+        for number in storage.numbers(f"{waiting}/batch_id={batch}", "delivery")
+    ]
+
+    job, held = build_job(FolderSource(inbox, arrivals.schema.toDDL(), batch_bytes=None).read(spark)), 0
+    for _, own in groupby(sorted(pieces), itemgetter(0)):
+        if held >= batch_bytes:
+            job.catch_up(checkpoint)
+            held = 0
+        for number, batch in own:
+            storage.move(f"{waiting}/batch_id={batch}/delivery={number}", f"{inbox}/{number}_{batch}")
+            held += storage.size(f"{inbox}/{number}_{batch}")
+    job.catch_up(checkpoint)
+
+
 def by_day(time: str) -> Column:
     """One delivery per calendar day of a time column."""
     return F.unix_date(F.col(time).cast("date"))

@@ -9,6 +9,7 @@ from tallyworks.session import cores, runs_on_one_machine, scoped_settings
 from tallyworks.streaming.endpoints import Sink
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
+PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -27,11 +28,14 @@ class StreamJob:
     sink: Sink
     output_mode: str = "append"
 
-    def start(self, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, checkpoint_dir: str, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start, or resume from the position and state saved in `checkpoint_dir`.
 
         With an `interval` such as "30 seconds" the job runs until it is stopped. Without one it takes what
-        has arrived so far and then ends.
+        has arrived so far and then ends. `state_partitions` overrides the session's number of shuffle
+        partitions; whichever holds at the first start stays for the life of the checkpoint.
         """
         spark = self.stream.sparkSession
         adaptive = {ADAPTIVE: spark.conf.get(ADAPTIVE)}
@@ -43,7 +47,8 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(deliver).trigger(**trigger)
-        with scoped_settings(spark, _state_defaults(spark)):
+        chosen = {PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with scoped_settings(spark, _state_defaults(spark) | chosen):
             return writer.start(checkpointLocation=checkpoint_dir)
 
     def catch_up(self, checkpoint_dir: str) -> None:
@@ -58,10 +63,10 @@ class StreamJob:
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for stream state, as far as the session has not chosen them.
 
-    Each partition of state costs a task and a file in every batch, so there is one per core. On a cluster
-    the state goes into RocksDB, where it may outgrow the executors' heaps. On one machine its files are
-    renamed directly; Hadoop's default way starts several processes for each.
+    On a cluster the state goes into RocksDB, where it may outgrow the executors' heaps, and its partitions do
+    not depend on how many executors happen to be there. On one machine there is a partition per core, as each
+    costs a task and a file in every batch, and files are renamed directly; Hadoop's default way starts several
+    processes for each.
     """
-    wanted = {"spark.sql.shuffle.partitions": str(cores(spark))}
-    wanted |= PLAIN_RENAMES if runs_on_one_machine(spark) else ROCKSDB_STATE
+    wanted = PLAIN_RENAMES | {PARTITIONS: str(cores(spark))} if runs_on_one_machine(spark) else ROCKSDB_STATE
     return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}

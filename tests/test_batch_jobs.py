@@ -8,6 +8,7 @@ import pytest
 
 from tallyworks.operators.documents import find, mentioning, project, values_at
 from tallyworks.plans import cars, films, flights, listings, movies, recommendations, words
+from tallyworks.session import scoped_settings
 from tallyworks.sources.film_corpus import CHARACTER_FIELDS
 from tallyworks.sources.tables import read_table
 from tallyworks.workspace import unique_name
@@ -73,11 +74,31 @@ def test_movie_csv_files_become_named_tables(spark, tmp_path, infer_types):
     (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating,rated_at\n7,1,4.5,\n7,1,,\n7,9,1,\n" * 2)
     (tmp_path / "movie_tags.csv").write_text('user_id,movie_id,tag,tagged_at\n7,1,"two\nlines",2024-01-01T10:00:00\n')
     namespace = unique_name("cinema")
-    report = movies.movie_csv_report(spark, str(tmp_path), infer_types=infer_types, namespace=namespace)
+    report = movies.movie_csv_report(
+        spark, str(tmp_path), line_breaks=["movie_tags"], infer_types=infer_types, namespace=namespace
+    )
     assert rows_of(report) == [(1, ' A, "b" \\', "Crime", 4, 4.5, 1), (2, None, None, 0, None, 0)]
     assert [spark.table(f"{namespace}.{name}").count() for name in ("movies", "ratings", "movie_tags")] == [2, 6, 1]
 
 
+def test_downloaded_movie_files_load_under_their_own_headers_and_in_several_tasks(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("genres,Film,title\nCrime,1,Avo\n")
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n7,1,4.5,-3\n")
+    (tmp_path / "tags.csv").write_text("userId,movieId,tag,timestamp\n" + '7,1," a, b",60\n' * 3000)
+    settings = {"columns": {"movies": {"Film": "movie_id"}}, "namespace": unique_name("cinema")}
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        records = movies.movie_files_import(spark, str(tmp_path), **settings)
+        report = movies.movie_csv_report(spark, str(tmp_path), paths={"movie_tags": f"{tmp_path}/tags.csv"}, **settings)
+    assert rows_of(records.groupBy(*records.columns).count()) == [
+        ("movies", 1, None, "Avo", "Crime", None, None, None, 1),
+        ("ratings", 1, 7, None, None, 4.5, None, -3, 1),
+        ("tags", 1, 7, None, None, None, " a, b", 60, 3000),
+    ]
+    assert rows_of(report) == [(1, "Avo", "Crime", 1, 4.5, 3000)]
+    for table in ("imported_tags", "movie_tags"):
+        assert len(spark.table(f"{settings['namespace']}.{table}").inputFiles()) > 3
+
+
 def test_files_without_a_declared_schema_or_a_header(spark, tmp_path):
     (tmp_path / "cars.csv").write_text("mpg,automatic,make\n18.9,1,Avo\n17,,\n")
     (tmp_path / "ratings.dat").write_text("1,2,3\n1,2,4\n")

@@ -1,14 +1,15 @@
 """Features, splits, linear models and clusters, by their defining properties and by held-out accuracy."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tallyworks.ml import inner_product
-from tallyworks.ml.clustering import silhouettes
+from tallyworks.ml import clustering
+from tallyworks.ml.clustering import kmeans, silhouettes
 from tallyworks.ml.features import HASHED_SLOTS
 from tallyworks.ml.linear import ElasticNet, fit_linear
 from tallyworks.ml.metrics import classification_metrics
@@ -16,7 +17,7 @@ from tallyworks.ml.split import mark_test_rows
 from tallyworks.plans import cars, clusters, reviews
 from tallyworks.sources.delimited import write_csv
 from tallyworks.sources.tables import inline_table, read_table
-from tests.support import assert_same_rows, rows_of, sample_dir, write_tables
+from tests.support import assert_same_rows, final_plan, rows_of, sample_dir, write_tables
 
 SAMPLES = ["sf0.01", "odd"]
 
@@ -141,9 +142,35 @@ def test_without_a_penalty_a_planted_function_is_found(spark):
         clusters.crime_clusters,
     ]
 )
-def test_fitting_on_nothing_is_a_plain_error(spark, tmp_path, job):
+def test_jobs_without_usable_rows_return_none(spark, tmp_path, job):
+    found = job(spark, write_tables(tmp_path, cars=[(1,)], input_lines=[]))
+    assert not found.collect()
+
+
+def test_summaries_without_usable_rows_are_one_row_of_nulls(spark, tmp_path):
+    data_dir = write_tables(tmp_path, cars=[])
+    assert rows_of(cars.car_regression_summary(spark, data_dir)) == [(0, *[None] * 6)]
+    assert rows_of(cars.car_gearbox_metrics(spark, data_dir)) == [(0, *[None] * 4)]
+
+
+def test_fitting_on_nothing_is_a_plain_error(spark):
+    nothing = inline_table(spark, [], "x double, y double, point array<double>")
     with pytest.raises(ValueError, match="no rows to train on"):
-        job(spark, write_tables(tmp_path, cars=[], input_lines=[]))
+        fit_linear(nothing, "y", ["x"], ElasticNet())
+    with pytest.raises(ValueError, match="no rows to train on"):
+        kmeans(nothing, 2)
+
+
+def test_models_read_csv_files_under_their_own_headers_and_without_ids(spark, tmp_path):
+    measures = read_table(spark, sample_dir("sf0.001"), "cars").drop("car_id").withColumnRenamed("c_ratio", "CRatio")
+    write_csv(measures, str(tmp_path / "cars"))
+    fitted = cars.car_mpg_regression(spark, "unused", csv_path=str(tmp_path / "cars"), columns={"CRatio": "c_ratio"})
+    assert fitted.where("r2 > 0.8").select("car_id").distinct().count() == measures.dropna().count()
+
+    (tmp_path / "crime.csv").write_text("D,C,B,A\n1,1,1,1\n1,1,1,2\n9,9,9,9\n1,NA,1,0\n")
+    columns = dict(zip("ABCD", clusters.CRIME_RATES, strict=True))
+    found = clusters.crime_clusters(spark, "unused", csv_path=str(tmp_path / "crime.csv"), columns=columns)
+    assert rows_of(found, "cluster", "centre") == [(0, [1.5, 1, 1, 1]), (0, [1.5, 1, 1, 1]), (1, [9, 9, 9, 9])]
 
 
 def test_review_tokens_skip_invalid_lines(spark, tmp_path):
@@ -191,14 +218,16 @@ def test_sentiment_settings_take_effect(spark, tmp_path):
     assert 0.1 < bad < 0.5 < good < 0.9
 
 
-@pytest.mark.parametrize("block_bytes", [inner_product.BLOCK_BYTES, 200])
-def test_silhouettes_equal_the_definition(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(inner_product, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("array_bytes", [clustering.ARRAY_BYTES, 400])
+def test_silhouettes_equal_the_definition(spark, monkeypatch, array_bytes):
+    monkeypatch.setattr(clustering, "ARRAY_BYTES", array_bytes)
     chance = np.random.default_rng(2)
     points = np.vstack([chance.normal(size=(80, 3)) + 1000, np.full((6, 3), 0.1), [[5, 5, 5]]])
     labels = np.array([*chance.integers(0, 12, 80), 20, 20, 20, 21, 21, 21, 22])
     rows = zip(range(len(points)), labels.tolist(), points.tolist(), strict=True)
-    found = rows_of(silhouettes(inline_table(spark, rows, "id bigint, cluster int, point array<double>")))
+    scored = silhouettes(inline_table(spark, rows, "id bigint, cluster int, point array<double>"))
+    assert not re.search("Arrow|Python|Join", final_plan(scored))
+    found = rows_of(scored)
     assert [row[2] for row in found] == pytest.approx(brute_silhouettes(points, labels), abs=1e-9)
 
 

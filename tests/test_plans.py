@@ -5,12 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.graph import components
+from tallyworks.graph.pagerank import pagerank
+from tallyworks.graph.paths import landmark_distances, shortest_paths
 from tallyworks.graph.property_graph import Graph
+from tallyworks.graph.triangles import triangle_counts
+from tallyworks.ml.rating_model import RatingModel
 from tallyworks.operators import joins
 from tallyworks.operators.joins import RepeatedJoin, look_up
 from tallyworks.plans import all_jobs
-from tallyworks.session import scoped_settings
-from tests.support import final_plan, sample_dir
+from tallyworks.session import cores, scoped_settings
+from tests.support import (
+    WITHOUT_ADAPTIVE_HELP,
+    final_plan,
+    largest_partition,
+    rows_of,
+    sample_dir,
+    shuffles_a_cache,
+    write_tables,
+)
 
 JOBS = all_jobs()
 
@@ -133,3 +146,49 @@ def test_a_repeated_join_is_broadcast_only_within_the_limit(spark):
 
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert is_broadcast(10) and not is_broadcast(1000)
+
+
+@pytest.mark.parametrize("with_hub", [False, True])
+def test_ten_iterations_never_shuffle_the_cached_links(spark, hub_links, monkeypatch, checkpointed_plans, with_hub):
+    monkeypatch.setattr(joins, "MIN_PARTITION_ROWS", 20_000)
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(8 * cores(spark))}):
+        pagerank(Graph.from_edges(hub_links if with_hub else hub_links.where("src != 1")), iterations=10)
+    loop = checkpointed_plans[-1]
+    assert loop.count("InMemoryTableScan") >= 10 and ("_lane" in loop) == with_hub
+    assert not shuffles_a_cache(loop)
+
+
+def test_the_check_for_a_shuffled_cache_can_fail(spark):
+    cached = spark.range(9).persist()
+    assert shuffles_a_cache(final_plan(cached.where("id > 1").repartition(3, "id")))
+    cached.unpersist()
+
+
+def test_a_landmark_search_shuffles_only_what_its_frontier_reaches(spark, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(joins, "MIN_PARTITION_ROWS", 30)
+    chain = Graph(spark.range(61), spark.range(60).selectExpr("id + 1 src", "id dst"))
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert rows_of(landmark_distances(chain, spark.range(1))) == [(vertex, 0, vertex) for vertex in range(61)]
+    assert checkpointed_plans[-1].count("ENSURE_REQUIREMENTS") == 2 and not shuffles_a_cache(checkpointed_plans[-1])
+
+
+def test_the_joins_of_searches_components_and_triangles_split_their_hubs(spark, hub_links, checkpointed_plans):
+    star = Graph(spark.range(90_000), hub_links, closed=True)
+    rim = spark.range(0, 90_000, 3).selectExpr("id src", "id + 3 dst")
+    with scoped_settings(spark, AS_IF_LARGE):
+        leaders = spark.range(9).selectExpr("id", "0 leader")
+        assert "skew=true" in final_plan(components._renamed(hub_links, "src", leaders))
+        assert "skew=true" in final_plan(triangle_counts(Graph.from_edges(hub_links.union(rim))))
+        assert "skew=true" in final_plan(shortest_paths(star, F.col("id") % 3 == 1, F.col("id") == 2))
+        assert "skew=true" in checkpointed_plans[-1]
+
+
+def test_a_hot_movie_is_spread_when_it_meets_its_title_or_its_factors(spark, tmp_path):
+    data_dir = write_tables(tmp_path, movies=[(7, "Hit")])
+    tags = spark.range(9000, numPartitions=16).selectExpr("1L user_id", "7L movie_id", "'math' tag")
+    tags.write.parquet(f"{data_dir}/movie_tags.parquet")
+    factors = spark.range(9000).selectExpr("id", "array(1d) vector")
+    with scoped_settings(spark, WITHOUT_ADAPTIVE_HELP | {"spark.sql.files.maxPartitionBytes": "1m"}):
+        predicted = RatingModel(factors, factors).predict(spark.range(9000).selectExpr("id user", "7 item"))
+        assert largest_partition(predicted.where("prediction = 1")) < 3000
+        assert largest_partition(JOBS["movies_by_tag"](spark, data_dir)) < 3000

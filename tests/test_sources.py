@@ -12,8 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tallyworks.plans.listings import listings_append
-from tallyworks.session import cores, scoped_settings
-from tallyworks.sources import tables
+from tallyworks.session import scoped_settings
 from tallyworks.sources.catalog import Namespace
 from tallyworks.sources.collection import Collection
 from tallyworks.sources.delimited import read_csv, read_csv_text, read_headerless, split_fields, write_csv
@@ -168,11 +167,22 @@ def test_writers_refuse_a_folder_that_exists(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
 
 
-def test_only_small_tables_are_spread(spark, tmp_path, monkeypatch):
-    data_dir = write_tables(tmp_path, documents=[(n, "text") for n in range(100)])
-    assert read_table(spark, data_dir, "documents", spread=True).rdd.getNumPartitions() == cores(spark)
-    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 1)
-    assert read_table(spark, data_dir, "documents", spread=True).rdd.getNumPartitions() == 1
+def test_named_tables_lie_in_the_warehouse_and_move_without_being_dropped(spark, monkeypatch):
+    store = Namespace(spark, unique_name("shop"))
+    assert store.location.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    earlier, statements = store.replace("totals", spark.range(1)), []
+    monkeypatch.setattr(spark, "sql", lambda text, run=spark.sql: statements.append(text) or run(text))
+    assert rows_of(store.replace("totals", spark.range(5, 6))) == rows_of(store.read("totals")) == [(5,)]
+    assert rows_of(earlier) == [(0,)] and not any("DROP" in text for text in statements)
+
+
+def test_headers_are_mapped_and_a_missing_column_is_named(spark, tmp_path):
+    path = file_with(tmp_path, "a.csv", "the.Stars,movieId\n4,1\nthe.Stars,movieId\n")
+    columns = {"movieId": "movie_id", "the.Stars": "stars"}
+    loaded = read_csv(spark, path, "movie_id int, stars int, at int", columns=columns, optional=["at"])
+    assert rows_of(loaded) == [(1, 4)]
+    with pytest.raises(ValueError, match="no column movie_id"):
+        read_csv(spark, path, "movie_id int")
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

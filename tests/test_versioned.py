@@ -11,7 +11,9 @@ from tallyworks.operators import cells, keyed
 from tallyworks.plans import cells as cell_jobs
 from tallyworks.plans import races
 from tallyworks.session import scoped_settings
+from tallyworks.sources import keyed_table
 from tallyworks.sources.catalog import Namespace
+from tallyworks.sources.cell_store import CellStore
 from tallyworks.sources.storage import Storage
 from tallyworks.sources.tables import SCHEMAS, inline_table
 from tallyworks.workspace import unique_name
@@ -149,33 +151,75 @@ def test_merging_is_free_of_order_cuts_and_repeats(spark, tmp_path):
     expected = sorted({row[1:4]: row for row in sorted(rows, key=lambda row: (row[7], row[0]))}.values())
     chance.shuffle(rows)
     for load in (rows[:3], rows[100:], [], rows[3:120], rows[:50]):
-        races.results_table(spark, str(tmp_path), buckets=chance.randint(3, 9)).merge(writes_table(spark, load))
+        table = races.results_table(spark, str(tmp_path), buckets=chance.randint(3, 9))
+        table.merge(writes_table(spark, load))
+        if len(load) >= 100:
+            table.compact()
     assert rows_of(races.results_table(spark, str(tmp_path)).read()) == expected
 
 
-def test_a_merge_rewrites_and_a_partition_read_opens_one_bucket_only(spark, tmp_path):
+def test_a_merge_writes_only_its_load_and_a_replay_nothing(spark, tmp_path):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    table = races.results_table(spark, str(tmp_path))
+    table.merge(writes_table(spark, [write(n, 1, "old", race=f"race {n}") for n in range(5000)]))
+    table.compact()
+    before = rows_written()
+    scattered = writes_table(spark, [write(9000 + n, 1, "new", race=f"race {n * 100}") for n in range(50)])
+    table.merge(scattered)
+    table.merge(scattered.union(scattered).repartition(3))
+    assert rows_written() == before + 50
+    assert dict(table.read().groupBy("cyclist_name").count().collect()) == {"old": 4950, "new": 50}
+
+
+def test_a_stream_compacts_only_when_its_loads_outweigh_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_LOADS_TO_COMPACT", 2)
+    table, compactions = races.results_table(spark, str(tmp_path)), []
+    for number, size in enumerate([3000, 1, 1, 1]):
+        table.take_batch(writes_table(spark, [write(number, rank, "x") for rank in range(size)]), number)
+        compactions.append(len(table.superseded_folders()))
+    assert compactions == [0, 1, 1, 1] and table.read().count() == 3000
+
+
+def test_a_partition_read_opens_one_bucket_and_the_later_loads_only(spark, tmp_path):
     store = Namespace(spark, unique_name("cycling"), str(tmp_path / "a store"))
     table = races.results_table(spark, f"{store.location}/results", buckets=4)
     table.merge(writes_table(spark, [write(n, 1, "old", race=f"race {n}") for n in range(30)]))
-    before = table.read()
-    table.register(store, "results")
+    before = table.register(store, "results")
     table.merge(writes_table(spark, [write(99, 1, "new", race="race 3")]))
 
-    assert sorted("version=2" in file for file in table.read().inputFiles()) == [False, False, False, True]
-    partition = table.read_partition(race_year=2015, race_name="race 3")
-    assert len(partition.inputFiles()) == 1 and rows_of(partition, "cyclist_name") == [("new",)]
+    partition = races.results_table(spark, table.path).read_partition(race_year=2015, race_name="race 3")
+    assert len(table.read().inputFiles()) == 5
+    assert len(partition.inputFiles()) == 2 and rows_of(partition, "cyclist_name") == [("new",)]
+    assert rows_of(table.read()) == rows_of(table.register(store, "results"))
     assert rows_of(before, "cyclist_name") == [("old",)] * 30
-    assert rows_of(table.register(store, "results")) == rows_of(table.read())
-    assert "PartitionFilters: [isnotnull(key_bucket" in final_plan(store.read("results").where("key_bucket = 1"))
-    (superseded,) = table.superseded_folders()
-    assert superseded.endswith("/version=1/" + partition.inputFiles()[0].split("/")[-2])
+    assert "Exchange" not in final_plan(table.read())
+    assert table.superseded_folders() == [f"{table.path}/version={number}" for number in (0, 1)]
+
+
+def test_cells_are_read_back_from_the_table_into_which_they_were_put(spark, tmp_path):
+    store = CellStore(Namespace(spark, unique_name("store")), retention={("customer", "order"): 2})
+    store.put(puts_table(spark, [put(1, "k", "order:numb", "a"), put(2, "t", "addr:city", "Avo")]))
+    assert rows_of(store.get("customer", "k"), "cell_value") == [("a",)]
+    store.put(puts_table(spark, [put(n, "k", "order:numb", value) for n, value in [(4, "c"), (3, "b"), (4, "c")]]))
+    assert rows_of(store.get("customer", "k", versions=5), "version_no", "cell_value") == [(1, "c"), (2, "b")]
+    assert rows_of(store.scan("customer", start="l"), "cell_value") == [("Avo",)]
+    assert rows_of(store.scan("customer", ["order"]), "cell_value") == [("c",)]
+
+    data_dir = write_tables(tmp_path, race_writes=[write(1, 5, "Bel"), write(2, 5, None), write(1, 5, "Bel")])
+    appended = cell_jobs.cells_from_records(spark, data_dir, namespace=store.namespace.name)
+    assert rows_of(appended) == [(1, "rider", "name", "2015|A/B 100%|5", "Bel")]
+    assert rows_of(cells.latest_cells(store.log()), "cell_value") == [("Avo",), ("Bel",), ("c",)]
 
 
 def test_a_large_race_is_spread_over_files_and_stays_in_order(spark, tmp_path):
     ranks = random.Random(2).sample(range(4000), 4000)
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        races.results_table(spark, str(tmp_path)).merge(writes_table(spark, [write(n, n, "x") for n in ranks]))
-    files = [pq.read_table(file)["race_rank"].to_pylist() for file in sorted(tmp_path.rglob("part-*.parquet"))]
+        table = races.results_table(spark, str(tmp_path))
+        table.merge(writes_table(spark, [write(n, n, "x") for n in ranks]))
+        table.compact()
+    files = [pq.read_table(file)["race_rank"].to_pylist() for file in sorted(tmp_path.glob("*/rows/*/*.parquet"))]
     assert max(map(len, files)) < 1000
     assert sum(files, []) == sorted(ranks)
 
