@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType
 from tokenizers import Regex, pre_tokenizers
 
 from tallyworks.llm.text import binary_column, bytes_and_offsets, or_empty, portions
@@ -89,16 +90,19 @@ def _replace_column(
     df: DataFrame, old: str, new: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
     df = df if new == old else df.drop(new)
+    position = df.columns.index(old)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch[old]
+            values = batch.column(position)
             sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
             for rows in portions(sizes, PORTION_BYTES):
-                yield batch[rows].append_column(new, convert(values[rows])).remove_column(position)
+                yield batch[rows].set_column(position, f"column{position}", convert(values[rows]))
 
-    position = df.columns.index(old)
-    return df.mapInArrow(replace, StructType(df.drop(old).schema.fields[:]).add(new, kind))
+    # `mapInArrow` cannot take every column name, so the columns go by number.
+    numbered = df.toDF(*[f"column{number}" for number in range(len(df.columns))])
+    schema = numbered.withColumn(f"column{position}", F.lit(None).cast(kind)).schema
+    return numbered.mapInArrow(replace, schema).toDF(*[new if name == old else name for name in df.columns])
 
 
 @dataclass(frozen=True)

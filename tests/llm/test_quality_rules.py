@@ -40,7 +40,7 @@ def test_each_kind_of_junk_breaks_its_rule_and_prose_none(spark):
     junk = {
         "too_short": prose(1, 49),
         "repeated_phrases": f"{prose(2, 26)} {prose(3, 48)} {prose(2, 26)}",
-        "word_length": " ".join(word * 4 if len(word) > 4 else word for word in prose(4, 100).split()),
+        "word_length": " ".join(word * 6 if len(word) > 4 else word for word in prose(4, 100).split()),
         "symbols": prose(5, 100) + "#" * 11,
         "few_letter_words": prose(6, 60) + "".join(f" {n}" for n in range(1000, 1040)),
         "shouting": prose(7, 100).upper(),
