@@ -9,10 +9,11 @@ whose members propose each other for their lists:
   the others in its cluster do, and all of the hub's links meet, block by block.
 
 An audit compares a sample of vectors with all rows. The search ends when the links have settled and the audited
-recall is high enough; while it is not, fresh hyperplanes bring in new neighbours. Equal vectors take part once.
-Links between different vectors are held one by one, so a cluster of near copies costs as much as it has links.
+recall is high enough; if they settle too early, fresh hyperplanes bring in new neighbours. Equal vectors take part
+once, and so does a crowd of nearly equal ones (see `bundles`). The links among all others are held one by one.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite
-from tallyworks.llm.records import one_row_per_id, with_components, with_originals
-from tallyworks.operators.skew import spread_join
-from tallyworks.tasks import as_lists, as_matrix, in_chunks, ship_with_tasks
+from tallyworks.llm.bundles import BLOCK_SIZE, cosine_bounds, count_member_links, sign_codes, unit_vectors, with_bundles
+from tallyworks.llm.records import one_row_per_id, with_components
+from tallyworks.operators.skew import Lanes, spread_join
+from tallyworks.tasks import in_chunks, ship_with_tasks
 from tallyworks.workspace import snapshot
 
 ship_with_tasks(__name__)
@@ -34,9 +36,6 @@ ship_with_tasks(__name__)
 HYPERPLANE_SETS = 12
 CELL_SIZE = 64
 
-# A meeting with more members is cut into blocks of about this size.
-BLOCK_SIZE = 256
-
 # The links have settled when no more than this share of the linked vectors gained one in an iteration.
 SETTLED_SHARE = 0.001
 
@@ -58,10 +57,10 @@ DEFAULT_SEARCH = Search()
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`members` gives each `id` its `original`, the smallest id with an equal label and vector.
+    """`members` gives each `id` its `n_links` and its `original`, the smallest id of its copies or of its bundle.
 
-    `links` joins originals, as `src`, `dst` and `cosine`, in both directions. `recall` is the share of its true
-    links that an audited vector has found, on average.
+    `links` joins the originals whose members link, as `src` and `dst`, in both directions. `recall` is the share of
+    its true links that an audited original has found, on average.
     """
 
     members: DataFrame
@@ -82,10 +81,7 @@ def near_duplicate_vectors(
     See `neighbour_graph` for the rows that link with nothing or are left out.
     """
     graph = neighbour_graph(rows, search, key=key, vector=vector, label=label)
-    weights = snapshot(graph.members.groupBy("original").count())
-    reached = spread_join(graph.links, weights.toDF("dst", "count"), "dst").select("src", "count")
-    degrees = weights.union(reached).groupBy("original").agg((F.sum("count") - 1).alias("n_links"))
-    labelled = spread_join(with_components(graph.members, graph.links), snapshot(degrees), "original")
+    labelled = with_components(graph.members, graph.links)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     recall = F.lit(graph.recall).alias("audited_recall")
     return labelled.select(F.col("id").alias(key), "n_links", "component_id", kept, recall)
@@ -110,15 +106,42 @@ def neighbour_graph(
     space = F.xxhash64("label", F.size("vector"))
     digest = F.when(is_usable, F.struct(F.xxhash64(space, "vector").alias("a"), F.xxhash64("vector", space).alias("b")))
     records = one_row_per_id(rows.select(*named)).withColumns({"space": space, "digest": digest})
-    members = snapshot(with_originals(snapshot(records.select("id", "digest"))).drop("digest"))
-    distinct = records.dropna(subset="digest").groupBy("digest", "space")
-    nodes = snapshot(distinct.agg(F.min("id").alias("id"), F.first("vector").alias("vector")).drop("digest"))
-
+    copies = records.dropna(subset="digest").groupBy("digest", "space")
+    distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
+    vectors, nodes = with_bundles(snapshot(distinct), search.threshold, search.seed)
+
+    possible, recall = _descend(nodes, search)
+    counted, links = _count_links(vectors, possible, search)
+    lanes = Lanes.from_counts(vectors.select("digest", "weight"))
+    members = spread_join(records.select("id", "digest"), counted, "digest", "left", lanes).select(
+        "id", F.coalesce("node", "id").alias("original"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+    return NeighbourGraph(snapshot(members), links, recall)
+
+
+def _count_links(vectors: DataFrame, possible: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """Each vector's `digest`, `node` and `n_links`, and those of the possible links between nodes that are real."""
+    is_sure = F.col("least") >= search.threshold
+    links, unsure = (possible.where(condition).select("src", "dst") for condition in (is_sure, ~is_sure))
+    weights = snapshot(vectors.groupBy("node").agg(F.sum("weight").alias("n")))
+    reached = spread_join(links, weights.toDF("dst", "n"), "dst").select("src", "n")
+    degrees = weights.union(reached).groupBy("node").agg((F.sum("n") - 1).alias("n_links"))
+    counted = spread_join(vectors, degrees, "node", lanes=Lanes.from_counts(weights))
+    if not unsure.isEmpty():
+        found = snapshot(count_member_links(unsure, vectors, search.threshold))
+        links = snapshot(links.union(found.select("src", "dst").distinct()))
+        counted = counted.join(found.groupBy("id").agg(F.sum("n").alias("more")), "id", "left")
+        counted = counted.withColumn("n_links", F.col("n_links") + F.coalesce("more", F.lit(0)))
+    return counted.select("digest", "node", "n_links"), links
+
+
+def _descend(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
+    """The pairs of nodes that may link, with the `least` and the greatest `cosine` of their members; and the recall."""
     audit = _Audit(nodes, search)
-    edges, recall = None, 0.0
+    edges, recall, has_stalled = None, 0.0, False
     for number in range(search.max_iterations):
         seats = []
-        if edges is None or recall < search.min_recall:
+        if edges is None or (has_stalled and recall < search.min_recall):
             seats.append(_cell_seats(nodes, audit.centres, (search.seed, number)))
         if edges is not None:
             seats += [_neighbour_seats(edges, number, search), _hub_seats(edges, number, search)]
@@ -128,12 +151,13 @@ def neighbour_graph(
         links = edges.where(F.col("cosine") >= search.threshold)
         newest = links.groupBy("src").agg(F.max("iteration").alias("iteration"))
         linked, changed = newest.agg(F.count("*"), F.count_if(F.col("iteration") == number)).first()
-        recall = audit.recall(links)
-        if number and recall >= search.min_recall and changed <= SETTLED_SHARE * linked:
+        recall, is_settled = audit.recall(links), number > 0 and changed <= SETTLED_SHARE * linked
+        if is_settled and recall >= search.min_recall:
             break
+        has_stalled |= is_settled
     if recall < search.min_recall:
         raise RuntimeError(f"the audited recall is only {recall:.3f} after {search.max_iterations} iterations")
-    return NeighbourGraph(members, links.select("src", "dst", "cosine"), recall)
+    return links, recall
 
 
 class _Audit:
@@ -141,17 +165,16 @@ class _Audit:
 
     def __init__(self, nodes: DataFrame, search: Search):
         sample = nodes.orderBy(F.xxhash64("id", F.lit(search.seed))).limit(search.audit_size).toArrow()
-        queries = {space: (ids, units) for space, ids, units in _by_space(sample)}
+        queries = dict(_by_space(sample))
         shipped = nodes.sparkSession.sparkContext.broadcast(queries)
         counts = nodes.mapInArrow(
             lambda batches: _count_true_links(batches, shipped.value, search.threshold), "src bigint, n bigint"
         )
         self._truth = snapshot(counts.groupBy("src").agg(F.sum("n").alias("true_links")))
-        lengths = {units.shape[1] for _, units in queries.values()}
-        self.centres = {
-            length: np.vstack([units for _, units in queries.values() if units.shape[1] == length]).mean(axis=0)
-            for length in lengths
-        }
+        by_length = defaultdict(list)
+        for _, units, _ in queries.values():
+            by_length[units.shape[1]].append(units)
+        self.centres = {length: np.vstack(units).mean(axis=0) for length, units in by_length.items()}
 
     def recall(self, links: DataFrame) -> float:
         """1 if no vector of the sample has a link."""
@@ -162,28 +185,21 @@ class _Audit:
 
 def _cell_seats(nodes: DataFrame, centres: dict[int, np.ndarray], seed: tuple[int, int]) -> DataFrame:
     """Seat each vector in its cell under each set of hyperplanes. They pass through the vectors' estimated centre."""
-
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array, depths: pa.Array) -> pa.Array:
-        codes, depths = np.zeros((len(vectors), HYPERPLANE_SETS), dtype=np.int64), depths.to_numpy()
-        lengths = vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths).tolist():
-            units = _units(vectors.filter(lengths == length)) - centres.get(length, 0.0)
-            for bit in range(depths.max()):
-                normals = np.random.default_rng([*seed, bit]).normal(size=(length, HYPERPLANE_SETS))
-                codes[lengths == length] |= (units @ normals > 0).astype(np.int64) << bit
-        return as_lists((codes & (1 << depths[:, None]) - 1).ravel(), HYPERPLANE_SETS)
-
+    cells = sign_codes(F.col("vector"), F.col("depth"), HYPERPLANE_SETS, seed, centres)
     depth = F.greatest(F.ceil(F.log2(F.count("*") / CELL_SIZE)), F.lit(0))
     deep = spread_join(nodes, snapshot(nodes.groupBy("space").agg(depth.alias("depth"))), "space")
-    placed = deep.select("id", "space", "depth", F.posexplode(cells("vector", "depth")).alias("set", "cell"))
+    placed = deep.select("id", "space", "depth", F.posexplode(cells).alias("set", "cell"))
     needed = placed.where((F.col("depth") > 0) | (F.col("set") == 0))
     return needed.select(F.xxhash64("space", "set", "cell").alias("meeting"), "id", F.lit(False).alias("is_thorough"))
 
 
 def _neighbour_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
-    """Seat each vector's nearest neighbours and reverse neighbours together, if the last iteration changed them."""
-    nearest = edges.where(F.col("place") <= search.neighbours).select("src", "dst", "iteration")
+    """Seat each vector's neighbours and reverse neighbours together, if the last iteration changed them.
+
+    Of an enlarged list only the nearest links take part, and the near misses, which lead out of its cluster.
+    """
+    is_followed = (F.col("place") <= search.neighbours) | (F.col("cosine") < search.threshold)
+    nearest = edges.where(is_followed).select("src", "dst", "iteration")
     around = nearest.union(nearest.select("dst", "src", "iteration"))
     hosts = around.where(F.col("iteration") == number - 1).select("src").distinct()
     seats = spread_join(around, hosts, "src", "left_semi")
@@ -210,16 +226,17 @@ def _hold_meetings(seats: DataFrame, nodes: DataFrame, search: Search) -> DataFr
     partners = F.when(F.col("is_thorough"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     seated = seats.withColumn("partner", F.explode(partners)).withColumns(tile).repartition("meeting", *tile)
-    members = F.collect_list(F.struct("id", "block", "vector")).alias("members")
+    members = F.collect_list(F.struct("id", "block", "radius", "vector")).alias("members")
     tiles = seated.groupBy("meeting", "space", *tile).agg(members)
     return tiles.select("members").mapInArrow(
-        partial(_compare_members, search=search), "src bigint, dst bigint, cosine double"
+        partial(_compare_members, search=search), "src bigint, dst bigint, least double, cosine double"
     )
 
 
 def _best_lists(edges: DataFrame, search: Search) -> DataFrame:
     """Keep all links and the nearest others of each `src`, with their `place` and the `iteration` that found them."""
-    distinct = edges.groupBy("src", "dst").agg(F.max("cosine").alias("cosine"), F.min("iteration").alias("iteration"))
+    bounds = [F.max(name).alias(name) for name in ("least", "cosine")]
+    distinct = edges.groupBy("src", "dst").agg(*bounds, F.min("iteration").alias("iteration"))
     nearest_first = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
     misses = F.count_if(F.col("cosine") < search.threshold).over(nearest_first)
     placed = distinct.withColumns({"place": F.row_number().over(nearest_first), "misses": misses})
@@ -230,43 +247,38 @@ def _compare_members(batches: Iterator[pa.RecordBatch], search: Search) -> Itera
     def meetings() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for meeting in batch["members"]:
-                ids, blocks, vectors = meeting.values.flatten()
-                yield _proposals(ids.to_numpy(), blocks.to_numpy(), _units(vectors), search)
+                yield _proposals(meeting.values, search)
 
     return in_chunks(meetings(), BLOCK_SIZE**2)
 
 
-def _proposals(ids: np.ndarray, blocks: np.ndarray, units: np.ndarray, search: Search) -> pa.RecordBatch:
+def _proposals(members: pa.StructArray, search: Search) -> pa.RecordBatch:
     """Each member's links and nearest others: within the block if there is one, and otherwise across the two."""
+    ids, blocks, radii = (members.field(name).to_numpy() for name in ("id", "block", "radius"))
+    units = unit_vectors(members.field("vector"))
     cosines = units @ units.T
-    cosines = np.maximum(cosines, cosines.T)
+    least, most = cosine_bounds(np.maximum(cosines, cosines.T), radii, radii)
     sides = blocks if blocks.min() < blocks.max() else ids
-    cosines[sides[:, None] == sides] = -np.inf
-    bar = np.sort(cosines, axis=1)[:, -min(search.neighbours, len(ids)), None]
-    src, dst = np.nonzero(cosines >= np.clip(bar, -2, search.threshold))
-    return pa.record_batch({"src": ids[src], "dst": ids[dst], "cosine": cosines[src, dst]})
+    most[sides[:, None] == sides] = -np.inf
+    bar = np.sort(most, axis=1)[:, -min(search.neighbours, len(ids)), None]
+    src, dst = np.nonzero(most >= np.clip(bar, -2, search.threshold))
+    return pa.record_batch({"src": ids[src], "dst": ids[dst], "least": least[src, dst], "cosine": most[src, dst]})
 
 
 def _count_true_links(batches: Iterator[pa.RecordBatch], queries: dict, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), BLOCK_SIZE * 8):
-            for space, ids, units in _by_space(batch.slice(start, BLOCK_SIZE * 8), among=queries):
-                asked, asked_units = queries[space]
-                counts = ((asked_units @ units.T >= threshold) & (asked[:, None] != ids)).sum(axis=1)
+        for start in range(0, len(batch), BLOCK_SIZE * 4):
+            for space, (ids, units, radii) in _by_space(batch.slice(start, BLOCK_SIZE * 4), among=queries):
+                asked, asked_units, asked_radii = queries[space]
+                _, most = cosine_bounds(asked_units @ units.T, asked_radii, radii)
+                counts = ((most >= threshold) & (asked[:, None] != ids)).sum(axis=1)
                 yield pa.record_batch({"src": asked[counts > 0], "n": counts[counts > 0]})
 
 
 def _by_space(nodes: pa.Table | pa.RecordBatch, among: dict | None = None) -> Iterator[tuple]:
-    """Each `space`, or each of those `among` the given, with its ids and unit vectors."""
+    """Each `space`, or each of those `among` the given, with its ids, unit vectors and radii."""
     spaces = nodes["space"].to_numpy()
     for space in np.unique(spaces).tolist():
         if among is None or space in among:
             own = nodes.filter(pa.array(spaces == space))
-            yield space, own["id"].to_numpy(), _units(own["vector"])
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    """Vectors scaled to length 1, in two steps so that their squares neither overflow nor vanish."""
-    matrix = as_matrix(vectors).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
+            yield space, (own["id"].to_numpy(), unit_vectors(own["vector"]), own["radius"].to_numpy())
