@@ -4,10 +4,10 @@ Each iteration shuffles the edges by vertex. Every task finds the components amo
 and names each after its vertex of lowest random priority. Vertices with the same name merge, which leaves a
 much smaller graph for the next iteration. A vertex always sees at least its own neighbours, so the number
 of iterations grows with the logarithm of the graph's size and not with the length of its chains (Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020).
+Brand and Todor, "In-database connected component analysis", ICDE 2020). It also learns the names that its
+neighbours' tasks found, so a star or a clique is done in one iteration, over however many tasks it lies.
 """
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,7 +62,7 @@ def _choose_leaders(pairs: DataFrame, seed: int) -> DataFrame:
 
 
 def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """The leader of each source vertex among these edges."""
+    """The leader of each vertex among these edges."""
     src, dst, src_priority, dst_priority = edges.columns
     encoded = pa.concat_arrays([src, dst]).dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -71,12 +71,9 @@ def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
 
     by_priority = np.argsort(priorities)
     left, right = np.split(np.argsort(by_priority)[codes], 2)
-    sources = np.unique(left)
-    leaders = by_priority[_smallest_connected(left, right, len(priorities))[sources]]
+    leaders = by_priority[_smallest_connected(left, right, len(priorities))]
     ids = encoded.dictionary
-    return pa.record_batch(
-        {"id": ids.take(by_priority[sources]), "leader": ids.take(leaders), "priority": priorities[leaders]}
-    )
+    return pa.record_batch({"id": ids.take(by_priority), "leader": ids.take(leaders), "priority": priorities[leaders]})
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -187,6 +187,13 @@ def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
     assert 2 < len(seeds) < 20
 
 
+def test_a_star_over_many_tasks_takes_one_contraction(spark, checkpointed_plans):
+    star = Graph.from_edges(spark.range(1, 2000).selectExpr("id src", "0L dst"))
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert rows_of(connected_components(star).drop("id").distinct()) == [(0, 2000)]
+    assert sum("MapInArrow" in plan for plan in checkpointed_plans) == 1
+
+
 @pytest.mark.parametrize("arguments", [{"tolerance": 0}, {"reset": 0}, {"reset": 1.5}])
 def test_pagerank_refuses_settings_under_which_it_would_not_end(village, arguments):
     with pytest.raises(ValueError):
