@@ -16,14 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallyworks.llm.text import binary_column, bytes_and_offsets, portions
-from tallyworks.session import cores
+from tallyworks.session import shuffle_partitions
 from tallyworks.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # How much text a task cuts into shingles at a time, and from how much text a counting task gets shingles.
-PORTION_BYTES = 2**22
-BUCKET_BYTES = 2**25
+PORTION_BYTES = 2**21
+BUCKET_BYTES = 2**24
 
 # The odd number nearest to 2**64 over the golden ratio, a common multiplier for mixing bits.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +50,7 @@ def lone_shingle_counts(texts: DataFrame, width: int, total_bytes: int) -> DataF
 
     Shingles are compared by their bucket and 32 more bits, so `lone` can come out too low, but never too high.
     """
-    buckets = max(cores(texts.sparkSession), ceil(total_bytes / BUCKET_BYTES))
+    buckets = max(shuffle_partitions(texts.sparkSession), ceil(total_bytes / BUCKET_BYTES))
     dealt = texts.select("id", "text").mapInArrow(
         partial(_deal, width=width, buckets=buckets), "bucket int, tallies binary, unsure binary, shared binary"
     )
