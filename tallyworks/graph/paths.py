@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyworks.graph.property_graph import Graph
 from tallyworks.operators.joins import RepeatedJoin, broadcast_bytes
+from tallyworks.operators.skew import spread_join
 from tallyworks.session import broadcast_limit
 from tallyworks.workspace import checkpoint, checkpoint_measured
 
@@ -39,7 +40,7 @@ def shortest_paths(graph: Graph, is_start: Column, is_target: Column, max_hops:
         F.array().cast(ArrayType(graph.links.schema)).alias("edges"),
     )
     for level in reversed(levels if last.targets else []):
-        paths = paths.join(level.steps_out(graph), "dst").select(
+        paths = spread_join(level.steps_out(graph), paths, "dst").select(
             F.col("src").alias("dst"),
             F.concat(F.array("vertex"), "vertices").alias("vertices"),
             F.concat(F.array("edge"), "edges").alias("edges"),
@@ -60,7 +61,7 @@ class _Level:
         """Each link that leaves the level, as `edge`, with its `vertex`. A small level spares the links a shuffle."""
         sources = self.vertices.select(F.col("id").alias("src"), F.struct(*self.vertices.columns).alias("vertex"))
         steps = graph.links.select("src", "dst", F.struct(*graph.links.columns).alias("edge"))
-        return steps.join(F.broadcast(sources) if self._is_small else sources, "src")
+        return steps.join(F.broadcast(sources), "src") if self._is_small else spread_join(steps, sources, "src")
 
 
 def landmark_distances(graph: Graph, landmarks: DataFrame) -> DataFrame:

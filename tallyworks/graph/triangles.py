@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyworks.graph.property_graph import Graph, ends
 from tallyworks.operators.joins import look_up
+from tallyworks.operators.skew import spread_join
 from tallyworks.workspace import checkpoint
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """Each `id` with the number of `triangles` it is in. Direction, loops and parallel edges don't matter."""
     lists = checkpoint(_higher_neighbours(graph.undirected_pairs))
-    closed = (
-        lists.select("id", "higher", F.explode("higher").alias("second"))
-        .join(lists.select(F.col("id").alias("second"), F.col("higher").alias("beyond")), "second")
-        .select("id", "second", F.explode(F.array_intersect("higher", "beyond")).alias("third"))
-    )
+    pairs = lists.select("id", "higher", F.explode("higher").alias("second"))
+    met = spread_join(pairs, lists.toDF("second", "beyond"), "second")
+    closed = met.select("id", "second", F.explode(F.array_intersect("higher", "beyond")).alias("third"))
     counts = closed.select(F.explode(F.array("id", "second", "third")).alias("id")).groupBy("id").count()
     everyone = graph.vertices.select("id").join(counts, "id", "left")
     return everyone.select("id", F.coalesce("count", F.lit(0)).alias("triangles"))

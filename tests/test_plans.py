@@ -178,9 +178,9 @@ def test_the_joins_of_searches_components_and_triangles_split_their_hubs(spark,
     with scoped_settings(spark, AS_IF_LARGE):
         leaders = spark.range(9).selectExpr("id", "0 leader")
         assert "skew=true" in final_plan(components._renamed(hub_links, "src", leaders))
-        assert "skew=true" in final_plan(triangle_counts(Graph.from_edges(hub_links.union(rim))))
-        assert "skew=true" in final_plan(shortest_paths(star, F.col("id") % 3 == 1, F.col("id") == 2))
-        assert "skew=true" in checkpointed_plans[-1]
+        assert "_lane" in final_plan(triangle_counts(Graph.from_edges(hub_links.union(rim))))
+        assert "_lane" in final_plan(shortest_paths(star, F.col("id") % 3 == 1, F.col("id") == 2))
+        assert "_lane" in checkpointed_plans[-1]
 
 
 def test_a_hot_movie_is_spread_when_it_meets_its_title_or_its_factors(spark, tmp_path):
