@@ -75,5 +75,5 @@ def live_rows(
     return (
         current_rows(writes.where(F.col(written_at) <= as_of), key)
         .where(expiry.isNull() | (expiry > as_of))
-        .withColumn("seconds_left", F.timestamp_diff("SECOND", as_of, expiry))
+        .withColumn("seconds_left", (expiry - as_of).cast("bigint"))
     )

@@ -137,6 +137,11 @@ def test_expiry_to_the_microsecond_across_a_clock_change(spark, tmp_path):
     assert dict(rows_of(live, "cyclist_name", "seconds_left")) == expected
 
 
+def test_an_expiry_within_the_hour_that_the_sessions_clock_skips(spark, tmp_path):
+    data_dir = write_tables(tmp_path, race_writes=[write(1, 1, "half past two", 0, 86_400 + 9000)])
+    assert rows_of(races.race_live_rows(spark, data_dir, as_of="2024-03-10"), "seconds_left") == [(9000,)]
+
+
 def test_a_partition_is_named_by_its_whole_key(spark):
     with pytest.raises(ValueError, match="race_year, race_name"):
         keyed.read_partition(writes_table(spark, []), races.RESULT_KEY, race_year=2015)
