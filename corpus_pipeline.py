@@ -13,12 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from tallyworks.llm.bpe import encode_and_verify, load_vocabulary
 from tallyworks.llm.jaccard import drop_near_duplicates
 from tallyworks.llm.jobs import read, with_copies, with_quality
 from tallyworks.llm.mixing import repeat_documents
 from tallyworks.llm.quality_rules import apply_rules
-from tallyworks.llm.text import or_empty
 from tallyworks.session import build_session
 from tallyworks.workspace import snapshot
 
@@ -47,13 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `lang` and `source` with its `token_ids`, their number, and whether they decode to it."""
-    vocabulary = load_vocabulary()
-    digest = F.sha2(or_empty("text"), 256).alias("digest")
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", digest), vocabulary)
-    decoded = decode_ids(encoded.withColumn("copy", F.col("token_ids")), vocabulary, ids="copy")
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    round_trip = (F.sha2("text", 256) == F.col("digest")).alias("round_trip")
-    return decoded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trip)
+    encoded = encode_and_verify(docs.select("doc_id", "lang", "source", "text"), load_vocabulary())
+    ids, n_tokens = F.col("tokens.ids").alias("token_ids"), F.size("tokens.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", ids, n_tokens, "tokens.round_trip")
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType
 from tokenizers import Regex, pre_tokenizers
 
-from tallyworks.llm.text import binary_column, bytes_and_offsets, or_empty, portions
+from tallyworks.llm.text import binary_column, bytes_and_offsets, limit_arrow_batches, or_empty, portions
 from tallyworks.tasks import as_lists, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -86,13 +86,27 @@ def decode_ids(
     return _replace_column(encoded, ids, text, StringType(), decoded)
 
 
+def encode_and_verify(
+    docs: DataFrame, vocabulary: "Vocabulary", *, text: str = "text", name: str = "tokens"
+) -> DataFrame:
+    """Like `encode_texts`, but gives a struct of the `ids` and whether they `round_trip`, decoded in the same pass."""
+
+    def verified(texts: pa.Array) -> pa.Array:
+        lists = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([lists, pc.equal(vocabulary.decode(lists), texts)], ["ids", "round_trip"])
+
+    kind = DataType.fromDDL("struct<ids: array<int>, round_trip: boolean>")
+    return _replace_column(docs.withColumn(text, or_empty(text)), text, name, kind, verified)
+
+
 def _replace_column(
     df: DataFrame, old: str, new: str, kind: DataType, convert: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
+    limit_arrow_batches(df.sparkSession)
     df = df if new == old else df.drop(new)
     position = df.columns.index(old)
 
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(position)
             sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
@@ -102,7 +116,7 @@ def _replace_column(
     # `mapInArrow` cannot take every column name, so the columns go by number.
     numbered = df.toDF(*[f"column{number}" for number in range(len(df.columns))])
     schema = numbered.withColumn(f"column{position}", F.lit(None).cast(kind)).schema
-    return numbered.mapInArrow(replace, schema).toDF(*[new if name == old else name for name in df.columns])
+    return numbered.mapInArrow(converted, schema).toDF(*[new if name == old else name for name in df.columns])
 
 
 @dataclass(frozen=True)

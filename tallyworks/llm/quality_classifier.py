@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.text import or_empty
+from tallyworks.llm.text import limit_arrow_batches, or_empty
 from tallyworks.operators.skew import spread_join, with_looked_up
 from tallyworks.tasks import as_lists, as_matrix, ship_with_tasks
 from tallyworks.workspace import snapshot
@@ -83,6 +83,7 @@ def fit_text_model(
     Labels are 1 for good and 0 for bad. Other values, nulls and labels without a document are ignored, and
     labels that disagree are averaged. Unless both kinds occur, there is nothing to learn and texts give no evidence.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = _known_labels(labels, key, label).join(docs.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
     sample = known.orderBy(F.xxhash64("key"), "key").limit(max_rows)
 
@@ -123,6 +124,7 @@ def classify(
 
     Texts are scored twice, for the sites' totals and for the verdict, which is cheaper than shuffling them.
     """
+    limit_arrow_batches(docs.sparkSession)
     site = {"host": host, "path": path}
     belief = _sigmoid(model.evidence(text) + model.base_log_odds).alias("belief")
     beliefs = docs.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"), belief)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallyworks.llm.text import binary_column, bytes_and_offsets, portions
+from tallyworks.llm.text import binary_column, bytes_and_offsets, limit_arrow_batches, portions
 from tallyworks.session import shuffle_partitions
 from tallyworks.tasks import ship_with_tasks
 
@@ -42,6 +42,7 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
         for ids, tokens, offsets in _shingled(batches, width):
             yield pa.record_batch({"id": ids, "tokens": pa.ListArray.from_arrays(offsets, tokens.view(np.int64))})
 
+    limit_arrow_batches(texts.sparkSession)
     return texts.select("id", "text").mapInArrow(as_rows, "id bigint, tokens array<bigint>")
 
 
@@ -50,6 +51,7 @@ def lone_shingle_counts(texts: DataFrame, width: int, total_bytes: int) -> DataF
 
     Shingles are compared by their bucket and 32 more bits, so `lone` can come out too low, but never too high.
     """
+    limit_arrow_batches(texts.sparkSession)
     buckets = max(shuffle_partitions(texts.sparkSession), ceil(total_bytes / BUCKET_BYTES))
     dealt = texts.select("id", "text").mapInArrow(
         partial(_deal, width=width, buckets=buckets), "bucket int, tallies binary, unsure binary, shared binary"

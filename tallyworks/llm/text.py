@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.tasks import ship_with_tasks
@@ -15,6 +15,9 @@ ship_with_tasks(__name__)
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**22
+
 
 def or_empty(text: Column | str) -> Column:
     """The text as a string, with null as empty and broken UTF-8 as replacement characters."""
@@ -31,6 +34,16 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches from now on, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times over outside the heap, for each task. The setting is read when
+    a query runs, so it cannot be put back afterwards; it changes no result.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def portions(sizes: pa.Array | np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of the given sizes into consecutive slices of less than `limit` plus one row."""
     sizes = pc.fill_null(pa.array(sizes), 0).to_numpy().astype(np.int64)
