@@ -31,7 +31,7 @@ from tallyworks.tasks import as_lists, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PORTION_BYTES = 2**21
+PORTION_BYTES = 2**20
 SHORT_WORD_BYTES = 64
 
 PACKED_ID = np.dtype("<u4")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import once_per_row
 from tallyworks.llm.text import limit_arrow_batches, or_empty
 from tallyworks.operators.skew import spread_join, with_looked_up
 from tallyworks.tasks import as_lists, as_matrix, ship_with_tasks
@@ -150,7 +151,7 @@ def classify(
         quality = _sigmoid(F.col("evidence") + F.log(of_path / (1 - of_path)))
         return {"host_quality": of_host, "path_quality": of_path, "quality": quality, "kept": quality >= threshold}
 
-    return with_looked_up(docs.withColumn("evidence", model.evidence(text)), site, sites, verdict)
+    return with_looked_up(docs.withColumn("evidence", once_per_row(model.evidence(text))), site, sites, verdict)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ from tallyworks.llm import jobs
 from tallyworks.llm.quality_classifier import classify, fit_text_model
 from tallyworks.sources.tables import inline_table
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of, sample_dir
+from tests.support import final_plan, rows_of, sample_dir
 
 DOCS = "doc_id bigint, text string, source string, lang string"
 LABELS = "doc_id bigint, quality int"
@@ -51,6 +51,12 @@ def test_sites_that_do_not_differ_leave_the_prior_alone(spark):
     assert list(priors) == pytest.approx([0.8, 0.8], abs=1e-6)
 
 
+def test_filtering_scores_each_text_once_and_does_not_shuffle_it(spark):
+    docs, labels = (jobs.read(spark, sample_dir("sf0.001"), name) for name in ("documents", "labels"))
+    plan = final_plan(jobs.with_quality(docs, labels).where("kept").select(docs.columns))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hash" not in plan
+
+
 def test_the_training_sample_is_bounded_and_repeats(spark):
     docs, labels = (jobs.read(spark, sample_dir("sf0.001"), name) for name in ("documents", "labels"))
     model, again = (fit_text_model(rows, labels, max_rows=41) for rows in (docs, docs.repartition(3)))
