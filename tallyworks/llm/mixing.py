@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite, uniform_hash
 from tallyworks.operators.ranking import with_place
-from tallyworks.operators.skew import free_name, spread_join, with_looked_up
+from tallyworks.operators.skew import Lanes, free_name, spread_join, with_looked_up
 from tallyworks.workspace import snapshot
 
 MAX_NEWTON_STEPS = 60
@@ -27,8 +27,8 @@ TOLERANCE = 1e-6
 # Keeps the Newton system solvable when shares repeat each other or follow from the sources.
 RIDGE = 1e-12
 
-# The draws are cut into so many strata, of which rounding sorts only one per cell.
-STRATA = 2**14
+# Rounding cuts a range of draws into so many strata at a time, and no task sorts more than these for a cell.
+STRATA = 256
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,10 @@ def plan_mix(
     draw = uniform_hash(seed, key, size)
 
     sized = snapshot(docs.select(cell.alias("cell"), draw.alias("draw"), size.alias("size")))
-    strata = snapshot(sized.groupBy("cell", _stratum()).agg(F.sum("size").alias("size")))
-    cells = strata.groupBy("cell").agg(F.sum("size").alias("size"))
+    cells = snapshot(sized.groupBy("cell").agg(F.sum("size").alias("size")))
     targets = _capped_targets(cells, weights, budget, max_copies)
     cells = _beside_source(cells, targets, "source_size", "target")
-    plan = snapshot(_with_cutoffs(_balance(cells, [share.share for share in shares], max_copies), strata, sized))
+    plan = snapshot(_with_cutoffs(_balance(cells, [share.share for share in shares], max_copies), sized))
 
     def decided(own: Column) -> dict[str, Column]:
         copies = F.floor(own["rate"]) + (uniform_hash(seed, key, measured) < own["cutoff"]).cast("int")
@@ -184,26 +183,28 @@ def _source_step(share_step: np.ndarray) -> Column:
     return F.coalesce(own - F.try_divide(coupled, "curvature"), -F.signum("gradient") / 2)
 
 
-def _with_cutoffs(cells: DataFrame, strata: DataFrame, sized: DataFrame) -> DataFrame:
+def _with_cutoffs(cells: DataFrame, sized: DataFrame) -> DataFrame:
     """Add the `cutoff`: the documents whose draw lies below it are rounded up, and fill the cell's fraction.
 
-    Running totals over a cell's strata find the one in which the fraction is used up, and only that is sorted.
+    Running totals over a cell's strata find the one in which the fraction is used up. That one is cut into strata
+    again, until it holds a single draw, which is rounded up if at least half of it fits.
     """
-    size, lacking = F.col("size"), F.col("lacking")
-
-    def size_before(order: str) -> Column:
-        return F.sum(size).over(Window.partitionBy("cell").orderBy(order)) - size
-
-    fractions = cells.select("cell", ((F.col("rate") - F.floor("rate")) * size).alias("lacking"))
-    borders = strata.join(fractions, "cell").withColumn("lacking", lacking - size_before("stratum"))
-    borders = snapshot(borders.where((lacking >= 0) & (lacking < size)).drop("size"))
-    inside = spread_join(sized.select("*", _stratum()), borders, ["cell", "stratum"])
-    inside = inside.groupBy("cell", "stratum", "lacking", "draw").agg(F.sum(size).alias("size"))
-    inside = inside.withColumn("is_over", size_before("draw") + size / 2 >= lacking)
-    cutoff = F.coalesce(F.min(F.when(F.col("is_over"), F.col("draw"))), (F.max("stratum") + 1) / STRATA)
-    found = cells.join(inside.groupBy("cell").agg(cutoff.alias("cutoff")), "cell", "left")
-    has_fraction = F.col("rate") > F.floor("rate")
-    return found.withColumn("cutoff", F.coalesce(F.when(has_fraction, F.col("cutoff")), F.lit(0.0))).drop("size")
+    size, lacking, low, draw = map(F.col, ("size", "lacking", "low", "draw"))
+    fraction = (F.col("rate") - F.floor("rate")) * size
+    borders, width = cells.select("cell", fraction.alias("lacking"), F.lit(0.0).alias("low")), 1.0
+    size_before = F.sum(size).over(Window.partitionBy("cell").orderBy(low)) - size
+    lanes = Lanes.of(sized, ["cell"])
+    while True:
+        inside = spread_join(sized, borders.select("cell", "lacking", "low"), "cell", lanes=lanes)
+        inside = inside.where((lacking > 0) & (draw >= low) & (draw - low < width))
+        width /= STRATA
+        strata = inside.groupBy("cell", "lacking", (F.floor(draw / width) * width).alias("low"))
+        strata = strata.agg(F.sum(size).alias("size"), (F.min(draw) < F.max(draw)).alias("is_mixed"))
+        borders = snapshot(strata.withColumn("lacking", lacking - size_before).where((lacking > 0) & (lacking <= size)))
+        if borders.where("is_mixed").isEmpty():
+            break
+    cutoffs = borders.select("cell", F.when(2 * lacking > size, low + width).otherwise(low).alias("cutoff"))
+    return cells.join(cutoffs, "cell", "left").fillna({"cutoff": 0.0}).drop("size")
 
 
 def _beside_source(cells: DataFrame, sources: DataFrame, *names: str) -> DataFrame:
@@ -211,9 +212,5 @@ def _beside_source(cells: DataFrame, sources: DataFrame, *names: str) -> DataFra
     return with_looked_up(cells, own, sources, lambda found: {name: found[name] for name in names})
 
 
-def _stratum() -> Column:
-    return F.floor(F.col("draw") * STRATA).alias("stratum")
-
-
 def _dot(columns: Sequence[Column], factors: np.ndarray) -> Column:
     return sum((column * factor for column, factor in zip(columns, factors.tolist(), strict=True)), F.lit(0.0))

@@ -75,9 +75,9 @@ def test_shares_are_met_by_one_exponential_tilt_for_all_sources(spark, monkeypat
     for (source, rare, long), value in tilt.items():
         assert value == pytest.approx(tilt[source, False, False] + rare * for_rare + long * for_long)
 
-    capped = plan_mix(docs, weights, F.col("tokens"), shares=[Share(is_rare, 0.52)])
+    capped = plan_mix(docs, weights, F.col("tokens"), shares=[Share(is_rare, 0.55)])
     found = capped.agg(F.sum(F.when(is_rare, expected)) / F.sum("size"), F.max("rate")).first()
-    assert list(found) == pytest.approx([0.52, 3], abs=1e-5)
+    assert list(found) == pytest.approx([0.55, 3], abs=1e-5)
 
     monkeypatch.setattr(mixing, "MAX_NEWTON_STEPS", 5)
     with pytest.raises(ValueError):
