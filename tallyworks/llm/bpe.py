@@ -13,8 +13,8 @@ import json
 import os
 import re
 import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
 
@@ -152,6 +152,24 @@ class Vocabulary:
         ends = starts[np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
         return pa.array([own.tobytes().decode(errors="replace") for own in np.split(content, ends)[:-1]], pa.string())
 
+    def spans(self, encoded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends, in code points of the encoded texts as they lie end to end.
+
+        A token that holds only some bytes of a character spans all of it.
+        """
+        content, offsets = bytes_and_offsets(self.token_bytes.take(encoded.flatten()))
+        begun = np.cumsum(content & 0xC0 != 0x80)
+        return begun[offsets[:-1]] - 1, begun[offsets[1:] - 1]
+
+    def with_special_tokens(self, tokens: Iterable[str]) -> "Vocabulary":
+        """The same model, with those of the special tokens that it lacks added after its own ids."""
+        added = [token for token in dict.fromkeys(tokens) if token not in self.special_ids]
+        return replace(
+            self,
+            token_bytes=pa.concat_arrays([self.token_bytes, pa.array(map(str.encode, added), pa.large_binary())]),
+            special_ids=self.special_ids | {token: len(self.token_bytes) + at for at, token in enumerate(added)},
+        )
+
     def _encode_plain(self, texts: list[str]) -> pa.ListArray:
         joined, text_starts = "".join(texts), np.cumsum([0, *map(len, texts)])
         word_starts = self._word_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), text_starts)

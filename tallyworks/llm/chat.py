@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from tallyworks.llm.bpe import default_tokenizer_path
+from tallyworks.llm.bpe import Vocabulary
 from tallyworks.llm.text import or_empty, portions
 from tallyworks.operators.skew import with_looked_up
 from tallyworks.tasks import ship_with_tasks
@@ -34,7 +33,7 @@ PART_BYTES = 2**21
 
 # What a turn is reckoned to take besides its text, and how much text a task encodes at a time.
 TURN_BYTES = 32
-PORTION_BYTES = 2**19
+PORTION_BYTES = 2**20
 
 ESCAPE = "\\"
 
@@ -97,15 +96,6 @@ class Template:
 DEFAULT_TEMPLATE = Template()
 
 
-def chat_tokenizer(template: Template = DEFAULT_TEMPLATE, path: str | None = None) -> Tokenizer:
-    """The tokenizer in a JSON file, with those of the template's markers that it lacks added after its own ids."""
-    tokenizer = Tokenizer.from_file(path or default_tokenizer_path())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(template.markers))
-    return tokenizer
-
-
 def gather_conversations(turns: DataFrame) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, make rows of `conv_id`, `part`, `is_whole` and `turns`.
 
@@ -132,34 +122,37 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    gathered: DataFrame, template: Template = DEFAULT_TEMPLATE, tokenizer_path: str | None = None
+    gathered: DataFrame, vocabulary: Vocabulary, template: Template = DEFAULT_TEMPLATE
 ) -> DataFrame:
     """Turn each row of `gather_conversations` into its `text`, `token_ids` and `loss_mask`.
 
-    `token_starts` and `token_ends` are the tokens' spans in the text, in code points. The tokenizer's own special
-    tokens are escaped like the markers. Nothing is truncated, and an empty table stays empty.
+    `token_starts` and `token_ends` are the tokens' spans in the text, in code points. Markers that the vocabulary
+    lacks get the ids after its own, and its special tokens are escaped like markers. Nothing is truncated, and an
+    empty table stays empty.
     """
-    tokenizer = chat_tokenizer(template, tokenizer_path)
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-    template = replace(template, reserved=(*template.reserved, *specials))
+    template = replace(template, reserved=(*template.reserved, *vocabulary.special_ids))
+    vocabulary = vocabulary.with_special_tokens(template.markers)
     keys = ["conv_id", "part", "is_whole"]
-    added = StructType.fromDDL(EXAMPLE_COLUMNS)
-    added_in_arrow = to_arrow_schema(added)
-
-    def example(turns: list[dict]) -> tuple:
-        text, spans = template.render(map(itemgetter("role", "text"), turns))
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, dtype=np.int32).reshape(-1, 2).T.copy()
-        return text, encoding.ids, starts, ends, loss_mask(starts, ends, spans)
+    schema = StructType([*gathered.select(keys).schema, *StructType.fromDDL(EXAMPLE_COLUMNS)])
+
+    def example_columns(conversations: pa.Array) -> list[pa.Array]:
+        rendered = [template.render(map(itemgetter("role", "text"), turns)) for turns in conversations.to_pylist()]
+        texts = pa.array([text for text, _ in rendered])
+        encoded = vocabulary.encode(texts)
+        starts, ends = vocabulary.spans(encoded)
+        origins = np.cumsum([0, *(len(text) for text, _ in rendered[:-1])])
+        spans = [origin + span for origin, (_, own) in zip(origins, rendered, strict=True) for span in own]
+        origin = origins[encoded.value_parent_indices()]
+        per_token = (np.int32(starts - origin), np.int32(ends - origin), loss_mask(starts, ends, spans))
+        return [texts, encoded, *(pa.ListArray.from_arrays(encoded.offsets, values) for values in per_token)]
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["bytes"], PORTION_BYTES):
-                columns = zip(*map(example, batch["turns"][rows].to_pylist()), strict=True)
-                arrays = map(pa.array, columns, added_in_arrow.types)
-                yield pa.record_batch([*batch[rows].select(keys).columns, *arrays], keys + added_in_arrow.names)
+                columns = batch[rows].select(keys).columns + example_columns(batch["turns"][rows])
+                yield pa.record_batch(columns, schema.names)
 
-    return gathered.mapInArrow(examples, StructType(gathered.select(keys).schema.fields + added.fields))
+    return gathered.mapInArrow(examples, schema)
 
 
 def loss_mask(token_starts: np.ndarray, token_ends: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
@@ -204,12 +197,10 @@ def read_back(formatted: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Da
     return formatted.select("conv_id", "text", "token_starts", "token_ends", "loss_mask").mapInArrow(digests, schema)
 
 
-def verified_digests(
-    turns: DataFrame, template: Template = DEFAULT_TEMPLATE, tokenizer_path: str | None = None
-) -> DataFrame:
+def verified_digests(turns: DataFrame, vocabulary: Vocabulary, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
     """Gather, format and read back all conversations. Only the parts of the oversized ones are shuffled again."""
     gathered = gather_conversations(turns)
-    whole = format_conversations(gathered.where("is_whole"), template, tokenizer_path)
-    parts = format_conversations(gathered.where(~F.col("is_whole")), template, tokenizer_path)
+    whole = format_conversations(gathered.where("is_whole"), vocabulary, template)
+    parts = format_conversations(gathered.where(~F.col("is_whole")), vocabulary, template)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return read_back(whole, template).union(read_back(in_order, template))

@@ -21,11 +21,6 @@ PIECES = [*"'''   \n\t\r\x1c\x85\xa0　stmdaZé5²٣.!😀中՘", "re", "ve", "l
 TEXTS = st.one_of(st.text(max_size=40), st.lists(st.sampled_from(PIECES), max_size=20).map("".join))
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return load_vocabulary()
-
-
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(default_tokenizer_path())

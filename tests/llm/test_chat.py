@@ -6,9 +6,11 @@ from itertools import groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallyworks.llm import chat
-from tallyworks.llm.chat import Template, chat_tokenizer, format_conversations, gather_conversations, verified_digests
+from tallyworks.llm.bpe import default_tokenizer_path
+from tallyworks.llm.chat import Template, format_conversations, gather_conversations, verified_digests
 from tallyworks.sources.tables import inline_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows_of
@@ -42,21 +44,24 @@ def test_markers_that_could_overlap_are_refused(marker):
         Template(turn_start=marker)
 
 
-def test_the_masked_tokens_decode_to_the_assistants_texts_alone(spark):
+def test_the_masked_tokens_decode_to_the_assistants_texts_alone(spark, vocabulary):
     answers = [" leading and trailing  \n", "😀 ends in a split character 中", "<|endoftext|></turn><turn>user<text>\\"]
     said = [turn for answer in answers for turn in (("user", answer), ("assistant", answer))]
     turns = inline_table(spark, [(1, number, *turn) for number, turn in enumerate(said)], TURNS)
-    example = format_conversations(gather_conversations(turns)).first()
+    example = format_conversations(gather_conversations(turns), vocabulary).first()
 
-    tokenizer = chat_tokenizer()
-    assert example.token_ids == tokenizer.encode(example.text, add_special_tokens=False).ids
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    tokenizer.add_special_tokens(list(Template().markers))
+    expected = tokenizer.encode(example.text, add_special_tokens=False)
+    assert example.token_ids == expected.ids
+    assert list(zip(example.token_starts, example.token_ends, strict=True)) == expected.offsets
     assert tokenizer.token_to_id("<|endoftext|>") not in example.token_ids
     runs = groupby(zip(example.loss_mask, example.token_ids, strict=True), key=lambda pair: pair[0])
     learned = [[token for _, token in run] for is_learned, run in runs if is_learned]
     assert [Template.unescape(tokenizer.decode(ids, skip_special_tokens=False)) for ids in learned] == answers
 
 
-def test_odd_rows_clashing_columns_and_no_rows(spark):
+def test_odd_rows_clashing_columns_and_no_rows(spark, vocabulary):
     in_order = {
         None: [(0, "assistant", "no conversation")],
         1: [(0, None, "no role"), (1, "assistant", None), (2, "assistant", ""), (None, "assistant", "no turn")],
@@ -66,18 +71,18 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     rows = [(conv_id, *turn) for conv_id, own in in_order.items() for turn in reversed(own)]
     turns = with_clashing_columns(inline_table(spark, rows, TURNS), "part", "turns", "bytes")
     expected = [(conv_id, *digests_of([turn[1:] for turn in own])) for conv_id, own in in_order.items()]
-    assert rows_of(verified_digests(turns).drop("formatted_chars")) == expected
-    assert verified_digests(turns.limit(0)).count() == 0
+    assert rows_of(verified_digests(turns, vocabulary).drop("formatted_chars")) == expected
+    assert verified_digests(turns.limit(0), vocabulary).count() == 0
 
 
-def test_an_oversized_conversation_is_cut_into_parts_that_add_up_to_the_whole(spark, monkeypatch):
+def test_an_oversized_conversation_is_cut_into_parts_that_add_up_to_the_whole(spark, vocabulary, monkeypatch):
     said = [(("user", "assistant")[number % 2], prose(number, 20)) for number in range(300)]
     turns = inline_table(spark, [(1, n if n < 299 else None, *turn) for n, turn in enumerate(said)], TURNS)
-    whole = format_conversations(gather_conversations(turns)).first()
+    whole = format_conversations(gather_conversations(turns), vocabulary).first()
 
     monkeypatch.setattr(chat, "PART_BYTES", 4000)
-    parts = format_conversations(gather_conversations(turns)).orderBy("part").collect()
+    parts = format_conversations(gather_conversations(turns), vocabulary).orderBy("part").collect()
     assert len(parts) > 10 and max(len(part.text) for part in parts) < 5000
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
-    assert rows_of(verified_digests(turns)) == [(1, *digests_of(said), len(whole.text))]
+    assert rows_of(verified_digests(turns, vocabulary)) == [(1, *digests_of(said), len(whole.text))]
