@@ -3,6 +3,8 @@
 The members of a bundle lie within less than half the threshold's angle of its centre, so they all link with each
 other. Between two bundles, the angle of the centres and the radii tell that all members link, or that none do;
 only in the narrow case between are members compared, block by block, and their links counted.
+
+The same reasoning lets centres travel as one byte per component: what rounding moves them is added to the radius.
 """
 
 import math
@@ -30,11 +32,17 @@ RADIUS_SHARE = 0.45
 # About so many vectors are compared with as many others at a time.
 BLOCK_SIZE = 256
 
+# Radii and bounds on cosines are rounded outward to multiples of this, which compress well in a shuffle.
+GRAIN = 2**-12
+
+# An angle that covers the floating-point error in comparing angles.
+ANGLE_MARGIN = 1e-6
+
 
 def with_bundles(vectors: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """Add each vector's `node` to rows of `id`, `space` and `vector`; and the nodes, as such rows with a `radius`.
 
-    A node is a bundle, under the smallest id in it and with its centre as the vector, or else a single vector.
+    A node is a bundle, under the smallest id in it, or else a single vector. Its own vector is a coarse centre.
     """
     code = sign_codes(F.col("vector"), F.lit(CROWD_HYPERPLANES), 1, [seed], {})
     placed = vectors.withColumn("cell", F.xxhash64("space", code))
@@ -42,14 +50,14 @@ def with_bundles(vectors: DataFrame, threshold: float, seed: int) -> tuple[DataF
     crowds = snapshot(placed.groupBy("cell").agg(centre, F.count("*").alias("n")).where(F.col("n") > CROWD_SIZE))
     singles = vectors.select("id", "space", "vector", F.lit(0.0).alias("radius"))
     if crowds.isEmpty():
-        return vectors.withColumn("node", F.col("id")), singles
+        return vectors.withColumn("node", F.col("id")), snapshot(coarsened(singles))
 
     @F.arrow_udf("double")
     def angle(left: pa.Array, right: pa.Array) -> pa.Array:
-        chords = np.zeros(len(left))
+        angles = np.zeros(len(left))
         for rows in _by_length(left).values():
-            chords[rows] = np.linalg.norm(unit_vectors(left.filter(rows)) - unit_vectors(right.filter(rows)), axis=1)
-        return pa.array(2 * np.arcsin(np.minimum(chords / 2, 1)))
+            angles[rows] = _angles(unit_vectors(left.filter(rows)), unit_vectors(right.filter(rows)))
+        return pa.array(angles)
 
     crowded = spread_join(placed, crowds, "cell", lanes=Lanes.from_counts(crowds.select("cell", "n")))
     measured = crowded.select("id", "space", "cell", angle("vector", "centre").alias("angle"))
@@ -59,10 +67,27 @@ def with_bundles(vectors: DataFrame, threshold: float, seed: int) -> tuple[DataF
     nodes = bundles.join(crowds, "cell").select("node", "space", "centre", "radius").toDF(*singles.columns)
     return (
         snapshot(vectors.join(homes, "id", "left").withColumn("node", F.coalesce("node", "id"))),
-        snapshot(nodes.union(singles.join(bundled, "id", "left_anti"))),
+        snapshot(coarsened(nodes.union(singles.join(bundled, "id", "left_anti")))),
     )
 
 
+def coarsened(nodes: DataFrame) -> DataFrame:
+    """Round each node's `vector` to one byte per component, and widen its `radius` so that it still holds."""
+
+    def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, rows in _by_length(batch["vector"]).items():
+                ids, spaces, vectors, radii = batch.filter(rows).columns
+                units = unit_vectors(vectors)
+                steps = np.rint(units / np.abs(units).max(axis=1, keepdims=True) * np.iinfo(np.int8).max)
+                coarse = as_lists(steps.astype(np.int8).ravel(), length)
+                reach = radii.to_numpy() + _angles(units, unit_vectors(coarse)) + ANGLE_MARGIN
+                yield pa.record_batch([ids, spaces, coarse, np.ceil(reach / GRAIN) * GRAIN], batch.schema.names)
+
+    schema = "id bigint, space bigint, vector array<tinyint>, radius double"
+    return nodes.select("id", "space", "vector", "radius").mapInArrow(rounded, schema)
+
+
 def count_member_links(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """For pairs of nodes, `src` and `dst`: each member `id` of the first with its `n` links into the second, if any.
 
@@ -85,12 +110,10 @@ def count_member_links(pairs: DataFrame, vectors: DataFrame, threshold: float) -
 
 
 def cosine_bounds(cosines: np.ndarray, radii: np.ndarray, other_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From a matrix of cosines between the centres of nodes, the least and the greatest between their members."""
-    if not radii.any() and not other_radii.any():
-        return cosines, cosines
-    angles, reach = np.arccos(np.clip(cosines, -1, 1)), radii[:, None] + other_radii
-    least, most = (np.where(reach > 0, np.cos(np.clip(angles + way * reach, 0, np.pi)), cosines) for way in (1, -1))
-    return least, most
+    """From matrices of cosines between the centres of nodes, a lower and an upper bound on those of their members."""
+    angles, reach = np.arccos(np.clip(cosines, -1, 1)), radii[..., :, None] + other_radii[..., None, :]
+    least, most = (np.cos(np.clip(angles + way * reach, 0, np.pi)) / GRAIN for way in (1, -1))
+    return np.floor(least) * GRAIN, np.ceil(most) * GRAIN
 
 
 def sign_codes(
@@ -121,6 +144,11 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def _angles(units: np.ndarray, other_units: np.ndarray) -> np.ndarray:
+    """Row by row, from the chords, which unlike cosines are precise for small angles."""
+    return 2 * np.arcsin(np.minimum(np.linalg.norm(units - other_units, axis=1) / 2, 1))
+
+
 def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for src, dst, own, others in zip(*batch.columns, strict=True):

@@ -11,6 +11,9 @@ whose members propose each other for their lists:
 An audit compares a sample of vectors with all rows. The search ends when the links have settled and the audited
 recall is high enough; if they settle too early, fresh hyperplanes bring in new neighbours. Equal vectors take part
 once, and so does a crowd of nearly equal ones (see `bundles`). The links among all others are held one by one.
+
+Meetings see vectors at one byte per component, with a bound on the error. Where that leaves a link in doubt, the
+whole vectors decide at the end, so the rounding neither adds a link nor rules one out.
 """
 
 from collections import defaultdict
@@ -20,6 +23,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +40,9 @@ ship_with_tasks(__name__)
 HYPERPLANE_SETS = 12
 CELL_SIZE = 64
 
+# Meetings of equal size are computed together, up to about so many members at a time.
+STACKED_MEMBERS = 1024
+
 # The links have settled when no more than this share of the linked vectors gained one in an iteration.
 SETTLED_SHARE = 0.001
 
@@ -60,7 +67,7 @@ class NeighbourGraph:
     """`members` gives each `id` its `n_links` and its `original`, the smallest id of its copies or of its bundle.
 
     `links` joins the originals whose members link, as `src` and `dst`, in both directions. `recall` is the share of
-    its true links that an audited original has found, on average.
+    its possible links, the true ones and those a rounding error short, that an audited original has found, on average.
     """
 
     members: DataFrame
@@ -236,7 +243,7 @@ def _hold_meetings(seats: DataFrame, nodes: DataFrame, search: Search) -> DataFr
 def _best_lists(edges: DataFrame, search: Search) -> DataFrame:
     """Keep all links and the nearest others of each `src`, with their `place` and the `iteration` that found them."""
     bounds = [F.max(name).alias(name) for name in ("least", "cosine")]
-    distinct = edges.groupBy("src", "dst").agg(*bounds, F.min("iteration").alias("iteration"))
+    distinct = edges.repartition("src").groupBy("src", "dst").agg(*bounds, F.min("iteration").alias("iteration"))
     nearest_first = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
     misses = F.count_if(F.col("cosine") < search.threshold).over(nearest_first)
     placed = distinct.withColumns({"place": F.row_number().over(nearest_first), "misses": misses})
@@ -244,25 +251,33 @@ def _best_lists(edges: DataFrame, search: Search) -> DataFrame:
 
 
 def _compare_members(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    def meetings() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for meeting in batch["members"]:
-                yield _proposals(meeting.values, search)
-
-    return in_chunks(meetings(), BLOCK_SIZE**2)
-
-
-def _proposals(members: pa.StructArray, search: Search) -> pa.RecordBatch:
-    """Each member's links and nearest others: within the block if there is one, and otherwise across the two."""
-    ids, blocks, radii = (members.field(name).to_numpy() for name in ("id", "block", "radius"))
-    units = unit_vectors(members.field("vector"))
-    cosines = units @ units.T
-    least, most = cosine_bounds(np.maximum(cosines, cosines.T), radii, radii)
-    sides = blocks if blocks.min() < blocks.max() else ids
-    most[sides[:, None] == sides] = -np.inf
-    bar = np.sort(most, axis=1)[:, -min(search.neighbours, len(ids)), None]
-    src, dst = np.nonzero(most >= np.clip(bar, -2, search.threshold))
-    return pa.record_batch({"src": ids[src], "dst": ids[dst], "least": least[src, dst], "cosine": most[src, dst]})
+    proposed = (_proposals(meetings, search) for batch in batches for meetings in _stacks(batch["members"]))
+    return in_chunks(proposed, BLOCK_SIZE**2)
+
+
+def _stacks(meetings: pa.ListArray) -> Iterator[pa.ListArray]:
+    """The meetings in small groups that agree in their number of members and in the length of their vectors."""
+    lengths = pc.list_element(meetings, 0).field("vector").value_lengths()
+    shapes, shape_of = np.unique(np.column_stack([meetings.value_lengths(), lengths]), axis=0, return_inverse=True)
+    for number, (size, _) in enumerate(shapes):
+        rows, step = np.flatnonzero(shape_of == number), max(1, STACKED_MEMBERS // size)
+        for start in range(0, len(rows), step):
+            yield meetings.take(rows[start : start + step])
+
+
+def _proposals(meetings: pa.ListArray, search: Search) -> pa.RecordBatch:
+    """Each member's links and nearest others: within its meeting's block if there is one, or else across the two."""
+    members = meetings.flatten()
+    ids, blocks, radii = (np.reshape(members.field(name), (len(meetings), -1)) for name in ("id", "block", "radius"))
+    units = unit_vectors(members.field("vector")).reshape(*ids.shape, -1)
+    cosines = units @ units.mT
+    least, most = cosine_bounds(np.maximum(cosines, cosines.mT), radii, radii)
+    sides = np.where(np.ptp(blocks, axis=1, keepdims=True) > 0, blocks, ids)
+    most[sides[:, :, None] == sides[:, None, :]] = -np.inf
+    bar = np.sort(most)[:, :, -min(search.neighbours, ids.shape[1]), None]
+    meeting, src, dst = chosen = np.nonzero(most >= np.clip(bar, -2, search.threshold))
+    ends = {"src": ids[meeting, src], "dst": ids[meeting, dst]}
+    return pa.record_batch({**ends, "least": least[chosen], "cosine": most[chosen]})
 
 
 def _count_true_links(batches: Iterator[pa.RecordBatch], queries: dict, threshold: float) -> Iterator[pa.RecordBatch]:
