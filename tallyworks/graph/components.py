@@ -6,15 +6,19 @@ much smaller graph for the next iteration. A vertex always sees at least its own
 of iterations grows with the logarithm of the graph's size and not with the length of its chains (Bögeholz,
 Brand and Todor, "In-database connected component analysis", ICDE 2020). It also learns the names that its
 neighbours' tasks found, so a star or a clique is done in one iteration, over however many tasks it lies.
+
+The edges of a hub and the members of a giant component are dealt into lanes, so no task gets all of them.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.graph.property_graph import Graph, undirected
-from tallyworks.operators.joins import look_up
+from tallyworks.graph.property_graph import Graph, ends, undirected
+from tallyworks.operators.skew import Lanes, spread_join
 from tallyworks.tasks import in_chunks, ship_with_tasks
 from tallyworks.workspace import checkpoint, snapshot
 
@@ -29,8 +33,11 @@ def connected_components(graph: Graph) -> DataFrame:
     merges: list[DataFrame] = []
     pairs = graph.undirected_pairs
     while True:
-        merges.append(checkpoint(_choose_leaders(pairs, seed=len(merges))))
-        pairs = snapshot(undirected(_renamed(_renamed(pairs, "src", merges[-1]), "dst", merges[-1])))
+        hubs = Lanes.of(ends(pairs), ["id"])
+        merges.append(checkpoint(_choose_leaders(pairs, hubs, seed=len(merges))))
+        for end in ("src", "dst"):
+            pairs = _renamed(pairs, end, merges[-1], replace(hubs, keys=[end]))
+        pairs = snapshot(undirected(pairs))
         if pairs.isEmpty():
             break
 
@@ -39,28 +46,41 @@ def connected_components(graph: Graph) -> DataFrame:
     while merges:
         leaders = checkpoint(_renamed(merges.pop(), "leader", leaders))
     components = leaders.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    labelled = graph.vertices.select("id").join(look_up(leaders, components, "leader"), "id", "left")
+    giants = Lanes.from_counts(components.select("leader", "size"))
+    labelled = graph.vertices.select("id").join(spread_join(leaders, components, "leader", lanes=giants), "id", "left")
     return labelled.select(
         "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("component_size")
     )
 
 
-def _renamed(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _renamed(df: DataFrame, column: str, merge: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """Replace the vertices in `column` by their leaders, where `merge` names one."""
-    named = df.join(merge.select(F.col("id").alias(column), F.col("leader").alias("_leader")), column, "left")
+    named = spread_join(df, merge.select("id", "leader").toDF(column, "_leader"), column, "left", lanes)
     return named.withColumn(column, F.coalesce("_leader", column)).select(df.columns)
 
 
-def _choose_leaders(pairs: DataFrame, seed: int) -> DataFrame:
+def _by_vertex(pairs: DataFrame, hubs: Lanes) -> DataFrame:
+    """Each edge in both directions, partitioned by its `src` or, if that is a hub, by one of the hub's lanes."""
+    dealt = replace(hubs, keys=["src"]).deal(pairs.union(pairs.select("dst", "src")), "lane", by=["dst"])
+    return dealt.hint("rebalance", "src", "lane")
+
+
+def _choose_leaders(pairs: DataFrame, hubs: Lanes, seed: int) -> DataFrame:
     """For each `id` with an edge, the `leader` of lowest priority that any task found connected to it."""
-    both_ways = pairs.union(pairs.select("dst", "src")).hint("rebalance", "src")
-    prioritized = both_ways.select("src", "dst", *[F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")])
+    both_ways = _by_vertex(pairs, hubs)
+    prioritized = both_ways.select("src", "dst", *[_priority(end, hubs, seed) for end in ("src", "dst")])
     id_type = pairs.schema["src"].dataType.simpleString()
     schema = f"id {id_type}, leader {id_type}, priority bigint"
     found = prioritized.mapInArrow(lambda batches: map(_leaders, in_chunks(batches, CHUNK_EDGES)), schema)
     return found.groupBy("id").agg(F.min_by("leader", "priority").alias("leader"))
 
 
+def _priority(vertex: str, hubs: Lanes, seed: int) -> Column:
+    """A random bigint that is negative for hubs only, so that all lanes of a hub agree on it as their leader."""
+    drawn = F.shiftrightunsigned(F.xxhash64(vertex, F.lit(seed)), 1)
+    return F.when(F.xxhash64(vertex).isin(list(hubs.hot)), -1 - drawn).otherwise(drawn)
+
+
 def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
     """The leader of each vertex among these edges."""
     src, dst, src_priority, dst_priority = edges.columns

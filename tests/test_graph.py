@@ -179,7 +179,7 @@ def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
     seeds = []
     choose_leaders = components._choose_leaders
     monkeypatch.setattr(
-        components, "_choose_leaders", lambda pairs, seed: seeds.append(seed) or choose_leaders(pairs, seed)
+        components, "_choose_leaders", lambda *given, seed: seeds.append(seed) or choose_leaders(*given, seed)
     )
     chain = Graph.from_edges(spark.range(5000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
     with scoped_settings(spark, AS_IF_LARGE):

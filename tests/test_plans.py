@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyworks.graph import components
 from tallyworks.graph.pagerank import pagerank
 from tallyworks.graph.paths import landmark_distances, shortest_paths
-from tallyworks.graph.property_graph import Graph
+from tallyworks.graph.property_graph import Graph, ends
 from tallyworks.graph.triangles import triangle_counts
 from tallyworks.ml.rating_model import RatingModel
 from tallyworks.operators import joins
 from tallyworks.operators.joins import RepeatedJoin, look_up
+from tallyworks.operators.skew import Lanes
 from tallyworks.plans import all_jobs
 from tallyworks.session import cores, scoped_settings
 from tests.support import (
@@ -172,12 +173,21 @@ def test_a_landmark_search_shuffles_only_what_its_frontier_reaches(spark, monkey
     assert checkpointed_plans[-1].count("ENSURE_REQUIREMENTS") == 2 and not shuffles_a_cache(checkpointed_plans[-1])
 
 
-def test_the_joins_of_searches_components_and_triangles_split_their_hubs(spark, hub_links, checkpointed_plans):
+def test_components_split_their_hubs_without_adaptive_execution(spark):
+    star = spark.range(1, 9000, numPartitions=4).selectExpr("0L src", "id dst")
+    with scoped_settings(spark, WITHOUT_ADAPTIVE_HELP | {"spark.sql.adaptive.enabled": "false"}):
+        leaders = spark.range(9).selectExpr("id", "id + 1 leader")
+        assert largest_partition(components._renamed(star, "src", leaders).where("src > 0")) < 3000
+        assert largest_partition(components._by_vertex(star, Lanes.of(ends(star), ["id"]))) < 3000
+        labelled = components.connected_components(Graph.from_edges(star))
+        assert "_lane" in final_plan(labelled)
+        assert rows_of(labelled) == [(number, 0, 9000) for number in range(9000)]
+
+
+def test_the_joins_of_searches_and_triangles_split_their_hubs(spark, hub_links, checkpointed_plans):
     star = Graph(spark.range(90_000), hub_links, closed=True)
     rim = spark.range(0, 90_000, 3).selectExpr("id src", "id + 3 dst")
     with scoped_settings(spark, AS_IF_LARGE):
-        leaders = spark.range(9).selectExpr("id", "0 leader")
-        assert "skew=true" in final_plan(components._renamed(hub_links, "src", leaders))
         assert "_lane" in final_plan(triangle_counts(Graph.from_edges(hub_links.union(rim))))
         assert "_lane" in final_plan(shortest_paths(star, F.col("id") % 3 == 1, F.col("id") == 2))
         assert "_lane" in checkpointed_plans[-1]
