@@ -3,12 +3,13 @@
 Every vector has a list of the nearest others found so far. All comparisons happen in *meetings* of bounded size,
 whose members propose each other for their lists:
 
-- Vectors on the same side of some random hyperplanes meet. This starts the lists.
+- Vectors on the same side of some random hyperplanes meet. This starts the lists. A larger label has more cells and
+  gets more sets of hyperplanes, so that a pair at the threshold meets as often.
 - The neighbours of a vector meet, those it lists and those that list it, whenever one of them is new.
 - A list that is saturated with links is enlarged to hold them all. Its vector picks one of them as a hub, as
   the others in its cluster do, and all of the hub's links meet, block by block.
 
-An audit compares a sample of vectors with all rows. The search ends when the links have settled and the audited
+An audit compares a share of the vectors with all rows. The search ends when the links have settled and the audited
 recall is high enough; if they settle too early, fresh hyperplanes bring in new neighbours. Equal vectors take part
 once, and so does a crowd of nearly equal ones (see `bundles`). The links among all others are held one by one.
 
@@ -16,7 +17,7 @@ Meetings see vectors at one byte per component, with a bound on the error. Where
 whole vectors decide at the end, so the rounding neither adds a link nor rules one out.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import is_finite
+from tallyworks.functions.numbers import is_finite, uniform_hash
 from tallyworks.llm.bundles import BLOCK_SIZE, cosine_bounds, count_member_links, sign_codes, unit_vectors, with_bundles
 from tallyworks.llm.records import one_row_per_id, with_components
 from tallyworks.operators.skew import Lanes, spread_join
@@ -40,6 +41,16 @@ ship_with_tasks(__name__)
 HYPERPLANE_SETS = 12
 CELL_SIZE = 64
 
+# Sets of more hyperplanes than this part a pair more often, which further sets make up for.
+BASE_DEPTH = 8
+
+# The audit takes at least this share of the vectors, and compares about so many with as many others in one group.
+AUDIT_SHARE = 1 / 50
+AUDIT_BLOCK_SIZE = 2048
+
+# A sample with fewer linked vectors than this is too small to tell the recall.
+MIN_AUDITED = 50
+
 # Meetings of equal size are computed together, up to about so many members at a time.
 STACKED_MEMBERS = 1024
 
@@ -49,7 +60,10 @@ SETTLED_SHARE = 0.001
 
 @dataclass(frozen=True)
 class Search:
-    """Vectors link at a cosine of `threshold` or more. A list holds `neighbours` others besides its links."""
+    """Vectors link at a cosine of `threshold` or more. A list holds `neighbours` others besides its links.
+
+    The audit takes about `audit_size` vectors, or `AUDIT_SHARE` of all if that is more.
+    """
 
     threshold: float = 0.93
     neighbours: int = 5
@@ -68,11 +82,12 @@ class NeighbourGraph:
 
     `links` joins the originals whose members link, as `src` and `dst`, in both directions. `recall` is the share of
     its possible links, the true ones and those a rounding error short, that an audited original has found, on average.
+    It is unknown, `None`, if the audit is a sample in which fewer than `MIN_AUDITED` originals have a link.
     """
 
     members: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -85,12 +100,12 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Each key with `n_links`, its `component_id`, whether it is `kept` as that smallest key, and `audited_recall`.
 
-    See `neighbour_graph` for the rows that link with nothing or are left out.
+    The recall is null if unknown. See `neighbour_graph` for the rows that link with nothing or are left out.
     """
     graph = neighbour_graph(rows, search, key=key, vector=vector, label=label)
     labelled = with_components(graph.members, graph.links)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
-    recall = F.lit(graph.recall).alias("audited_recall")
+    recall = F.lit(graph.recall).cast("double").alias("audited_recall")
     return labelled.select(F.col("id").alias(key), "n_links", "component_id", kept, recall)
 
 
@@ -142,14 +157,14 @@ def _count_links(vectors: DataFrame, possible: DataFrame, search: Search) -> tup
     return counted.select("digest", "node", "n_links"), links
 
 
-def _descend(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
+def _descend(nodes: DataFrame, search: Search) -> tuple[DataFrame, float | None]:
     """The pairs of nodes that may link, with the `least` and the greatest `cosine` of their members; and the recall."""
-    audit = _Audit(nodes, search)
+    audit, centres = _Audit(nodes, search), _centres(nodes, search)
     edges, recall, has_stalled = None, 0.0, False
     for number in range(search.max_iterations):
         seats = []
         if edges is None or (has_stalled and recall < search.min_recall):
-            seats.append(_cell_seats(nodes, audit.centres, (search.seed, number)))
+            seats.append(_cell_seats(nodes, centres, search.threshold, (search.seed, number)))
         if edges is not None:
             seats += [_neighbour_seats(edges, number, search), _hub_seats(edges, number, search)]
         proposed = _hold_meetings(reduce(DataFrame.union, seats), nodes, search).withColumn("iteration", F.lit(number))
@@ -164,40 +179,63 @@ def _descend(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
         has_stalled |= is_settled
     if recall < search.min_recall:
         raise RuntimeError(f"the audited recall is only {recall:.3f} after {search.max_iterations} iterations")
-    return links, recall
+    return links, recall if audit.is_conclusive else None
 
 
 class _Audit:
-    """A sample of at most `audit_size` vectors, with their true numbers of links from one pass over all rows."""
+    """A sample that grows with the table, with its true numbers of links from a comparison with all rows, in blocks."""
 
     def __init__(self, nodes: DataFrame, search: Search):
-        sample = nodes.orderBy(F.xxhash64("id", F.lit(search.seed))).limit(search.audit_size).toArrow()
-        queries = dict(_by_space(sample))
-        shipped = nodes.sparkSession.sparkContext.broadcast(queries)
-        counts = nodes.mapInArrow(
-            lambda batches: _count_true_links(batches, shipped.value, search.threshold), "src bigint, n bigint"
+        share = max(AUDIT_SHARE, search.audit_size / max(nodes.count(), 1))
+        is_sampled = uniform_hash(search.seed, "id") < share
+        counts = {"asked_blocks": F.count_if(is_sampled), "other_blocks": F.count("*")}
+        sizes = nodes.groupBy("space").agg(*[F.ceil(n / AUDIT_BLOCK_SIZE).alias(name) for name, n in counts.items()])
+        sized = spread_join(nodes, snapshot(sizes.where(F.col("asked_blocks") > 0)), "space")
+
+        def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+            block = F.pmod(F.xxhash64("id", "space"), F.col(f"{own}_blocks"))
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_blocks") - 1))
+            return rows.withColumns({own: block, "is_asked": F.lit(own == "asked")}).withColumn(opposite, every)
+
+        seated = dealt(sized.where(is_sampled), "asked", "other").unionByName(dealt(sized, "other", "asked"))
+        links = seated.groupBy("space", "asked", "other").applyInArrow(
+            lambda tile: _count_true_links(tile, search.threshold), "src bigint, n bigint"
         )
-        self._truth = snapshot(counts.groupBy("src").agg(F.sum("n").alias("true_links")))
-        by_length = defaultdict(list)
-        for _, units, _ in queries.values():
-            by_length[units.shape[1]].append(units)
-        self.centres = {length: np.vstack(units).mean(axis=0) for length, units in by_length.items()}
+        self._truth = snapshot(links.groupBy("src").agg(F.sum("n").alias("true_links")))
+        self.linked = self._truth.count()
+        self.is_conclusive = share >= 1 or self.linked >= MIN_AUDITED
 
     def recall(self, links: DataFrame) -> float:
-        """1 if no vector of the sample has a link."""
-        audited = self._truth.count()
-        found = links.join(F.broadcast(self._truth), "src").agg(F.sum(1 / F.col("true_links"))).first()[0]
-        return round((found or 0) / audited, 6) if audited else 1.0
+        """The recall within the sample, 1 if it misses nothing. It stands for all rows only if `is_conclusive`."""
+        found = spread_join(links, self._truth, "src").agg(F.sum(1 / F.col("true_links"))).first()[0]
+        return round((found or 0) / self.linked, 6) if self.linked else 1.0
+
 
+def _centres(nodes: DataFrame, search: Search) -> dict[int, np.ndarray]:
+    """An estimate of the mean unit vector of each length, which serves to make the cells even."""
+    sample = nodes.orderBy(F.xxhash64("id", F.lit(search.seed))).limit(search.audit_size).toArrow()["vector"]
+    lengths = pc.list_value_length(sample).to_numpy()
+    return {length: unit_vectors(sample.filter(lengths == length)).mean(axis=0) for length in set(lengths.tolist())}
 
-def _cell_seats(nodes: DataFrame, centres: dict[int, np.ndarray], seed: tuple[int, int]) -> DataFrame:
+
+def _sets_needed(depth: int, threshold: float) -> int:
+    """So many sets of `depth` hyperplanes miss a pair at the threshold no more often than those at `BASE_DEPTH` do."""
+    if depth <= BASE_DEPTH:
+        return HYPERPLANE_SETS if depth else 1
+    same_side = np.clip(1 - math.acos(threshold) / math.pi, 0.5, 1 - 1e-9)
+    return math.ceil(HYPERPLANE_SETS * math.log1p(-(same_side**BASE_DEPTH)) / math.log1p(-(same_side**depth)))
+
+
+def _cell_seats(nodes: DataFrame, centres: dict[int, np.ndarray], threshold: float, seed: tuple[int, int]) -> DataFrame:
     """Seat each vector in its cell under each set of hyperplanes. They pass through the vectors' estimated centre."""
-    cells = sign_codes(F.col("vector"), F.col("depth"), HYPERPLANE_SETS, seed, centres)
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / CELL_SIZE)), F.lit(0))
-    deep = spread_join(nodes, snapshot(nodes.groupBy("space").agg(depth.alias("depth"))), "space")
-    placed = deep.select("id", "space", "depth", F.posexplode(cells).alias("set", "cell"))
-    needed = placed.where((F.col("depth") > 0) | (F.col("set") == 0))
-    return needed.select(F.xxhash64("space", "set", "cell").alias("meeting"), "id", F.lit(False).alias("is_thorough"))
+    depth = F.greatest(F.ceil(F.log2(F.count("*") / CELL_SIZE)), F.lit(0)).cast("int")
+    depths = snapshot(nodes.groupBy("space").agg(depth.alias("depth")))
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    sets = [_sets_needed(each, threshold) for each in range(deepest + 1)]
+    cells = sign_codes(F.col("vector"), F.col("depth"), max(sets), seed, centres)
+    needed = F.slice(cells, 1, F.get(F.lit(sets), F.col("depth")))
+    placed = spread_join(nodes, depths, "space").select("id", "space", F.posexplode(needed).alias("set", "cell"))
+    return placed.select(F.xxhash64("space", "set", "cell").alias("meeting"), "id", F.lit(False).alias("is_thorough"))
 
 
 def _neighbour_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
@@ -280,20 +318,13 @@ def _proposals(meetings: pa.ListArray, search: Search) -> pa.RecordBatch:
     return pa.record_batch({**ends, "least": least[chosen], "cosine": most[chosen]})
 
 
-def _count_true_links(batches: Iterator[pa.RecordBatch], queries: dict, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), BLOCK_SIZE * 4):
-            for space, (ids, units, radii) in _by_space(batch.slice(start, BLOCK_SIZE * 4), among=queries):
-                asked, asked_units, asked_radii = queries[space]
-                _, most = cosine_bounds(asked_units @ units.T, asked_radii, radii)
-                counts = ((most >= threshold) & (asked[:, None] != ids)).sum(axis=1)
-                yield pa.record_batch({"src": asked[counts > 0], "n": counts[counts > 0]})
-
-
-def _by_space(nodes: pa.Table | pa.RecordBatch, among: dict | None = None) -> Iterator[tuple]:
-    """Each `space`, or each of those `among` the given, with its ids, unit vectors and radii."""
-    spaces = nodes["space"].to_numpy()
-    for space in np.unique(spaces).tolist():
-        if among is None or space in among:
-            own = nodes.filter(pa.array(spaces == space))
-            yield space, (own["id"].to_numpy(), unit_vectors(own["vector"]), own["radius"].to_numpy())
+def _count_true_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Each asked node of a tile that may link with some of the others there, as `src`, with their number `n`."""
+    is_asked, ids, radii = (tile[name].to_numpy() for name in ("is_asked", "id", "radius"))
+    units, counts = unit_vectors(tile["vector"]), np.zeros(len(tile), dtype=np.int64)
+    asked, others = np.flatnonzero(is_asked), np.flatnonzero(~is_asked)
+    for start in range(0, len(asked), BLOCK_SIZE):
+        rows = asked[start : start + BLOCK_SIZE]
+        _, most = cosine_bounds(units[rows] @ units[others].T, radii[rows], radii[others])
+        counts[rows] = ((most >= threshold) & (ids[rows, None] != ids[others])).sum(axis=1)
+    return pa.table({"src": ids[counts > 0], "n": counts[counts > 0]})
