@@ -1,7 +1,7 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, WWW 2011): a neighbour's neighbour is likely near.
 
-Every vector has a list of the nearest others found so far. All comparisons happen in *meetings* of bounded size,
-whose members propose each other for their lists:
+Every vector has a list of the nearest others found so far. All comparisons happen in *meetings*, whose members are
+all compared, in blocks of bounded size, and propose each other for their lists:
 
 - Vectors on the same side of some random hyperplanes meet. This starts the lists. A larger label has more cells and
   gets more sets of hyperplanes, so that a pair at the threshold meets as often.
@@ -235,7 +235,7 @@ def _cell_seats(nodes: DataFrame, centres: dict[int, np.ndarray], threshold: flo
     cells = sign_codes(F.col("vector"), F.col("depth"), max(sets), seed, centres)
     needed = F.slice(cells, 1, F.get(F.lit(sets), F.col("depth")))
     placed = spread_join(nodes, depths, "space").select("id", "space", F.posexplode(needed).alias("set", "cell"))
-    return placed.select(F.xxhash64("space", "set", "cell").alias("meeting"), "id", F.lit(False).alias("is_thorough"))
+    return placed.select(F.xxhash64("space", "set", "cell").alias("meeting"), "id")
 
 
 def _neighbour_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
@@ -248,7 +248,7 @@ def _neighbour_seats(edges: DataFrame, number: int, search: Search) -> DataFrame
     around = nearest.union(nearest.select("dst", "src", "iteration"))
     hosts = around.where(F.col("iteration") == number - 1).select("src").distinct()
     seats = spread_join(around, hosts, "src", "left_semi")
-    return seats.select(F.xxhash64("src").alias("meeting"), F.col("dst").alias("id"), F.lit(False).alias("is_thorough"))
+    return seats.select(F.xxhash64("src").alias("meeting"), F.col("dst").alias("id"))
 
 
 def _hub_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
@@ -259,16 +259,16 @@ def _hub_seats(edges: DataFrame, number: int, search: Search) -> DataFrame:
     choices = links.groupBy("src").agg(hub.alias("hub"))
     seats = links.join(choices.select(F.col("hub").alias("src")).distinct(), "src", "left_semi")
     meeting = F.xxhash64("src", F.lit("hub")).alias("meeting")
-    return seats.select(meeting, F.col("dst").alias("id"), F.lit(True).alias("is_thorough"))
+    return seats.select(meeting, F.col("dst").alias("id"))
 
 
 def _hold_meetings(seats: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
-    """Compare the members of each meeting. If it is crowded, a block meets alone or, if thorough, every other."""
+    """Compare all members of each meeting. A crowded one is dealt into blocks, whose pairs spread over the tasks."""
     seats = snapshot(seats.distinct())
     crowded = seats.groupBy("meeting").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")).where(F.col("blocks") > 1)
     seats = spread_join(seats, snapshot(crowded), "meeting", "left").fillna({"blocks": 1})
     seats = spread_join(seats.withColumn("block", F.pmod(F.xxhash64("id", "meeting"), F.col("blocks"))), nodes, "id")
-    partners = F.when(F.col("is_thorough"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    partners = F.sequence(F.lit(0), F.col("blocks") - 1)
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     seated = seats.withColumn("partner", F.explode(partners)).withColumns(tile).repartition("meeting", *tile)
     members = F.collect_list(F.struct("id", "block", "radius", "vector")).alias("members")
