@@ -2,8 +2,8 @@
 
 The hash of every run of k words is joined to the places where templates have that run. A hit votes for its
 *diagonal*, its position in the text less that in the template; a verbatim copy puts all its votes on one. Words
-that were added or left out shift the rest a little, so neighbouring diagonals are merged into one span. Each
-span is then verified word by word and in order.
+that were added or left out shift the rest, so diagonals are merged into a band as far as a shift can leave the
+score high enough. A band's verbatim pieces are then chained in order, and the best chains are its spans.
 
 Only the templates are broadcast and only hits are shuffled, never texts.
 """
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import once_per_row
+from tallyworks.functions.arrays import let, once_per_row
 from tallyworks.llm.license_templates import DEFAULT_TEMPLATES
 from tallyworks.llm.text import or_empty
 from tallyworks.operators.skew import with_looked_up
@@ -32,8 +32,7 @@ RUN_LENGTHS = (4, 2, 1)
 # Templates shorter than this must match word for word.
 MIN_LOOSE_WORDS = 12
 
-# Diagonals that differ by no more than this belong to one span.
-MAX_SHIFT = 4
+CHAINS = "array<struct<start: int, words: int, end: int, template_end: int>>"
 
 
 def find_spans(
@@ -84,40 +83,83 @@ def _verified_spans(docs: DataFrame, templates: Templates, min_score: float, key
     index, run_lengths = _template_runs(docs.sparkSession, templates)
     hits = _text_runs(docs, run_lengths, key, text).join(F.broadcast(index), ["k", "hash"])
     is_true = F.slice("ahead", 1, F.col("k")) == F.col("run")
-    hit = F.struct("at", "template_at", is_true.alias("is_true"))
 
     pair = ["doc", "template"]
     about = [*pair, "label", "length", "k"]
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
-    votes = hits.groupBy(*about, diagonal).agg(F.collect_set(hit).alias("votes"))
+    votes = hits.where(is_true).groupBy(*about, diagonal).agg(F.sort_array(F.collect_set("at")).alias("votes"))
 
+    length = F.col("length")
+    needed = F.when(length >= MIN_LOOSE_WORDS, min_score).otherwise(1.0)
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
-    reach = F.when(F.col("length") >= MIN_LOOSE_WORDS, MAX_SHIFT).otherwise(0)
-    is_near = F.col("diagonal") - F.lag("diagonal").over(in_order) <= reach
+    # A shift costs least when it comes from added words, with the whole template around them.
+    is_near = length / (length + F.col("diagonal") - F.lag("diagonal").over(in_order)) >= needed
     bands = votes.withColumn("band", F.sum(F.when(is_near, 0).otherwise(1)).over(in_order))
-    merged = bands.groupBy(*about, "band").agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+    pieces = _pieces(F.col("votes"), F.col("diagonal"), F.col("k"))
+    merged = bands.groupBy(*about, "band").agg(F.sort_array(F.flatten(F.collect_list(pieces))).alias("pieces"))
 
-    walked = merged.select(*about, F.inline(F.array(_walk(F.col("votes"), F.col("k")))))
-    score = F.col("words") / F.greatest("length", F.col("end") - F.col("start"))
-    needed = F.when(F.col("length") >= MIN_LOOSE_WORDS, min_score).otherwise(1.0)
-    span = F.struct("start", "end", "template", "label", score.alias("score"))
-    return walked.where(score >= needed).select("doc", span.alias("span"))
+    chains = _best_apart(_chains(F.col("pieces"), length, needed), length)
+    score = _score(F.col("chain"), length).alias("score")
+    span = F.struct("chain.start", "chain.end", "template", "label", score)
+    return merged.withColumn("chain", F.explode(chains)).select("doc", span.alias("span"))
 
 
-def _walk(votes: Column, k: Column) -> Column:
-    """Follow the hits whose words are truly equal and that advance in both text and template; count their words."""
+def _chain(start: Column, words: Column, end: Column, template_end: Column) -> Column:
+    return F.struct(start.alias("start"), words.alias("words"), end.alias("end"), template_end.alias("template_end"))
 
-    def state(*values: Column) -> Column:
-        names = ("start", "end", "template_end", "words")
-        return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
 
-    def advance(so_far: Column, hit: Column) -> Column:
-        end, template_end = hit["at"] + k, hit["template_at"] + k
-        gain = F.least(k, end - so_far["end"], template_end - so_far["template_end"])
-        advanced = state(F.coalesce(so_far["start"], hit["at"]), end, template_end, so_far["words"] + gain)
-        return F.when(hit["is_true"] & (gain > 0), advanced).otherwise(so_far)
+def _score(chain: Column, length: Column) -> Column:
+    return chain["words"] / F.greatest(length, chain["end"] - chain["start"])
 
-    return F.aggregate(votes, state(F.lit(None).cast("int"), F.lit(0), F.lit(0), F.lit(0)), advance)
+
+def _pieces(votes: Column, diagonal: Column, k: Column) -> Column:
+    """Each stretch of consecutive positions among a diagonal's sorted votes, as a chain of its own."""
+    firsts = F.filter(votes, lambda at, place: ~F.get(votes, place - 1).eqNullSafe(at - 1))
+    lasts = F.filter(votes, lambda at, place: ~F.get(votes, place + 1).eqNullSafe(at + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: _chain(first, last + k - first, last + k, last + k - diagonal))
+
+
+def _chains(pieces: Column, length: Column, needed: Column) -> Column:
+    """The chains of pieces that advance in both text and template and reach the `needed` score.
+
+    Of those with the same start and last piece only the one with most words is kept, so stray hits mislead none.
+    """
+
+    def passes(chain: Column) -> Column:
+        return _score(chain, length) >= needed
+
+    def last_of_each_start(chains: Column) -> Column:
+        return F.filter(chains, lambda chain, place: ~F.get(chains, place + 1)["start"].eqNullSafe(chain["start"]))
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        def gain(chain: Column) -> Column:
+            return F.least(piece["words"], piece["end"] - chain["end"], piece["template_end"] - chain["template_end"])
+
+        def extended(chain: Column) -> Column:
+            return _chain(chain["start"], chain["words"] + gain(chain), piece["end"], piece["template_end"])
+
+        def is_open(chain: Column) -> Column:
+            return (piece["start"] - chain["start"]) * needed <= length
+
+        longer = F.transform(F.filter(so_far, lambda chain: is_open(chain) & (gain(chain) > 0)), extended)
+        kept = F.filter(so_far, lambda chain: is_open(chain) | passes(chain))
+        return F.concat(kept, F.array(piece), let(F.sort_array(longer), last_of_each_start))
+
+    return F.filter(F.aggregate(pieces, F.array().cast(CHAINS), advance), passes)
+
+
+def _best_apart(chains: Column, length: Column) -> Column:
+    """From the best score down, and the shortest first, each chain that overlaps none taken before."""
+
+    def ranked(chain: Column) -> Column:
+        size = chain["end"] - chain["start"]
+        return F.struct((-_score(chain, length)).alias("rank"), size.alias("size"), chain.alias("chain"))
+
+    def take(taken: Column, chain: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["start"] < chain["end"]) & (chain["start"] < other["end"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(chain)))
+
+    return F.aggregate(F.sort_array(F.transform(chains, ranked))["chain"], F.array().cast(CHAINS), take)
 
 
 def _text_runs(docs: DataFrame, run_lengths: Sequence[int], key: str, text: str) -> DataFrame:

@@ -46,6 +46,25 @@ def test_edited_notices_are_one_span_and_fragments_none(spark):
     assert_same_rows(rows_of(spans, "doc_id", "start", "end", "score"), expected)
 
 
+def test_the_score_alone_decides_on_long_edits_and_stray_quotes_hide_no_notice(spark):
+    notice, gap = [f"term{number}" for number in range(48)], ["aside"]
+    variants = [
+        (notice[:16] + notice[22:], [(0, 42, 42 / 48)]),
+        (notice[:18] + notice[30:], [(0, 36, 36 / 48)]),
+        (notice[:18] + notice[31:], []),
+        (notice[:24] + gap * 16 + notice[24:], [(0, 64, 48 / 64)]),
+        (notice[:24] + gap * 17 + notice[24:], []),
+        (notice[12:16] + notice, [(4, 52, 1.0)]),
+        (notice[:20] + notice[34:40] + notice[20:], [(0, 54, 48 / 54)]),
+        (notice[:4] + gap * 16 + notice[4:24] + gap * 3 + notice[24:], [(20, 67, 44 / 48)]),
+        (notice + notice[32:36] + notice[20:24] + notice[8:12] + notice, [(0, 48, 1.0), (60, 108, 1.0)]),
+    ]
+    docs = [(number, " ".join(words)) for number, (words, _) in enumerate(variants)]
+    spans = find_spans(inline_table(spark, docs, DOCS), [("own", " ".join(notice))])
+    expected = [(number, *span) for number, (_, own) in enumerate(variants) for span in own]
+    assert_same_rows(rows_of(spans, "doc_id", "start", "end", "score"), expected)
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     long_text = f"{prose(1, 100_000)} {dict(NOTICES)['bsd']}"
     rows = [(1, None), (2, ""), (3, "MIT license"), (3, "MIT license"), (3, "none"), (None, "cc-by-SA"), (4, long_text)]
