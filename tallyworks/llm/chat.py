@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,9 @@ PART_BYTES = 2**21
 TURN_BYTES = 32
 PORTION_BYTES = 2**20
 
+# Turns are dealt into ranges by so many characters of their texts, which keeps the bounds of the ranges small.
+RANGE_CHARS = 256
+
 ESCAPE = "\\"
 
 EXAMPLE_COLUMNS = """
@@ -99,26 +102,48 @@ DEFAULT_TEMPLATE = Template()
 def gather_conversations(turns: DataFrame) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, make rows of `conv_id`, `part`, `is_whole` and `turns`.
 
-    A conversation is one row unless it exceeds `PART_BYTES`. It is then cut into equal ranges of turn numbers, so
-    that it need not fit into one task; as markers end tokens, the parts' tokens are exactly those of the whole.
+    A conversation is one row unless it exceeds `PART_BYTES`. It is then cut between turns into parts of at most that
+    size and one turn, so that it need not fit into one task; as markers end tokens, the parts' tokens are exactly
+    those of the whole.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and repeated rows
     all stay. The rows without a `conv_id` are one conversation. Other columns play no part.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    size = F.sum(F.octet_length("text") + F.octet_length("role") + TURN_BYTES)
-    turn = F.col("turn").cast("double")
-    ranges = rows.groupBy("conv_id").agg(
-        F.ceil(size / PART_BYTES).alias("parts"), F.min(turn).alias("first"), (F.max(turn) + 1).alias("end")
-    )
-
-    def part_in(own: Column) -> dict[str, Column]:
-        part = F.floor(F.try_divide(turn - own["first"], own["end"] - own["first"]) * own["parts"])
-        return {"part": F.coalesce(part, own["parts"], F.lit(0)), "is_whole": own.isNull()}
-
-    cut = with_looked_up(rows, {"conv_id": F.col("conv_id")}, snapshot(ranges.where(F.col("parts") > 1)), part_in)
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")))
-    return cut.groupBy("conv_id", "part", "is_whole").agg(ordered.alias("turns"), size.alias("bytes"))
+    size = F.octet_length("text") + F.octet_length("role") + TURN_BYTES
+    rows = rows.withColumns({"is_last": F.isnull("turn"), "bytes": size})
+    order, total = ["is_last", "turn", "role", "text"], F.sum("bytes").alias("bytes")
+    oversized = snapshot(rows.groupBy("conv_id").agg(total).where(F.col("bytes") > PART_BYTES))
+
+    whole = {"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)}
+    if oversized.isEmpty():
+        cut = rows.withColumns(whole)
+    else:
+        rows = with_looked_up(rows, {"conv_id": F.col("conv_id")}, oversized, lambda own: {"is_whole": own.isNull()})
+        parts = _with_parts(rows.where(~F.col("is_whole")), order).withColumn("is_whole", F.lit(False))
+        cut = rows.where("is_whole").withColumns(whole).unionByName(parts)
+    ordered = F.sort_array(F.collect_list(F.struct(*order)))
+    return cut.groupBy("conv_id", "part", "is_whole").agg(ordered.alias("turns"), total)
+
+
+def _with_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each turn's `part`, from the `bytes` before it in its conversation. The `order` ends with the text.
+
+    No task sums a whole conversation. The order is cut into ranges, and each counts on from the sizes of those before.
+    """
+    opening = F.substring("text", 1, RANGE_CHARS)
+    # Turns with the same short text are interchangeable, so their copies may fall into different ranges.
+    dealt = rows.withColumn("copy", F.when(F.length(opening) < RANGE_CHARS, F.spark_partition_id()))
+    dealt = dealt.repartitionByRange("conv_id", *order[:-1], opening, "copy")
+    placed = snapshot(dealt.withColumn("range", F.spark_partition_id()))
+
+    keys = {name: F.col(name) for name in ("conv_id", "range")}
+    before = F.sum("bytes").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("bytes")
+    firsts = placed.groupBy(*keys).agg(F.sum("bytes").alias("bytes")).select(*keys, before.alias("first"))
+    located = with_looked_up(placed, keys, snapshot(firsts), lambda own: {"first": own["first"]})
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offset = F.col("first") + F.sum("bytes").over(so_far) - F.col("bytes")
+    return located.select(*rows.columns, F.floor(offset / PART_BYTES).alias("part"))
 
 
 def format_conversations(

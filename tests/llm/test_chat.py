@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from tallyworks.llm import chat
 from tallyworks.llm.bpe import default_tokenizer_path
 from tallyworks.llm.chat import Template, format_conversations, gather_conversations, verified_digests
+from tallyworks.session import scoped_settings
 from tallyworks.sources.tables import inline_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows_of
@@ -86,3 +87,21 @@ def test_an_oversized_conversation_is_cut_into_parts_that_add_up_to_the_whole(sp
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
     assert rows_of(verified_digests(turns, vocabulary)) == [(1, *digests_of(said), len(whole.text))]
+
+
+def test_parts_stay_small_with_far_off_missing_and_tied_turn_numbers(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(chat, "PART_BYTES", 4000)
+    said = sorted((("user", "assistant")[number % 2], prose(number, 20)) for number in range(200))
+    in_order = {
+        None: [(None, *turn) for turn in said],
+        1: [(number if number < 199 else 10**15, *turn) for number, turn in enumerate(reversed(said))],
+        2: [(7, *turn) for turn in said],
+        3: [(7, *said[0])] * 200,
+        4: [(7, role, "same opening " * 25 + text) for role, text in said],
+    }
+    turns = inline_table(spark, [(conv_id, *turn) for conv_id, own in in_order.items() for turn in own[::-1]], TURNS)
+    expected = [(conv_id, *digests_of([turn[1:] for turn in own])) for conv_id, own in in_order.items()]
+    many_ranges = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, many_ranges):
+        assert max(part.bytes for part in gather_conversations(turns).collect()) < 5000
+        assert rows_of(verified_digests(turns, vocabulary).drop("formatted_chars")) == expected
