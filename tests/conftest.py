@@ -1,4 +1,5 @@
 import pytest
+from pyspark import AccumulatorParam
 
 from tests.support import executed_plan, start_session
 
@@ -22,3 +23,16 @@ def checkpointed_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "checkpoint", recording)
     return plans
+
+
+@pytest.fixture
+def most(spark):
+    """An accumulator that keeps the largest number that any task adds to it."""
+
+    class Most(AccumulatorParam):
+        addInPlace = staticmethod(max)
+
+        def zero(self, value):
+            return 0
+
+    return spark.sparkContext.accumulator(0, Most())
