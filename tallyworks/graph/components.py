@@ -24,8 +24,8 @@ from tallyworks.workspace import checkpoint, snapshot
 
 ship_with_tasks(__name__)
 
-# How many edges a task holds in memory at a time.
-CHUNK_EDGES = 2_000_000
+# How many edges a task holds in memory at a time. They come sorted by vertex, so a chunk keeps neighbours together.
+CHUNK_EDGES = 250_000
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -67,7 +67,7 @@ def _by_vertex(pairs: DataFrame, hubs: Lanes) -> DataFrame:
 
 def _choose_leaders(pairs: DataFrame, hubs: Lanes, seed: int) -> DataFrame:
     """For each `id` with an edge, the `leader` of lowest priority that any task found connected to it."""
-    both_ways = _by_vertex(pairs, hubs)
+    both_ways = _by_vertex(pairs, hubs).sortWithinPartitions("src")
     prioritized = both_ways.select("src", "dst", *[_priority(end, hubs, seed) for end in ("src", "dst")])
     id_type = pairs.schema["src"].dataType.simpleString()
     schema = f"id {id_type}, leader {id_type}, priority bigint"

@@ -14,6 +14,7 @@ from tallyworks.graph.paths import landmark_distances, shortest_paths, with_dist
 from tallyworks.graph.property_graph import Graph
 from tallyworks.graph.triangles import triangle_counts
 from tallyworks.operators import joins
+from tallyworks.operators.skew import Lanes
 from tallyworks.session import scoped_settings
 from tallyworks.sources.tables import inline_table
 from tests.support import assert_same_rows, rows_of
@@ -194,6 +195,22 @@ def test_a_star_over_many_tasks_takes_one_contraction(spark, checkpointed_plans)
     assert sum("MapInArrow" in plan for plan in checkpointed_plans) == 1
 
 
+def test_a_large_partition_is_contracted_in_small_chunks_that_keep_neighbours_together(spark, monkeypatch, most):
+    visits = spark.sparkContext.accumulator(0)
+
+    def noted(edges, leaders=components._leaders):
+        most.add(edges.nbytes)
+        visits.add(len(edges["src"].unique()))
+        return leaders(edges)
+
+    monkeypatch.setattr(components, "_leaders", noted)
+    stars = spark.range(400_000).selectExpr("-1 - id % 1000 src", "id dst")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        merged = components._choose_leaders(stars, Lanes(["id"], {}), seed=0).toPandas()
+    assert len(merged) == 401_000 and 1000 <= merged.leader.nunique() < 1005
+    assert 0 < most.value < 10 * 2**20 and visits.value < 401_005
+
+
 @pytest.mark.parametrize("arguments", [{"tolerance": 0}, {"reset": 0}, {"reset": 1.5}])
 def test_pagerank_refuses_settings_under_which_it_would_not_end(village, arguments):
     with pytest.raises(ValueError):
